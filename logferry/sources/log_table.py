@@ -180,10 +180,32 @@ def tile_windows(records_with_arrival: DataFrame, span_start, span_end,
             .withColumn("window_start", window_start_of(F.col("arrival_ts"), span_start, width_us)))
 
 
-def window_grid(spark: SparkSession, span_start, span_end,
-                width_us: int = TEN_MINUTES_US) -> DataFrame:
-    """One row per window start of the tiling of [span_start, span_end)."""
+def window_starts(span_start, span_end, width_us: int = TEN_MINUTES_US) -> Column:
+    """Generator column: every window start of the tiling of [span_start, span_end).
+
+    Used as ``df.select(key, window_starts(...))`` to give each row of a small
+    dimension (topics) its grid of windows without a join.
+    """
     s, e = to_micros(span_start), to_micros(span_end)
-    n = (e - s) // width_us
-    return spark.range(n).select(
-        F.timestamp_micros(F.lit(s) + F.col("id") * F.lit(width_us)).alias("window_start"))
+    last = s + ((e - s) // width_us - 1) * width_us
+    step = F.expr(f"make_dt_interval(0, 0, 0, {width_us / 1_000_000})")
+    return F.explode(F.sequence(F.timestamp_micros(F.lit(s)), F.timestamp_micros(F.lit(last)), step))
+
+
+def previous_offsets(records: DataFrame, block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """``topic, partition, offset, prev_offset``: the next lower present offset (NULL for the first).
+
+    Like the arrival time, computed in bounded offset blocks: a lag inside each
+    block, and the greatest offset of the earlier blocks for a block's first row.
+    """
+    narrow = records.select(*COORDINATES).withColumn(
+        "_block", F.floor(F.col("offset") / F.lit(block_offsets)))
+    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    narrow = narrow.withColumn("_lag", F.lag("offset").over(in_block))
+    per_block = narrow.groupBy("topic", "partition", "_block").agg(F.max("offset").alias("_bmax"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select("topic", "partition", "_block",
+                                 F.max("_bmax").over(earlier).alias("_before"))
+    return (narrow.join(per_block, ["topic", "partition", "_block"])
+            .select(*COORDINATES, F.coalesce("_lag", "_before").alias("prev_offset")))
