@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.plans.load import LoadResult, interval_batches, load_window, window_batch
+from logferry.plans.load import (OUTPUT_TAIL, LoadResult, interval_batches, load_window, window_batch,
+                                 window_counts)
 from logferry.session import scratch_root
 from logferry.sinks.tables import Lake
 from logferry.tables import Tables
@@ -63,3 +64,187 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     return spark.createDataFrame(
         [row], "rows_read bigint, null_key_dropped bigint, duplicates_dropped bigint, "
                "rows_written bigint")
+
+
+# --- many windows ---------------------------------------------------------------------------
+
+def _valid_topics(t: Tables) -> list[str]:
+    return sorted({s.topic for s in t.specs if s.valid})
+
+
+def ingest_intervals_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START,
+                          span_end: str = SPAN_END, processed_at=None) -> DataFrame:
+    """Rows of a 10-minute-window backfill of ``topic`` (with ``window_start``)."""
+    return interval_batches(t.log, t.specs, topic, span_start, span_end, processed_at)
+
+
+def load_intervals(lake: Lake, t: Tables, topic: str, span_start: str, span_end: str,
+                   table: str | None = None, processed_at=None,
+                   one_file_per_window: bool = False) -> str:
+    """Backfill ``topic`` over consecutive windows in one job and append to its table.
+
+    The table is created from the first version's columns when absent; columns
+    of later versions are added when the backfill meets them.  Windows without
+    records contribute nothing.  ``one_file_per_window`` lays the rows out as
+    separate per-window appends would (one file per window and date).
+    """
+    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
+    name = table or next(s.table for s in t.specs if s.topic == topic)
+    rows = ingest_intervals_rows(t, topic, span_start, span_end, processed_at)
+    first = [s for s in t.specs if s.topic == topic and s.valid][0]
+    first_cols = [f.name for f in first.fields] + OUTPUT_TAIL
+    ensure(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
+    if one_file_per_window:
+        n = max(1, rows.select("window_start").distinct().count())
+        rows = rows.repartition(n, "window_start")
+        from logferry.sinks.tables import add_new_columns, align_to_table
+        add_new_columns(lake, name, rows.drop("window_start"))
+        align_to_table(lake, name, rows).write.insertInto(lake.identifier(name))
+    else:
+        append_rows(lake, name, rows.drop("window_start"))
+    return name
+
+
+def ingest_intervals(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
+                     span_start: str = SPAN_START, span_end: str = SPAN_END,
+                     lake: Lake | None = None, processed_at=None) -> DataFrame:
+    """Backfill a topic as consecutive 10-minute arrival windows; return the loaded table."""
+    t = Tables(spark, tables_dir)
+    lake = lake or fresh_lake(spark)
+    name = load_intervals(lake, t, topic, span_start, span_end, processed_at=processed_at)
+    cols = ingest_intervals_rows(t, topic, span_start, span_end).drop("window_start").columns
+    return lake.read(name).select(*cols)
+
+
+def ingest_topics(spark: SparkSession, tables_dir: str, start: str = "2025-02-10 00:00:00",
+                  end: str = "2025-02-11 00:00:00", lake: Lake | None = None) -> DataFrame:
+    """Load one window of every topic with its own spec and table; report each outcome.
+
+    Invalid specs are refused before reading, empty windows end without a
+    table, and a topic that fails does not stop the others.
+    """
+    t = Tables(spark, tables_dir)
+    lake = lake or fresh_lake(spark)
+    topics = sorted({s.topic for s in t.specs})
+    results = []
+    for topic in topics:
+        try:
+            results.append(load_window(spark, t.log, t.specs, topic, start, end, lake))
+        except Exception as exc:  # the other topics still load
+            results.append(LoadResult(topic, "failed", problems=(str(exc)[:200],)))
+    return results_frame(spark, results)
+
+
+def window_row_reconciliation(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
+                              span_end: str = SPAN_END) -> DataFrame:
+    """Per topic and 10-minute window: read = NULL-key drops + duplicate drops + written."""
+    t = Tables(spark, tables_dir)
+    return window_counts(t.log, t.specs, _valid_topics(t), span_start, span_end)
+
+
+def _all_batches(t: Tables, span_start: str, span_end: str) -> DataFrame:
+    frames = [ingest_intervals_rows(t, topic, span_start, span_end)
+              .select(F.lit(topic).alias("topic"), "window_start", "event_date")
+              for topic in _valid_topics(t)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def window_event_date_spread(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
+                             span_end: str = SPAN_END) -> DataFrame:
+    """Per topic and window with rows written: how many event_date partitions the load touches."""
+    rows = _all_batches(Tables(spark, tables_dir), span_start, span_end)
+    return rows.groupBy("topic", "window_start").agg(
+        F.countDistinct("event_date").alias("dates"),
+        F.min("event_date").alias("min_date"), F.max("event_date").alias("max_date"),
+        F.count_if(F.col("event_date").isNull()).alias("null_dates"))
+
+
+def loaded_rows_by_event_date(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
+                              span_end: str = SPAN_END) -> DataFrame:
+    """Rows each topic's table would hold per event_date after a full backfill."""
+    rows = _all_batches(Tables(spark, tables_dir), span_start, span_end)
+    return rows.groupBy("topic", "event_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _keyed_window_rows(t: Tables, topic: str, span_start: str, span_end: str) -> tuple[DataFrame, object]:
+    from logferry.plans.load import decode_records, derive_columns, version_column
+    from logferry.specs import versions_of
+    from logferry.plans.load import windowed_records
+    versions = [s for s in versions_of(t.specs, topic) if s.valid]
+    tiled = windowed_records(t.log, topic, span_start, span_end)
+    tiled = tiled.withColumn("_version", version_column(versions_of(t.specs, topic),
+                                                        F.col("window_start")))
+    tiled = tiled.where(F.col("_version").isin([s.version for s in versions]))
+    decoded = decode_records(tiled, versions, F.col("_version"), keep=("window_start",))
+    return derive_columns(decoded, versions[-1]), versions[-1]
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
+                     span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
+    """Each group of records sharing the dedup keys within one window, with its survivor."""
+    from logferry.operators.cleaning import first_per_key
+    t = Tables(spark, tables_dir)
+    rows, spec = _keyed_window_rows(t, topic, span_start, span_end)
+    keyed = rows.where(F.col(spec.primary_key).isNotNull()) if spec.primary_key else rows
+    keyed = keyed.select("window_start", *spec.dedup_keys, "kafka_timestamp", "kafka_partition",
+                         "kafka_offset")
+    firsts = first_per_key(keyed, spec.dedup_keys, scope=("window_start",), with_copies=True)
+    return firsts.where(F.col("_copies") > 1).select(
+        "window_start", *spec.dedup_keys, F.col("_copies").alias("copies"),
+        F.col("kafka_partition").alias("kept_partition"), F.col("kafka_offset").alias("kept_offset"))
+
+
+def cross_window_duplicates(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
+                            span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
+    """Dedup key tuples that survive in two or more windows, and so land twice in the table."""
+    t = Tables(spark, tables_dir)
+    spec = [s for s in t.specs if s.topic == topic and s.valid][-1]
+    rows = ingest_intervals_rows(t, topic, span_start, span_end)
+    return (rows.groupBy(*spec.dedup_keys).agg(
+                F.countDistinct("window_start").alias("windows"),
+                F.min("window_start").alias("first_window"),
+                F.max("window_start").alias("last_window"))
+            .where(F.col("windows") >= 2))
+
+
+def quarantine_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START,
+                    span_end: str = SPAN_END) -> DataFrame:
+    """Every record of the span a backfill would drop, with the first reason that applies.
+
+    Reasons: ``tombstone`` (NULL value), ``unparseable`` (not one JSON object),
+    ``missing_key`` (NULL primary key), ``duplicate`` (not the survivor of its
+    window's key group).  Together with the loaded rows they account for every
+    record of the span.
+    """
+    from logferry.functions.decode import is_json_object, value_text
+    rows, spec = _keyed_window_rows(t, topic, span_start, span_end)
+    text = rows  # decoded rows carry no value column; rejoin the text by coordinates
+    from logferry.plans.load import windowed_records
+    raw = windowed_records(t.log, topic, span_start, span_end).select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_timestamp"),
+        F.col("value").isNull().alias("_tomb"),
+        value_text(F.col("value")).alias("value_text"))
+    raw = raw.withColumn("_object", is_json_object(F.col("value_text")))
+    survivors = interval_batches(t.log, t.specs, topic, span_start, span_end) \
+        .select("kafka_partition", "kafka_offset", F.lit(True).alias("_kept"))
+    keyed = text.select("kafka_partition", "kafka_offset",
+                        (F.col(spec.primary_key).isNull() if spec.primary_key else F.lit(False))
+                        .alias("_nokey"))
+    joined = (raw.join(keyed, ["kafka_partition", "kafka_offset"])
+              .join(survivors, ["kafka_partition", "kafka_offset"], "left"))
+    reason = (F.when(F.col("_tomb"), "tombstone")
+              .when(~F.col("_object"), "unparseable")
+              .when(F.col("_nokey"), "missing_key")
+              .when(F.col("_kept").isNull(), "duplicate"))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text"))
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
+                           span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
+    """Records a backfill drops, routed to a side table with their reason."""
+    return quarantine_rows(Tables(spark, tables_dir), topic, span_start, span_end)

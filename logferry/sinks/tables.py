@@ -172,3 +172,114 @@ def append(lake: Lake, name: str, batch: DataFrame, evolve: bool = True,
         return
     aligned = align_to_table(lake, name, batch).hint("rebalance", partition_column)
     aligned.write.insertInto(lake.identifier(name))
+
+
+class session_conf:
+    """Set session options for the duration of one write, then restore them."""
+
+    def __init__(self, spark: SparkSession, **options: str):
+        self.spark = spark
+        self.options = {k.replace("__", "."): v for k, v in options.items()}
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for k, v in self.options.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+def staging_path(lake: Lake, name: str, purpose: str) -> str:
+    """A new folder beside the table for rows staged before they replace partitions."""
+    import uuid
+    base = lake.location(name) or lake.spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}_{purpose}/{uuid.uuid4().hex[:12]}"
+
+
+def replace_partitions(lake: Lake, name: str, rows: DataFrame, purpose: str = "staged",
+                       target_bytes: int = TARGET_FILE_BYTES,
+                       partition_column: str = PARTITION_COLUMN) -> str:
+    """Replace exactly the partitions present in ``rows`` with ``rows``.
+
+    The rows are first written to a new staging folder (Parquet, Snappy), so
+    they are durable before any table file is replaced and a failed commit
+    loses nothing; the table then takes them through a dynamic partition
+    overwrite, which leaves every other partition untouched.  The rebalance
+    hint with an advisory size of ``target_bytes`` sizes the files.
+    """
+    stage = staging_path(lake, name, purpose)
+    aligned = align_to_table(lake, name, rows)
+    with session_conf(lake.spark, spark__sql__adaptive__advisoryPartitionSizeInBytes=str(target_bytes)):
+        aligned.hint("rebalance", partition_column).write.option("compression", "snappy") \
+            .parquet(stage)
+    staged = lake.spark.read.parquet(stage).select(*aligned.columns)
+    with session_conf(lake.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        staged.write.insertInto(lake.identifier(name), overwrite=True)
+    return stage
+
+
+def merge_by_coordinates(lake: Lake, name: str, batch: DataFrame,
+                         keys: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
+                         partition_column: str = PARTITION_COLUMN) -> None:
+    """Upsert a batch on record coordinates: a table row with the same keys is replaced.
+
+    Only the partitions the batch touches (its own dates and the dates of the
+    rows it replaces) are rewritten.  Table rows repeating a batch key - left
+    by an earlier double append - are replaced by the single batch row, so a
+    rerun never duplicates rows.
+    """
+    add_new_columns(lake, name, batch)
+    table = lake.read(name)
+    batch = align_to_table(lake, name, batch)
+    batch_keys = batch.select(*keys).distinct()
+    replaced = table.join(batch_keys, list(keys), "left_semi")
+    dates = (batch.select(partition_column).unionByName(replaced.select(partition_column))
+             .distinct())
+    in_scope = table.join(dates, table[partition_column].eqNullSafe(dates[partition_column]),
+                          "left_semi")
+    kept = in_scope.join(batch_keys, list(keys), "left_anti")
+    replace_partitions(lake, name, kept.unionByName(batch), purpose="merge")
+
+
+def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
+            partition_column: str = PARTITION_COLUMN) -> DataFrame:
+    """Rewrite partitions holding two or more files under ``target_bytes`` into files near it.
+
+    Rows are unchanged: the candidate partitions are read whole, staged in a
+    new folder and swapped in by a dynamic partition overwrite.  Returns, per
+    rewritten partition, its rows and file counts before the rewrite.
+    """
+    table = lake.read(name)
+    files = (table.select(partition_column, F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.file_size").alias("_size"))
+             .groupBy(partition_column, "_file").agg(F.max("_size").alias("_size"),
+                                                     F.count(F.lit(1)).alias("_rows")))
+    per_part = files.groupBy(partition_column).agg(
+        F.count(F.lit(1)).alias("files_before"),
+        F.count_if(F.col("_size") < target_bytes).alias("_small"),
+        F.sum("_rows").alias("rows"))
+    candidates = per_part.where(F.col("_small") >= 2).select(partition_column, "rows", "files_before")
+    # Per-partition statistics (one row per rewritten date) are kept before the
+    # table changes underneath them.
+    before = lake.spark.createDataFrame(candidates.collect(), candidates.schema)
+    chosen = table.join(candidates.select(partition_column),
+                        table[partition_column].eqNullSafe(candidates[partition_column]), "left_semi")
+    if not before.isEmpty():
+        replace_partitions(lake, name, chosen, purpose="compact", target_bytes=target_bytes)
+    return before
+
+
+def files_per_partition(lake: Lake, name: str, partition_column: str = PARTITION_COLUMN) -> DataFrame:
+    """Rows and data files per partition of a table, from the files' own metadata."""
+    table = lake.read(name)
+    return table.groupBy(partition_column).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(F.col("_metadata.file_path")).alias("files"))
