@@ -248,3 +248,21 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = OR
                            span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
     """Records a backfill drops, routed to a side table with their reason."""
     return quarantine_rows(Tables(spark, tables_dir), topic, span_start, span_end)
+
+
+def ensure_table(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
+                 start: str = "2025-02-05 00:00:00", end: str = "2025-02-12 00:00:00",
+                 lake: Lake | None = None) -> DataFrame:
+    """Create a topic's table from its first batch if absent (twice: the second is a no-op).
+
+    Returns the table's columns: name, Spark type, position in batch order,
+    and whether it is the partition column.
+    """
+    from logferry.sinks.tables import describe_columns, ensure_table as ensure
+    t = Tables(spark, tables_dir)
+    lake = lake or fresh_lake(spark)
+    batch = window_batch(t.log, t.specs, topic, start, end)
+    name = next(s.table for s in t.specs if s.topic == topic)
+    ensure(lake, name, batch)
+    ensure(lake, name, batch)
+    return describe_columns(lake, name, batch.columns)
