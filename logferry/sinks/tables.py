@@ -283,3 +283,29 @@ def files_per_partition(lake: Lake, name: str, partition_column: str = PARTITION
     return table.groupBy(partition_column).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(F.col("_metadata.file_path")).alias("files"))
+
+
+def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str],
+                        partition_column: str = PARTITION_COLUMN) -> None:
+    """Keep one row per key tuple across the table and the batch: the first by log order.
+
+    Table rows whose keys the batch carries compete with the batch rows; the
+    winner replaces them.  Only the partitions holding those rows or the
+    winners are rewritten, so repeated merges of the same batch change nothing.
+    NULLs in a key equal each other.
+    """
+    from logferry.operators.cleaning import first_per_key
+    ensure_table(lake, name, batch)
+    add_new_columns(lake, name, batch)
+    table = lake.read(name)
+    batch = align_to_table(lake, name, batch)
+    best = first_per_key(batch, keys)
+    bkeys = best.select(*[F.col(quote(k)).alias("_k_" + k) for k in keys]).distinct()
+    match = [table[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys]
+    rivals = table.join(bkeys, match, "left_semi")
+    winners = first_per_key(rivals.unionByName(best), keys)
+    dates = (rivals.select(partition_column).unionByName(winners.select(partition_column)).distinct())
+    in_scope = table.join(dates, table[partition_column].eqNullSafe(dates[partition_column]), "left_semi")
+    kept = in_scope.join(bkeys, [in_scope[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys],
+                         "left_anti")
+    replace_partitions(lake, name, kept.unionByName(winners), purpose="merge")
