@@ -207,24 +207,29 @@ class WindowLoader:
 
 def _stream_load(spark: SparkSession, tables_dir: str, topic: str, folders: StreamFolders | None,
                  source: str | None, max_files_per_trigger: int, span_start: str,
-                 span_end: str) -> WindowLoader:
+                 span_end: str, end_of_log: bool) -> WindowLoader:
     t = Tables(spark, tables_dir)
     f = _folders(spark, folders)
     loader = WindowLoader(spark, t, topic, f, span_start, span_end)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
     annotated = annotate_arrival(stream.where(F.col("topic") == topic))
     run_to_end(annotated.writeStream.foreachBatch(loader.stage), f.checkpoint)
-    loader.flush(final=True)
+    if end_of_log:
+        loader.flush(final=True)
     return loader
 
 
 def stream_ingest_log(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                       folders: StreamFolders | None = None, source: str | None = None,
                       max_files_per_trigger: int = 1, span_start: str = SPAN_START,
-                      span_end: str = SPAN_END) -> DataFrame:
-    """Load a topic from the streamed log in 10-minute arrival windows; return the table."""
+                      span_end: str = SPAN_END, end_of_log: bool = True) -> DataFrame:
+    """Load a topic from the streamed log in 10-minute arrival windows; return the table.
+
+    ``end_of_log`` says the source is finished, so windows still waiting for a
+    lagging partition are written too; a job merely stopping leaves them open.
+    """
     loader = _stream_load(spark, tables_dir, topic, folders, source, max_files_per_trigger,
-                          span_start, span_end)
+                          span_start, span_end, end_of_log)
     cols = list(dict.fromkeys([f.name for s in loader.valid for f in s.fields] + OUTPUT_TAIL))
     return loader.lake.read(loader.table).select(*cols)
 
@@ -232,9 +237,9 @@ def stream_ingest_log(spark: SparkSession, tables_dir: str, topic: str = "shop.o
 def stream_quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                                   folders: StreamFolders | None = None, source: str | None = None,
                                   max_files_per_trigger: int = 1, span_start: str = SPAN_START,
-                                  span_end: str = SPAN_END) -> DataFrame:
+                                  span_end: str = SPAN_END, end_of_log: bool = True) -> DataFrame:
     """The streamed load's quarantine table: every dropped record with its reason."""
     loader = _stream_load(spark, tables_dir, topic, folders, source, max_files_per_trigger,
-                          span_start, span_end)
+                          span_start, span_end, end_of_log)
     return loader.lake.read(loader.quarantine).select(
         "kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text")
