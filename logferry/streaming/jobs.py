@@ -134,13 +134,17 @@ class WindowLoader:
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         from logferry.sources.log_table import ts_literal
+        batch = batch.persist()
         tiled = arrival_window(batch, self.span_start).where(
             (F.col("arrival_ts") >= ts_literal(self.span_start))
             & (F.col("arrival_ts") < ts_literal(self.span_end)))
-        tiled.write.mode("overwrite").partitionBy("window_start").parquet(
-            f"{self.f.staged}/batch={batch_id}")
+        tiled.withColumn("stage_day", F.to_date("window_start")).write.mode("overwrite") \
+            .partitionBy("stage_day").parquet(f"{self.f.staged}/batch={batch_id}")
+        tiled.select("window_start").distinct().write.mode("overwrite") \
+            .parquet(f"{self.f.progress}/windows/batch={batch_id}")
         batch.groupBy("partition").agg(F.max("arrival_ts").alias("high")) \
-            .write.mode("overwrite").parquet(f"{self.f.progress}/batch={batch_id}")
+            .write.mode("overwrite").parquet(f"{self.f.progress}/high/batch={batch_id}")
+        batch.unpersist()
         self.flush(final=False)
 
     def _done(self) -> DataFrame | None:
@@ -150,13 +154,17 @@ class WindowLoader:
             return None
 
     def flush(self, final: bool) -> None:
+        """Load every staged window that is complete and not loaded yet.
+
+        Only the small per-batch window lists and partition highs are read to
+        decide; the staged rows are read for the chosen days alone.
+        """
         try:
-            staged = self.spark.read.parquet(self.f.staged)
+            windows = self.spark.read.parquet(f"{self.f.progress}/windows").select("window_start").distinct()
         except Exception:  # nothing staged yet
             return
-        windows = staged.select("window_start").distinct()
         if not final:
-            progress = self.spark.read.parquet(f"{self.f.progress}/batch=*")
+            progress = self.spark.read.parquet(f"{self.f.progress}/high")
             frontier = progress.groupBy("partition").agg(F.max("high").alias("high")) \
                 .agg(F.min("high").alias("frontier"))
             windows = windows.join(F.broadcast(frontier),
@@ -165,10 +173,14 @@ class WindowLoader:
         done = self._done()
         if done is not None:
             windows = windows.join(done, "window_start", "left_anti")
+        # The window list (at most one row per window of the span) is fixed before loading.
         windows = self.spark.createDataFrame(windows.collect(), "window_start timestamp")
         if windows.isEmpty():
             return
-        rows = staged.join(F.broadcast(windows), "window_start")
+        staged = self.spark.read.parquet(self.f.staged)
+        days = windows.select(F.to_date("window_start").alias("stage_day")).distinct()
+        rows = staged.join(F.broadcast(days), "stage_day").join(F.broadcast(windows), "window_start") \
+            .drop("stage_day", "batch")
         self._load(rows)
         windows.write.mode("append").parquet(f"{self.f.progress}/done")
 
