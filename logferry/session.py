@@ -34,23 +34,31 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, if any."""
+    """The shared checkpoint folder: the cluster's ``spark.checkpoint.dir``, or one set on the context."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder to cut its lineage.
+    """Materialise ``df`` in shared storage to cut its lineage.
 
-    Iterative jobs (pointer jumping over snapshot chains) would otherwise grow
-    their plans with every round.  Without a configured checkpoint folder the
-    plan is left as it is; recomputation from lineage stays correct.
+    Iterative jobs (pointer jumping over snapshot chains) join each round's
+    result with itself, so without a cut the plan would double every round.
+    The frame is checkpointed into the cluster's checkpoint folder; when the
+    session names none, it is written as a Parquet table under the session's
+    warehouse folder and read back.
     """
-    if checkpoint_root(df.sparkSession):
+    spark = df.sparkSession
+    if checkpoint_root(spark):
         return df.checkpoint(eager=True)
-    return df
+    path = scratch_root(spark) + "/lineage"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -27,7 +27,7 @@ def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="logferry-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.conf.set("logferry.warehouse", f"{scratch}/warehouse")
     yield session
     session.stop()
