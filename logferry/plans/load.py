@@ -159,7 +159,7 @@ def load_window(spark: SparkSession, log: DataFrame, specs: list[JobSpec], topic
     if not spec.valid:
         return LoadResult(topic, "invalid_spec", problems=spec.problems)
     target = table or spec.table
-    records = scan_window(distinct_records(for_topics(log, topic)), start, end)
+    records = scan_window(for_topics(log, topic), start, end)
     if records.isEmpty():
         return LoadResult(topic, "empty", rows_read=0)
     decoded = decode_records(records, [spec])
@@ -179,7 +179,7 @@ def window_batch(log: DataFrame, specs: list[JobSpec], topic: str, start, end,
     if spec is None:
         raise ValueError(f"no spec of {topic} in effect at {start}")
     spec.require_valid()
-    records = scan_window(distinct_records(for_topics(log, topic)), start, end)
+    records = scan_window(for_topics(log, topic), start, end)
     decoded = decode_records(records, [spec])
     return output_order(clean(derive_columns(decoded, spec, processed_at), spec), spec.field_names)
 

@@ -22,7 +22,7 @@ def _records(spark, tables_dir, topics=None) -> DataFrame:
 def log_window_scan(spark: SparkSession, tables_dir: str, topic: str = "shop.payments",
                     start: str = "2025-02-10 06:00:00", end: str = "2025-02-10 18:00:00") -> DataFrame:
     """Records of one arrival window of a topic, log columns unchanged."""
-    return scan_window(_records(spark, tables_dir, topic), start, end).select(
+    return scan_window(for_topics(Tables(spark, tables_dir).log, topic), start, end).select(
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value")
 
 
@@ -52,7 +52,7 @@ def stamp_processed_at(spark: SparkSession, tables_dir: str, topic: str = "shop.
                        start: str = "2025-02-10 00:00:00", end: str = "2025-02-11 00:00:00",
                        processed_at=None) -> DataFrame:
     """The records of one load, each stamped with the load's single processing time."""
-    return scan_window(_records(spark, tables_dir, topic), start, end).select(
+    return scan_window(for_topics(Tables(spark, tables_dir).log, topic), start, end).select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         stamp(processed_at).alias("processed_at"))
 

@@ -152,16 +152,20 @@ def in_bounds(offset: Column, start_offset: Column, end_offset: Column) -> Colum
     return (offset >= start_offset) & (end_offset.isNull() | (offset < end_offset))
 
 
-def scan_window(records: DataFrame, start, end) -> DataFrame:
-    """Records of distinct ``records`` that arrived in [start, end).
-
-    The bounds table has one row per topic partition, a size fixed by the
-    broker's partition count rather than by data volume, so it is broadcast.
+def scan_window(log: DataFrame, start, end) -> DataFrame:
+    """Distinct records of ``log`` that arrived in [start, end).
+
+    Repeated exports share coordinates and timestamp, so the bounds are taken
+    on the log as it is and copies are removed only among the window's records:
+    a short window never shuffles the rest of the log.  The bounds table has
+    one row per topic partition, a size fixed by the broker's partition count
+    rather than by data volume, so it is broadcast.
     """
-    bounds = window_bounds(records, start, end)
-    joined = records.join(F.broadcast(bounds), ["topic", "partition"])
-    return joined.where(in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))) \
+    bounds = window_bounds(log, start, end)
+    joined = log.join(F.broadcast(bounds), ["topic", "partition"])
+    inside = joined.where(in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))) \
         .drop("start_offset", "end_offset")
+    return distinct_records(inside)
 
 
 def window_start_of(ts: Column, span_start, width_us: int = TEN_MINUTES_US) -> Column:
