@@ -7,6 +7,7 @@ and topic parameters default to the loader's standard runs.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,3 +267,75 @@ def ensure_table(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     ensure(lake, name, batch)
     ensure(lake, name, batch)
     return describe_columns(lake, name, batch.columns)
+
+
+# --- reloads, side tables and current state -------------------------------------------------
+
+def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
+                 attempts_table: str = "lake.ops.load_attempts", merge: bool = True) -> DataFrame:
+    """Load the given (topic, interval_start) slots again, as one backfill per topic.
+
+    ``slots`` is what :func:`logferry.plans.schedule.resume_pending_windows` or
+    ``double_loaded_slots`` list.  Each slot is a 10-minute arrival window
+    loaded with its own spec version; rows are merged on record coordinates
+    (``merge``), so a slot already partly or doubly loaded ends up holding each
+    record once.  Every attempt is recorded with its outcome in
+    ``attempts_table``.  Returns the attempts.
+    """
+    from logferry.plans.load import windowed_records
+    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
+    from logferry.specs import versions_of
+    slots = slots.select("topic", F.col("interval_start").alias("window_start")).distinct()
+    attempts = []
+    for topic in sorted({s.topic for s in t.specs}):
+        valid = [s for s in versions_of(t.specs, topic) if s.valid]
+        mine = slots.where(F.col("topic") == topic).select("window_start")
+        span = mine.agg(F.min("window_start").alias("a"), F.max("window_start").alias("b")).first()
+        if span["a"] is None:
+            continue
+        if not valid:
+            attempts.append(mine.select(F.lit(topic).alias("topic"), "window_start",
+                                        F.lit("invalid_spec").alias("state")))
+            continue
+        end = span["b"] + timedelta(minutes=10)
+        rows = interval_batches(t.log, t.specs, topic, span["a"], end) \
+            .join(F.broadcast(mine), "window_start", "left_semi")
+        name = valid[-1].table
+        first_cols = [f.name for f in valid[0].fields] + OUTPUT_TAIL
+        ensure(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
+        if merge:
+            from logferry.sinks.tables import merge_by_coordinates
+            merge_by_coordinates(lake, name, rows.drop("window_start"))
+        else:
+            append_rows(lake, name, rows.drop("window_start"))
+        attempts.append(mine.select(F.lit(topic).alias("topic"), "window_start",
+                                    F.lit("success").alias("state")))
+    schema = "topic string, window_start timestamp, state string"
+    out = spark.createDataFrame([], schema)
+    for a in attempts:
+        out = out.unionByName(a)
+    out = out.select("topic", F.col("window_start").alias("interval_start"),
+                     (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("interval_end"),
+                     F.lit("manual").alias("run_type"), "state",
+                     F.current_timestamp().alias("attempted_at"),
+                     F.to_date("window_start").alias("event_date"))
+    ensure(lake, attempts_table, out)
+    append_rows(lake, attempts_table, out)
+    return out
+
+
+def backfill_with_quarantine(t: Tables, lake: Lake, topic: str = ORDERS, span_start: str = SPAN_START,
+                             span_end: str = SPAN_END, processed_at=None) -> tuple[str, str]:
+    """Backfill a topic and write every dropped record, with its reason, to a side table.
+
+    The loaded table is exactly what the backfill alone writes; the side table
+    (``<table>_quarantine``) accounts for every other record of the span.
+    """
+    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
+    name = load_intervals(lake, t, topic, span_start, span_end, processed_at=processed_at)
+    bad = quarantine_rows(t, topic, span_start, span_end).withColumn(
+        "event_date", F.to_date("kafka_timestamp"))
+    side = name + "_quarantine"
+    ensure(lake, side, bad)
+    append_rows(lake, side, bad)
+    return name, side

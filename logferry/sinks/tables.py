@@ -217,6 +217,8 @@ def replace_partitions(lake: Lake, name: str, rows: DataFrame, purpose: str = "s
     """
     stage = staging_path(lake, name, purpose)
     aligned = align_to_table(lake, name, rows)
+    if partition_column != PARTITION_COLUMN:
+        aligned = aligned.select(*[c for c in aligned.columns if c != partition_column], partition_column)
     with session_conf(lake.spark, spark__sql__adaptive__advisoryPartitionSizeInBytes=str(target_bytes)):
         aligned.hint("rebalance", partition_column).write.option("compression", "snappy") \
             .parquet(stage)
@@ -309,3 +311,45 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
     kept = in_scope.join(bkeys, [in_scope[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys],
                          "left_anti")
     replace_partitions(lake, name, kept.unionByName(winners), purpose="merge")
+
+
+STATE_BUCKET = "key_bucket"
+
+
+def upsert_latest(lake: Lake, name: str, changes: DataFrame, keys: list[str], order: list[str],
+                  deleted: str, buckets: int = 64) -> None:
+    """Merge changes into a current-state table: update, insert, delete by key.
+
+    ``changes`` holds candidate rows per key with ordering columns ``order``
+    and a flag column ``deleted`` (a tombstone).  For every key the latest row
+    of table and changes wins; keys whose latest row is a tombstone are
+    removed.  The table is partitioned by a hash bucket of the key, so a merge
+    rewrites only the buckets its keys fall in, and rerunning it changes
+    nothing.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(quote(k)) for k in keys]), F.lit(buckets)).cast("int")
+    changes = changes.withColumn(STATE_BUCKET, bucket)
+    latest_change = changes.groupBy(*keys).agg(
+        F.max(F.struct(*[F.col(c) for c in order],
+                       *[F.col(c) for c in changes.columns if c not in keys and c not in order]))
+        .alias("_l")).select(*keys, "_l.*")
+    rows = latest_change.where(~F.col(deleted)).drop(deleted)
+    ensure_table(lake, name, rows, partition_column=STATE_BUCKET)
+    table = lake.read(name)
+    touched = latest_change.select(STATE_BUCKET).distinct()
+    current = table.join(F.broadcast(touched), STATE_BUCKET, "left_semi")
+    candidates = current.withColumn(deleted, F.lit(False)).unionByName(
+        latest_change.select(*current.columns, deleted))
+    winners = candidates.groupBy(*keys).agg(
+        F.max(F.struct(*[F.col(c) for c in order],
+                       *[F.col(c) for c in candidates.columns if c not in keys and c not in order]))
+        .alias("_l")).select(*keys, "_l.*")
+    alive = winners.where(~F.col(deleted)).drop(deleted)
+    # Buckets whose every key is now deleted have no rows to overwrite them with.
+    kept = alive.select(STATE_BUCKET).distinct()
+    emptied = [r[STATE_BUCKET] for r in touched.join(kept, STATE_BUCKET, "left_anti").collect()]
+    if not alive.isEmpty():
+        replace_partitions(lake, name, alive, purpose="upsert", partition_column=STATE_BUCKET)
+    for b in emptied:
+        lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
+                       f"({quote(STATE_BUCKET)} = {int(b)})")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logferry.sinks.tables import (Lake, SchemaChangeRefused, append, compact, create_table_sql,
                                    describe_columns, ensure_table, files_per_partition,
-                                   merge_by_coordinates, merge_first_by_keys)
+                                   merge_by_coordinates, merge_first_by_keys, upsert_latest)
 
 NAME = "lake.raw.things"
 SCHEMA = ("`x-y` string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp, "
@@ -120,3 +120,45 @@ def test_compaction_keeps_rows(spark, scratch):
     assert sorted(map(tuple, lake.read(NAME).select("x-y", "kafka_offset").collect())) == rows_before
     for date, (rows, files) in before.items():
         assert after[date][0] == rows and after[date][1] <= files and after[date][1] <= 2
+
+
+def test_latest_state_upsert_is_idempotent(spark, sf0001, scratch):
+    from logferry.plans.decode_jobs import account_latest_state, load_latest_state
+    lake = _lake(spark, scratch)
+    name = load_latest_state(spark, sf0001, lake)
+    first = sorted(map(tuple, lake.read(name).select("key_text", "kafka_offset").collect()))
+    load_latest_state(spark, sf0001, lake)
+    again = sorted(map(tuple, lake.read(name).select("key_text", "kafka_offset").collect()))
+    assert first == again
+    want = account_latest_state(spark, sf0001)
+    cols = want.columns
+    from tests.frames import spark_rows
+    assert spark_rows(lake.read(name).select(*cols), cols) == spark_rows(want, cols)
+
+
+def test_upsert_deletes_and_updates(spark, scratch):
+    lake = _lake(spark, scratch)
+    schema = "k string, v string, o bigint, deleted boolean"
+    upsert_latest(lake, NAME, spark.createDataFrame([("a", "1", 1, False), ("b", "1", 1, False)], schema),
+           ["k"], ["o"], "deleted", buckets=4)
+    upsert_latest(lake, NAME, spark.createDataFrame([("a", "2", 2, False), ("b", None, 2, True),
+                                              ("c", "1", 1, False), ("a", "0", 0, False)], schema),
+           ["k"], ["o"], "deleted", buckets=4)
+    got = sorted(map(tuple, lake.read(NAME).select("k", "v").collect()))
+    assert got == [("a", "2"), ("c", "1")]
+
+
+def test_reload_slots_records_attempts(spark, sf0001, scratch):
+    from logferry.plans.ingest import ingest_intervals_rows, reload_slots
+    from logferry.tables import Tables
+    lake = _lake(spark, scratch)
+    t = Tables(spark, sf0001)
+    slots = spark.createDataFrame([("shop.orders", dt.datetime(2025, 2, 10, 0, 0)),
+                                   ("shop.orders", dt.datetime(2025, 2, 10, 0, 10)),
+                                   ("shop.refunds", dt.datetime(2025, 2, 10, 0, 0))],
+                                  "topic string, interval_start timestamp")
+    attempts = {(r["topic"], r["state"]) for r in reload_slots(spark, t, slots, lake).collect()}
+    assert attempts == {("shop.orders", "success"), ("shop.refunds", "invalid_spec")}
+    reload_slots(spark, t, slots, lake)
+    want = ingest_intervals_rows(t, "shop.orders", "2025-02-10 00:00:00", "2025-02-10 00:20:00")
+    assert lake.read("lake.raw.shop_orders").count() == want.count()
