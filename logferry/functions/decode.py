@@ -57,26 +57,53 @@ def union_fields(versions: list[JobSpec]) -> list[T.StructField]:
     return [T.StructField(n, seen[n], True) for n in order]
 
 
+def payload_struct(text: Column, versions: list[JobSpec]) -> Column:
+    """One lenient parse of the payload into the fields of all versions together.
+
+    Each field decodes independently of the others, so parsing with the union
+    of the versions' fields gives every field exactly the value its own
+    version's schema would; :func:`payload_fields` then masks the fields a
+    row's version does not declare.
+    """
+    return parse_payload(text, T.StructType(union_fields(versions)))
+
+
+def payload_fields(payload: Column, version: Column | None, versions: list[JobSpec]) -> list[Column]:
+    """Field columns from a parsed payload struct; undeclared fields of a row's version are NULL."""
+    cols = []
+    for f in union_fields(versions):
+        declaring = [s.version for s in versions if f.name in s.field_names]
+        value = payload[f.name]
+        if version is not None and len(declaring) < len(versions):
+            value = F.when(version.isin(declaring), value)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return cols
+
+
 def decode_by_version(text: Column, version: Column | None,
                       versions: list[JobSpec]) -> list[Column]:
     """Decoded field columns for records whose spec version is given per row.
 
-    Each version is parsed with its own schema, so a field a version does not
-    declare is NULL for its records even when the payload carries it.  Only
-    the branch of the row's version is evaluated.
+    A field a row's version does not declare is NULL even when the payload
+    carries it.  Use :func:`decode_frame` to keep the parse to once per row
+    when many fields are extracted.
     """
-    fields = union_fields(versions)
-    if len(versions) == 1 and version is None:
-        parsed = parse_payload(text, versions[0].schema)
-        return [parsed[f.name].alias(f.name) for f in fields]
-    structs = {s.version: F.when(version == F.lit(s.version), parse_payload(text, s.schema))
-               for s in versions}
-    cols = []
-    for f in fields:
-        holders = [structs[s.version][f.name] for s in versions if f.name in s.field_names]
-        cols.append((F.coalesce(*holders) if len(holders) > 1 else holders[0])
-                    .cast(f.dataType).alias(f.name))
-    return cols
+    return payload_fields(payload_struct(text, versions), version, versions)
+
+
+def decode_frame(df: DataFrame, text: Column, version: Column | None, versions: list[JobSpec],
+                 keep: list[Column]) -> DataFrame:
+    """``keep`` columns plus the decoded fields, parsing each payload once.
+
+    The parse lands in its own struct column first; Spark does not inline an
+    expensive expression into each of several consumers, so the field
+    extraction that follows reads the struct instead of parsing again.
+    """
+    staged = df.select(*keep, *( [version.alias("_version")] if version is not None else []),
+                       payload_struct(text, versions).alias("_payload"))
+    ver = F.col("_version") if version is not None else None
+    names = [c for c in staged.columns if c not in ("_payload", "_version")]
+    return staged.select(*payload_fields(F.col("_payload"), ver, versions), *names)
 
 
 def parse_timestamp_column(df: DataFrame, field: str | None, fmt: str) -> DataFrame:

@@ -44,13 +44,12 @@ def decode_records(records: DataFrame, versions: list[JobSpec],
         reserved = [n for n in spec.field_names if n in METADATA_COLUMNS]
         if reserved:
             raise ValueError(f"spec {spec.topic} v{spec.version} declares reserved fields {reserved}")
+    from logferry.functions.decode import decode_frame
     text = value_text(F.col("value"))
-    return records.select(
-        *decode_by_version(text, version, versions),
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
-        *[F.col(c) for c in keep])
+    keep_cols = [F.col("timestamp").alias("kafka_timestamp"),
+                 F.col("partition").alias("kafka_partition"),
+                 F.col("offset").alias("kafka_offset"), *[F.col(c) for c in keep]]
+    return decode_frame(records, text, version, versions, keep_cols)
 
 
 def derive_columns(decoded: DataFrame, spec: JobSpec,
@@ -62,7 +61,18 @@ def derive_columns(decoded: DataFrame, spec: JobSpec,
 
 
 def clean(df: DataFrame, spec: JobSpec, scope: tuple[str, ...] = ()) -> DataFrame:
-    return dedup_by_keys(drop_null_key(df, spec.primary_key), spec.dedup_keys, scope)
+    return dedup_by_keys(drop_null_key(decoded_rows(df), spec.primary_key), spec.dedup_keys, scope)
+
+
+def decoded_rows(df: DataFrame, name: str | None = None) -> DataFrame:
+    """Report the decoded row count to query listeners.
+
+    The observation also keeps the key filter that follows from being pushed
+    below the decoding projection, where Spark would copy the JSON parse into
+    the filter and parse every payload twice.
+    """
+    import uuid
+    return df.observe(name or f"decoded_rows_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
 def output_order(df: DataFrame, field_names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:

@@ -89,7 +89,15 @@ def _arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 
 
 def annotate_arrival(stream: DataFrame) -> DataFrame:
-    """Add ``arrival_ts`` (running max including the record) and ``prior_high`` (excluding it)."""
+    """Add ``arrival_ts`` (running max including the record) and ``prior_high`` (excluding it).
+
+    The state function is shipped to executors by value, so they need not
+    have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     annotated = stream.select(*ANNOTATED_COLUMNS).groupBy("topic", "partition").applyInPandasWithState(
         _arrival, ANNOTATED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (annotated
