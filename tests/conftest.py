@@ -13,7 +13,7 @@ REPO = Path(__file__).resolve().parents[1]
 if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
 
-from logferry.session import build_session  # noqa: E402
+from logferry.session import build_session
 
 
 def data_root() -> Path:
