@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.plans.load import (OUTPUT_TAIL, LoadResult, interval_batches, load_window, window_batch,
-                                 window_counts)
+from logferry.plans.load import OUTPUT_TAIL, LoadResult, interval_batches, load_window, window_batch
 from logferry.session import scratch_root
 from logferry.sinks.tables import Lake
 from logferry.tables import Tables
@@ -139,25 +138,16 @@ def ingest_topics(spark: SparkSession, tables_dir: str, start: str = "2025-02-10
 def window_row_reconciliation(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                               span_end: str = SPAN_END) -> DataFrame:
     """Per topic and 10-minute window: read = NULL-key drops + duplicate drops + written."""
-    t = Tables(spark, tables_dir)
-    return window_counts(t.log, t.specs, _valid_topics(t), span_start, span_end)
-
-
-def _all_batches(t: Tables, span_start: str, span_end: str) -> DataFrame:
-    frames = [ingest_intervals_rows(t, topic, span_start, span_end)
-              .select(F.lit(topic).alias("topic"), "window_start", "event_date")
-              for topic in _valid_topics(t)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    from logferry.plans.all_topics import window_counts as counts_all
+    return counts_all(Tables(spark, tables_dir), span_start, span_end)
 
 
 def window_event_date_spread(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                              span_end: str = SPAN_END) -> DataFrame:
     """Per topic and window with rows written: how many event_date partitions the load touches."""
-    rows = _all_batches(Tables(spark, tables_dir), span_start, span_end)
-    return rows.groupBy("topic", "window_start").agg(
+    from logferry.plans.all_topics import load_groups
+    _, written = load_groups(Tables(spark, tables_dir), span_start, span_end)
+    return written.groupBy("topic", "window_start").agg(
         F.countDistinct("event_date").alias("dates"),
         F.min("event_date").alias("min_date"), F.max("event_date").alias("max_date"),
         F.count_if(F.col("event_date").isNull()).alias("null_dates"))
@@ -166,8 +156,9 @@ def window_event_date_spread(spark: SparkSession, tables_dir: str, span_start: s
 def loaded_rows_by_event_date(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                               span_end: str = SPAN_END) -> DataFrame:
     """Rows each topic's table would hold per event_date after a full backfill."""
-    rows = _all_batches(Tables(spark, tables_dir), span_start, span_end)
-    return rows.groupBy("topic", "event_date").agg(F.count(F.lit(1)).alias("rows"))
+    from logferry.plans.all_topics import load_groups
+    _, written = load_groups(Tables(spark, tables_dir), span_start, span_end)
+    return written.groupBy("topic", "event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _keyed_window_rows(t: Tables, topic: str, span_start: str, span_end: str) -> tuple[DataFrame, object]:

@@ -15,9 +15,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.functions.decode import (decode_by_version, event_date_of, parse_timestamp_column,
-                                       value_text)
-from logferry.operators.cleaning import dedup_by_keys, drop_null_key, first_per_key
+from logferry.functions.decode import event_date_of, parse_timestamp_column, value_text
+from logferry.operators.cleaning import dedup_by_keys, drop_null_key
 from logferry.sinks.tables import Lake, append, ensure_table
 from logferry.sources.log_table import (distinct_records, for_topics, scan_window, tile_windows,
                                         to_micros, ts_literal, with_arrival_time)
@@ -225,65 +224,5 @@ def interval_batches(log: DataFrame, specs: list[JobSpec], topic: str, span_star
     return transform_versions(tiled, valid, F.col("_version"), processed_at, scope=("window_start",))
 
 
-def window_counts(log: DataFrame, specs: list[JobSpec], topics: list[str], span_start,
-                  span_end) -> DataFrame:
-    """Per topic and 10-minute window: rows read, NULL-key drops, duplicate drops, rows written.
-
-    Computed in one aggregation pass per topic: every record is decoded with
-    its window's version, keyless rows are counted, and key groups are counted
-    with their sizes, so ``read = null_key_dropped + duplicates_dropped + written``.
-    """
-    frames = []
-    for topic in topics:
-        versions = usable_versions(specs, topic)
-        if not versions:
-            continue
-        tiled = windowed_records(log, topic, span_start, span_end)
-        all_versions = versions_of(specs, topic)
-        tiled = tiled.withColumn("_version", version_column(all_versions, F.col("window_start")))
-        tiled = tiled.where(F.col("_version").isin([s.version for s in versions]))
-        frames.append(_counts_for_topic(tiled, versions, topic))
-    if not frames:
-        raise ValueError("no topic with a valid spec")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _counts_for_topic(tiled: DataFrame, versions: list[JobSpec], topic: str) -> DataFrame:
-    parts = []
-    groups = [versions] if _same_rules(versions) else [[v] for v in versions]
-    for group in groups:
-        spec = group[-1]
-        sub = tiled if len(groups) == 1 else tiled.where(F.col("_version") == spec.version)
-        decoded = decode_records(sub, group, F.col("_version") if len(group) > 1 else None,
-                                 keep=("window_start",))
-        derived = derive_columns(decoded, spec)
-        per_window_read = derived.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            (F.count_if(F.col(spec.primary_key).isNull()) if spec.primary_key
-             else F.lit(0).cast("bigint")).alias("null_key_dropped"))
-        kept = drop_null_key(derived, spec.primary_key)
-        if spec.dedup_keys:
-            groups_df = kept.groupBy("window_start", *spec.dedup_keys).agg(
-                F.count(F.lit(1)).alias("_copies"))
-            written = groups_df.groupBy("window_start").agg(
-                F.count(F.lit(1)).alias("rows_written"),
-                F.sum(F.col("_copies") - 1).alias("duplicates_dropped"))
-        else:
-            written = kept.groupBy("window_start").agg(
-                F.count(F.lit(1)).alias("rows_written"),
-                F.lit(0).cast("bigint").alias("duplicates_dropped"))
-        parts.append(per_window_read.join(written, "window_start", "left"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.lit(topic).alias("topic"), "window_start", "rows_read", "null_key_dropped",
-        F.coalesce("duplicates_dropped", F.lit(0)).cast("bigint").alias("duplicates_dropped"),
-        F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
-
-
 def span_bounds(span_start, span_end) -> tuple[int, int]:
     return to_micros(span_start), to_micros(span_end)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logferry.plans import ingest
-from logferry.plans.load import interval_batches, load_window, window_batch, window_counts
+from logferry.plans.all_topics import window_counts
+from logferry.plans.load import interval_batches, load_window, window_batch
 from logferry.sinks.tables import Lake
 from logferry.tables import Tables
 from tests.frames import spark_rows
@@ -61,7 +62,7 @@ def test_backfill_equals_window_by_window(spark, sf0001):
 
 def test_window_counts_reconcile(spark, sf0001):
     t = Tables(spark, sf0001)
-    counts = window_counts(t.log, t.specs, ["shop.orders", "iot.meter-readings"], "2025-02-03", "2025-02-17")
+    counts = window_counts(t, "2025-02-03", "2025-02-17")
     bad = counts.where("rows_read != null_key_dropped + duplicates_dropped + rows_written")
     assert bad.count() == 0
     written = counts.where("topic = 'shop.orders'").agg(F.sum("rows_written")).first()[0]
@@ -91,7 +92,7 @@ def test_quarantine_and_loaded_rows_cover_the_span(spark, sf0001):
 @pytest.mark.parametrize("name", ["duplicate_groups", "cross_window_duplicates"])
 def test_duplicate_reports_agree_with_counts(spark, sf0001, name):
     t = Tables(spark, sf0001)
-    counts = window_counts(t.log, t.specs, [ORDERS], ingest.SPAN_START, ingest.SPAN_END)
+    counts = window_counts(t, ingest.SPAN_START, ingest.SPAN_END).where(F.col("topic") == ORDERS)
     dropped = counts.agg(F.sum("duplicates_dropped")).first()[0]
     if name == "duplicate_groups":
         groups = ingest.duplicate_groups(spark, sf0001)
