@@ -225,3 +225,20 @@ def volume_anomalies(records: DataFrame, span_start, span_end, history_days: int
         F.col("baseline_std") > 0, F.abs(z) > threshold).otherwise(F.abs(dev) > 0)
     return full.withColumn("z_score", z).where(flagged).select(
         "topic", "window_start", "records", "baseline_mean", "baseline_std", "z_score")
+
+
+def write_archive(log: DataFrame, path: str, records_per_file: int = 5_000_000) -> None:
+    """Rewrite the log without repeated exports, laid out for window scans.
+
+    Files go under ``topic=<name>/`` folders and hold consecutive offsets of
+    one partition, sorted, so a later scan prunes by topic folder and skips
+    row groups by their offset and timestamp ranges.  Offsets are cut into
+    ranges of about ``records_per_file`` (ranges follow offsets, so a heavy
+    partition spreads over many files and tasks).
+    """
+    deduped = archive_dedup(log).withColumn(
+        "_range", F.floor(F.col("offset") / F.lit(records_per_file)))
+    (deduped.repartition("topic", "partition", "_range")
+     .sortWithinPartitions("topic", "partition", "offset")
+     .drop("_range")
+     .write.partitionBy("topic").option("compression", "snappy").parquet(path))

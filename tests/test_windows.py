@@ -122,3 +122,12 @@ def test_late_records_and_gaps(log):
     want_gaps = {(r.partition, int(r.prev) + 1, int(r.offset - r.prev - 1)) for r in ref.itertuples()
                  if not pd.isna(r.prev) and r.offset > r.prev + 1}
     assert gaps == want_gaps
+
+
+def test_archive_rewrite_round_trip(spark, log, scratch):
+    from logferry.operators.log_profiles import write_archive
+    write_archive(log, f"{scratch}/archive", records_per_file=50)
+    back = spark.read.parquet(f"{scratch}/archive")
+    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    assert back.count() == distinct_records(log).count()
+    assert back.select(*cols).exceptAll(distinct_records(log).select(*cols)).count() == 0
