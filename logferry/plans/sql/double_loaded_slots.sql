@@ -6,7 +6,7 @@ slots AS (
        (SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-03 00:00:00+00', TIMESTAMPTZ '2025-02-16 23:50:00+00',
                                       INTERVAL 10 MINUTE)) AS s) g
 )
-SELECT sl.topic, sl.slot_start, count(*) AS loads, count(*) FILTER (WHERE r.run_type = 'manual') AS manual_loads
+SELECT sl.topic, timezone('UTC', sl.slot_start) AS slot_start, count(*) AS loads, count(*) FILTER (WHERE r.run_type = 'manual') AS manual_loads
 FROM slots sl JOIN load_runs r
   ON r.topic = sl.topic AND r.state = 'success'
  AND r.interval_start <= sl.slot_start AND r.interval_end >= sl.slot_start + INTERVAL 10 MINUTE

@@ -9,6 +9,7 @@ WITH d AS (
            AS missing_before
   FROM d
 )
-SELECT topic, "partition", "offset", "timestamp", timestamp_type, "key", "value", missing_before
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestamp_type,
+       "key", "value", missing_before
 FROM m
 WHERE high >= TIMESTAMPTZ '2025-02-08 00:00:00+00' AND high < TIMESTAMPTZ '2025-02-09 00:00:00+00'

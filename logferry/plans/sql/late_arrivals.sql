@@ -1,11 +1,11 @@
 -- Records more than 600,000 ms behind the greatest timestamp at lower offsets of their partition.
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records),
 h AS (
-  SELECT topic, "partition", "offset", "timestamp",
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
          max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
   FROM d
 )
-SELECT topic, "partition", "offset", "timestamp",
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
        (epoch_us(high) - epoch_us("timestamp")) // 1000 AS lateness_ms
 FROM h WHERE high IS NOT NULL AND (epoch_us(high) - epoch_us("timestamp")) // 1000 > 600000

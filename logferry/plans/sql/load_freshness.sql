@@ -11,8 +11,8 @@ WITH slots AS (
   FROM slots sl
 ), gap AS (SELECT topic, min(slot) FILTER (WHERE NOT ok) AS first_gap FROM loaded GROUP BY topic),
 last_ok AS (SELECT topic, max(interval_end) AS last_success_end FROM load_runs WHERE state = 'success' GROUP BY topic)
-SELECT g.topic, coalesce(first_gap, TIMESTAMPTZ '2025-02-17 00:00:00+00') AS complete_until,
-       l.last_success_end,
+SELECT g.topic, timezone('UTC', coalesce(first_gap, TIMESTAMPTZ '2025-02-17 00:00:00+00')) AS complete_until,
+       timezone('UTC', l.last_success_end) AS last_success_end,
        (epoch_ms(TIMESTAMPTZ '2025-02-17 00:00:00+00')
           - epoch_ms(coalesce(first_gap, TIMESTAMPTZ '2025-02-17 00:00:00+00'))) AS lag_ms
 FROM gap g LEFT JOIN last_ok l USING (topic)

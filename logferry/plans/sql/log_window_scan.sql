@@ -7,6 +7,7 @@ WITH d AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS high
   FROM d
 )
-SELECT topic, "partition", "offset", "timestamp", timestamp_type, "key", "value"
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestamp_type,
+       "key", "value"
 FROM m
 WHERE high >= TIMESTAMPTZ '2025-02-10 06:00:00+00' AND high < TIMESTAMPTZ '2025-02-10 18:00:00+00'

@@ -13,5 +13,6 @@ WITH slots AS (
     ON r.topic = sl.topic AND r.interval_start <= sl.interval_start AND r.interval_end >= sl.interval_end
   GROUP BY ALL
 )
-SELECT topic, interval_start, interval_end, CASE WHEN runs > 0 THEN 'failed' ELSE 'never_run' END AS reason
+SELECT topic, timezone('UTC', interval_start) AS interval_start,
+       timezone('UTC', interval_end) AS interval_end, CASE WHEN runs > 0 THEN 'failed' ELSE 'never_run' END AS reason
 FROM cov WHERE NOT coalesce(loaded, false) AND NOT coalesce(busy, false)
