@@ -6,6 +6,6 @@ h AS (
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
   FROM d
 )
-SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
-       (epoch_us(high) - epoch_us("timestamp")) // 1000 AS lateness_ms
-FROM h WHERE high IS NOT NULL AND (epoch_us(high) - epoch_us("timestamp")) // 1000 > 600000
+SELECT h.topic, h."partition", h."offset", timezone('UTC', h."timestamp") AS "timestamp",
+       (epoch_us(h.high) - epoch_us(h."timestamp")) // 1000 AS lateness_ms
+FROM h WHERE h.high IS NOT NULL AND (epoch_us(h.high) - epoch_us(h."timestamp")) // 1000 > 600000
