@@ -39,9 +39,7 @@ LOG_SCHEMA = T.StructType([
 ])
 
 ANNOTATED_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
-ANNOTATED_SCHEMA = T.StructType(
-    [f for f in LOG_SCHEMA.fields if f.name in ANNOTATED_COLUMNS]
-    + [T.StructField("prior_high_us", T.LongType()), T.StructField("arrival_us", T.LongType())])
+ARRIVAL_FIELDS = [T.StructField("prior_high_us", T.LongType()), T.StructField("arrival_us", T.LongType())]
 STATE_SCHEMA = T.StructType([T.StructField("high_us", T.LongType()),
                              T.StructField("last_offset", T.LongType())])
 
@@ -79,7 +77,7 @@ def _arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     prior = np.empty_like(running)
     prior[0] = high if high is not None else np.iinfo(np.int64).min
     prior[1:] = running[:-1]
-    out = pdf[ANNOTATED_COLUMNS].copy()
+    out = pdf.copy()
     out["prior_high_us"] = pd.array(prior, dtype="Int64")
     if high is None:
         out.iloc[0, out.columns.get_loc("prior_high_us")] = pd.NA
@@ -88,18 +86,24 @@ def _arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield out
 
 
-def annotate_arrival(stream: DataFrame) -> DataFrame:
+def annotate_arrival(stream: DataFrame, columns: list | None = None) -> DataFrame:
     """Add ``arrival_ts`` (running max including the record) and ``prior_high`` (excluding it).
 
-    The state function is shipped to executors by value, so they need not
-    have this package installed.
+    Repeats of a record are dropped on the way, with state of one row per
+    partition.  ``columns`` (names or column expressions) are what passes
+    through; it must include topic, partition, offset and timestamp, and
+    should stay narrow, since these rows cross into Python.  The state
+    function is shipped to executors by value, so they need not have this
+    package installed.
     """
     import sys
 
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    annotated = stream.select(*ANNOTATED_COLUMNS).groupBy("topic", "partition").applyInPandasWithState(
-        _arrival, ANNOTATED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    narrow = stream.select(*(columns or ANNOTATED_COLUMNS))
+    schema = T.StructType(list(narrow.schema.fields) + ARRIVAL_FIELDS)
+    annotated = narrow.groupBy("topic", "partition").applyInPandasWithState(
+        _arrival, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (annotated
             .withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
             .withColumn("prior_high", F.timestamp_micros("prior_high_us"))
@@ -115,7 +119,7 @@ def run_to_end(query_writer, checkpoint: str):
 
 def late_records_stream(stream: DataFrame, late_after_ms: int = 600_000) -> DataFrame:
     """Records more than ``late_after_ms`` behind their partition's progress, with the lag."""
-    annotated = annotate_arrival(stream)
+    annotated = annotate_arrival(stream, ["topic", "partition", "offset", "timestamp"])
     lateness = F.floor((F.unix_micros("prior_high") - F.unix_micros("timestamp")) / 1000).cast("bigint")
     return (annotated.where(F.col("prior_high").isNotNull())
             .withColumn("lateness_ms", lateness)
@@ -126,13 +130,16 @@ def late_records_stream(stream: DataFrame, late_after_ms: int = 600_000) -> Data
 def window_volume_stream(stream: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Records and value bytes per topic and record-time window, repeats counted once.
 
-    No watermark: a record is counted in its window however late it comes, so
-    results are emitted as complete tables that later batches update.
+    Repeats are dropped by the per-partition arrival state (one row per
+    partition, not per record).  No watermark: a record is counted in its
+    window however late it comes, so results are complete tables that later
+    batches update; the aggregation state holds one row per topic and window.
     """
-    distinct = stream.dropDuplicates(COORDINATES)
-    return (distinct.groupBy("topic", F.window("timestamp", width).alias("w"))
+    narrow = annotate_arrival(stream, ["topic", "partition", "offset", "timestamp",
+                                       F.octet_length("value").alias("value_bytes")])
+    return (narrow.groupBy("topic", F.window("timestamp", width).alias("w"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
+                 F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"))
             .select("topic", F.col("w.start").alias("window_start"), "records", "value_bytes"))
 
 
