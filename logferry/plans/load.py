@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.functions.decode import event_date_of, parse_timestamp_column, value_text
-from logferry.operators.cleaning import dedup_by_keys, drop_null_key
+from logferry.operators.cleaning import dedup_by_keys, drop_null_key, first_per_key
 from logferry.sinks.tables import Lake, append, ensure_table
 from logferry.sources.log_table import (distinct_records, for_topics, scan_window, tile_windows,
                                         to_micros, ts_literal, with_arrival_time)
@@ -133,23 +133,33 @@ class LoadResult:
     problems: tuple[str, ...] = field(default_factory=tuple)
 
 
-def observed_load(decoded: DataFrame, spec: JobSpec, processed_at=None,
-                  scope: tuple[str, ...] = ()) -> tuple[DataFrame, Observation, Observation]:
-    """The cleaned batch with row counts observed on the load's own pass.
+def counted_batch(decoded: DataFrame, spec: JobSpec, processed_at=None,
+                  scope: tuple[str, ...] = ()) -> DataFrame:
+    """The load's rows before the key filter, with ``_nokey`` and ``_copies`` per kept row.
 
-    One observation sits on the decoded input (rows read, NULL keys), one on
-    the output (rows written); duplicates dropped is what remains.  The counts
-    are filled in by whatever single action consumes the batch - the append.
+    Rows with a NULL primary key are not dropped yet: they are grouped among
+    themselves (never as duplicates of keyed rows) so that every count of the
+    load can be taken after the dedup shuffle, in the stage that writes.
     """
-    seen, kept = Observation("read"), Observation("written")
     derived = derive_columns(decoded, spec, processed_at)
-    null_key = (F.count_if(F.col(spec.primary_key).isNull()) if spec.primary_key
-                else F.lit(0).cast("bigint"))
-    derived = derived.observe(seen, F.count(F.lit(1)).alias("rows_read"),
-                              null_key.alias("null_key"))
-    out = output_order(clean(derived, spec, scope), spec.field_names, scope)
-    out = out.observe(kept, F.count(F.lit(1)).alias("rows_written"))
-    return out, seen, kept
+    nokey = F.col(spec.primary_key).isNull() if spec.primary_key else F.lit(False)
+    flagged = derived.withColumn("_nokey", nokey)
+    if spec.dedup_keys:
+        missing = [k for k in spec.dedup_keys if k not in flagged.columns]
+        if missing:
+            raise ValueError(f"dedup keys {missing} are not columns of the batch")
+        grouped = first_per_key(flagged, spec.dedup_keys, scope=tuple(scope) + ("_nokey",),
+                                with_copies=True)
+    else:
+        grouped = flagged.withColumn("_copies", F.lit(1).cast("bigint"))
+    return grouped.select(*spec.field_names, *OUTPUT_TAIL, *scope, "_nokey", "_copies")
+
+
+def load_counts() -> list[Column]:
+    """Rows read, NULL-key drops and rows written, over a counted batch."""
+    return [F.sum("_copies").alias("rows_read"),
+            F.coalesce(F.sum(F.when(F.col("_nokey"), F.col("_copies"))), F.lit(0)).alias("null_key"),
+            F.count_if(~F.col("_nokey")).alias("rows_written")]
 
 
 def load_window(spark: SparkSession, log: DataFrame, specs: list[JobSpec], topic: str,
@@ -159,8 +169,9 @@ def load_window(spark: SparkSession, log: DataFrame, specs: list[JobSpec], topic
 
     The spec is validated before anything is read.  An empty window ends
     without creating or writing anything (one cheap emptiness test); otherwise
-    the table is created if absent and the batch appended, with counts taken
-    from the append itself.
+    the table is created if absent and the batch appended.  The counts are
+    observed in the stage that writes, after the dedup shuffle, so a stage
+    run again after a lost executor cannot count twice.
     """
     spec = spec_at(specs, topic, start)
     if spec is None:
@@ -171,12 +182,14 @@ def load_window(spark: SparkSession, log: DataFrame, specs: list[JobSpec], topic
     records = scan_window(for_topics(log, topic), start, end)
     if records.isEmpty():
         return LoadResult(topic, "empty", rows_read=0)
-    decoded = decode_records(records, [spec])
-    batch, seen, kept = observed_load(decoded, spec, processed_at)
-    created = ensure_table(lake, target, batch)
-    append(lake, target, batch)
-    r, w = seen.get, kept.get
-    rows_read, null_key, written = r["rows_read"], r["null_key"], w["rows_written"]
+    batch = counted_batch(decode_records(records, [spec]), spec, processed_at)
+    rows = batch.where(~F.col("_nokey")).drop("_nokey", "_copies")
+    created = ensure_table(lake, target, rows)
+    counts = Observation("load")
+    append(lake, target, batch, observe=(counts, load_counts()), keep=("_nokey", "_copies"),
+           where=~F.col("_nokey"))
+    c = counts.get
+    rows_read, null_key, written = int(c["rows_read"]), int(c["null_key"]), int(c["rows_written"])
     return LoadResult(topic, "loaded", rows_read, null_key, rows_read - null_key - written,
                       written, created)
 

@@ -141,37 +141,55 @@ def add_new_columns(lake: Lake, name: str, batch: DataFrame) -> list[str]:
     return [f.name for f in new]
 
 
-def align_to_table(lake: Lake, name: str, batch: DataFrame) -> DataFrame:
-    """Project the batch onto the table's columns by name; missing ones become typed NULLs."""
+def align_to_table(lake: Lake, name: str, batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project the batch onto the table's columns by name; missing ones become typed NULLs.
+
+    ``keep`` names helper columns of the batch carried along after the table's.
+    """
     cols = []
     for f in lake.read(name).schema.fields:
         if f.name in batch.columns:
             cols.append(F.col(quote(f.name)).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return batch.select(*cols)
+    return batch.select(*cols, *[F.col(quote(c)) for c in keep])
 
 
 def append(lake: Lake, name: str, batch: DataFrame, evolve: bool = True,
-           partition_column: str = PARTITION_COLUMN) -> None:
+           partition_column: str = PARTITION_COLUMN, observe=None, keep: tuple[str, ...] = (),
+           where=None) -> None:
     """Append the batch, leaving existing rows alone (at-least-once: a rerun appends again).
 
     New columns are added first when ``evolve`` is set; columns are matched by
     name.  The rebalance hint lets adaptive execution size the written files
     per partition date instead of writing one file per input split.
+    ``observe`` (an observation and its metric columns) is evaluated after the
+    rebalance, in the writing stage, over the rows before ``where`` filters
+    them; ``keep`` names helper columns those need, dropped before writing.
     """
+    data = batch.drop(*keep) if keep else batch
     if evolve:
-        add_new_columns(lake, name, batch)
+        add_new_columns(lake, name, data)
     else:
         table_cols = set(lake.read(name).columns)
-        extra = [c for c in batch.columns if c not in table_cols]
+        extra = [c for c in data.columns if c not in table_cols]
         if extra:
             raise SchemaChangeRefused(f"batch has columns the table lacks: {extra}")
     if lake.is_native(name):
-        batch.writeTo(lake.identifier(name)).option("merge-schema", "true").append()
+        out = batch
+        if observe is not None:
+            out = out.observe(observe[0], *observe[1])
+        if where is not None:
+            out = out.where(where)
+        out.drop(*keep).writeTo(lake.identifier(name)).option("merge-schema", "true").append()
         return
-    aligned = align_to_table(lake, name, batch).hint("rebalance", partition_column)
-    aligned.write.insertInto(lake.identifier(name))
+    aligned = align_to_table(lake, name, batch, keep)
+    out = aligned.hint("rebalance", partition_column)
+    if observe is not None:
+        out = out.observe(observe[0], *observe[1])
+    if where is not None:
+        out = out.where(where)
+    out.drop(*keep).write.insertInto(lake.identifier(name))
 
 
 class session_conf:
