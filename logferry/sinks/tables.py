@@ -71,7 +71,15 @@ class Lake:
         return self.spark.catalog.tableExists(self.identifier(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.identifier(name))
+        """The table as it is now.
+
+        Writes may come from another session over the same catalog (a
+        streaming query's micro-batches run in a clone of the session), so the
+        cached file listing is refreshed first.
+        """
+        ident = self.identifier(name)
+        self.spark.catalog.refreshTable(ident)
+        return self.spark.table(ident)
 
 
 def create_table_sql(lake: Lake, name: str, schema: T.StructType,
@@ -310,8 +318,9 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
     """Keep one row per key tuple across the table and the batch: the first by log order.
 
     Table rows whose keys the batch carries compete with the batch rows; the
-    winner replaces them.  Only the partitions holding those rows or the
-    winners are rewritten, so repeated merges of the same batch change nothing.
+    winner replaces them.  A batch of new key tuples only is appended; else
+    only the partitions holding rivals or winners are rewritten, so repeated
+    merges of the same batch change nothing.
     NULLs in a key equal each other.
     """
     from logferry.operators.cleaning import first_per_key
@@ -323,6 +332,11 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
     bkeys = best.select(*[F.col(quote(k)).alias("_k_" + k) for k in keys]).distinct()
     match = [table[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys]
     rivals = table.join(bkeys, match, "left_semi")
+    if rivals.isEmpty():
+        # Only new key tuples: an append is enough.  A replayed batch finds its
+        # own rows as rivals and takes the merge below.
+        append(lake, name, best, partition_column=partition_column)
+        return
     winners = first_per_key(rivals.unionByName(best), keys)
     dates = (rivals.select(partition_column).unionByName(winners.select(partition_column)).distinct())
     in_scope = table.join(dates, table[partition_column].eqNullSafe(dates[partition_column]), "left_semi")

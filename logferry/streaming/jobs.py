@@ -16,7 +16,7 @@ from logferry.functions.decode import is_json_object, value_text
 from logferry.plans.load import (OUTPUT_TAIL, decode_records, derive_columns, transform_versions,
                                  version_column)
 from logferry.session import scratch_root
-from logferry.sinks.tables import Lake, ensure_table, merge_by_coordinates, merge_first_by_keys
+from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinates, merge_first_by_keys
 from logferry.specs import versions_of
 from logferry.streaming.log_stream import (annotate_arrival, arrival_window, late_records_stream,
                                            read_log_stream, run_to_end, window_volume_stream)
@@ -47,6 +47,16 @@ class StreamFolders:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    def lake(self, spark: SparkSession) -> Lake:
+        """The job's tables: under its output folder, in databases named after the folder.
+
+        The name is the same on every restart of the job and differs between
+        jobs, so two jobs in one session never write to each other's tables.
+        """
+        import hashlib
+        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        return Lake(spark, self.output, database_suffix=f"_{tag}")
+
 
 def _folders(spark: SparkSession, folders: StreamFolders | None) -> StreamFolders:
     return folders or StreamFolders(scratch_root(spark))
@@ -96,7 +106,7 @@ def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "io
     t = Tables(spark, tables_dir)
     f = _folders(spark, folders)
     spec = versions_of(t.specs, topic)[-1].require_valid()
-    lake = Lake(spark, f.output)
+    lake = f.lake(spark)
     name = spec.table
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
     records = stream.where(F.col("topic") == topic)
@@ -114,12 +124,14 @@ def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "io
 class WindowLoader:
     """Loads arrival windows of one topic from a stream, each once it is complete.
 
-    Every micro-batch's records are staged (partitioned by window) together
-    with each partition's progress.  A window is complete when every partition
-    seen has moved past its end, or when the stream has ended.  Complete
-    windows are decoded with their own spec version, cleaned and merged into
-    the table by record coordinates; dropped records go to a quarantine table.
-    Merging makes a replayed batch harmless.
+    Every micro-batch's records are staged (by day) together with each
+    partition's progress.  A window is complete when every partition seen has
+    moved past its end, or when the stream has ended.  Complete windows are
+    decoded with their own spec version, cleaned and appended to the table;
+    dropped records go to a quarantine table.  Loads are bracketed by an
+    intent and a done mark, so a window interrupted in between is merged on
+    record coordinates when the job resumes: no rewrite on the normal path,
+    no duplicate after a crash.
     """
 
     def __init__(self, spark: SparkSession, t: Tables, topic: str, folders: StreamFolders,
@@ -128,7 +140,7 @@ class WindowLoader:
         self.span_start, self.span_end = span_start, span_end
         self.versions = versions_of(t.specs, topic)
         self.valid = [s for s in self.versions if s.valid]
-        self.lake = Lake(spark, folders.output)
+        self.lake = folders.lake(spark)
         self.table = self.valid[-1].table
         self.quarantine = self.table + "_quarantine"
 
@@ -159,6 +171,7 @@ class WindowLoader:
         Only the small per-batch window lists and partition highs are read to
         decide; the staged rows are read for the chosen days alone.
         """
+        self._recover()
         try:
             windows = self.spark.read.parquet(f"{self.f.progress}/windows").select("window_start").distinct()
         except Exception:  # nothing staged yet
@@ -177,14 +190,39 @@ class WindowLoader:
         windows = self.spark.createDataFrame(windows.collect(), "window_start timestamp")
         if windows.isEmpty():
             return
+        windows.write.mode("append").parquet(f"{self.f.progress}/intent")
+        self._load(self._rows(windows), merge=False)
+        self._mark_done(windows)
+
+    def _mark_done(self, windows: DataFrame) -> None:
+        windows.write.mode("append").parquet(f"{self.f.progress}/done")
+
+    def _rows(self, windows: DataFrame) -> DataFrame:
         staged = self.spark.read.parquet(self.f.staged)
         days = windows.select(F.to_date("window_start").alias("stage_day")).distinct()
-        rows = staged.join(F.broadcast(days), "stage_day").join(F.broadcast(windows), "window_start") \
+        return staged.join(F.broadcast(days), "stage_day").join(F.broadcast(windows), "window_start") \
             .drop("stage_day", "batch")
-        self._load(rows)
-        windows.write.mode("append").parquet(f"{self.f.progress}/done")
 
-    def _load(self, rows: DataFrame) -> None:
+    def _recover(self) -> None:
+        """Windows whose load started but was not marked done are merged again.
+
+        A plain append of new windows needs no rewrite; only after a crash
+        between the append and its mark can a window's rows already be in the
+        table, and then they are merged on record coordinates instead.
+        """
+        try:
+            intent = self.spark.read.parquet(f"{self.f.progress}/intent").distinct()
+        except Exception:  # no load started yet
+            return
+        done = self._done()
+        open_windows = intent if done is None else intent.join(done, "window_start", "left_anti")
+        open_windows = self.spark.createDataFrame(open_windows.collect(), "window_start timestamp")
+        if open_windows.isEmpty():
+            return
+        self._load(self._rows(open_windows), merge=True)
+        self._mark_done(open_windows)
+
+    def _load(self, rows: DataFrame, merge: bool) -> None:
         ver = version_column(self.versions, F.col("window_start"))
         rows = rows.withColumn("_version", ver).where(
             F.col("_version").isin([s.version for s in self.valid]))
@@ -194,7 +232,8 @@ class WindowLoader:
                      loaded.select(*[c for c in loaded.columns if c in first_cols],
                                    "kafka_timestamp", "kafka_partition", "kafka_offset",
                                    "event_date", "processed_at"))
-        merge_by_coordinates(self.lake, self.table, loaded.drop("window_start"))
+        write = merge_by_coordinates if merge else append
+        write(self.lake, self.table, loaded.drop("window_start"))
         spec = self.valid[-1]
         keyed = decode_records(rows, self.valid, F.col("_version"), keep=("window_start",))
         nokey = F.col(spec.primary_key).isNull() if spec.primary_key else F.lit(False)
@@ -214,7 +253,7 @@ class WindowLoader:
                .select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text",
                        F.to_date("kafka_timestamp").alias("event_date")))
         ensure_table(self.lake, self.quarantine, bad)
-        merge_by_coordinates(self.lake, self.quarantine, bad)
+        write(self.lake, self.quarantine, bad)
 
 
 def _stream_load(spark: SparkSession, tables_dir: str, topic: str, folders: StreamFolders | None,

@@ -81,3 +81,27 @@ def test_ingest_log_stream_equals_backfill(spark, sf0001, scratch):
         spark, sf0001, folders=jobs.StreamFolders(f"{scratch}/job"), source=f"{scratch}/source/*/*.parquet")
     want_q = ingest.quarantine_rows(t)
     _same(quarantine, want_q, want_q.columns)
+
+
+def test_window_load_recovers_from_a_crash_between_append_and_mark(spark, sf0001, scratch, monkeypatch):
+    """A load that fails after appending, before marking its windows, is merged when the job resumes."""
+    src = f"{scratch}/source"
+    folders = jobs.StreamFolders(f"{scratch}/job")
+    _split(spark, sf0001, src, 0, 2)
+    jobs.stream_ingest_log(spark, sf0001, folders=folders, source=f"{src}/*/*.parquet", end_of_log=False)
+    _split(spark, sf0001, src, 2, PARTS)
+    real_mark = jobs.WindowLoader._mark_done
+
+    def crash_once(self, windows):
+        monkeypatch.setattr(jobs.WindowLoader, "_mark_done", real_mark)
+        raise RuntimeError("made-up crash after the append, before the done mark")
+
+    monkeypatch.setattr(jobs.WindowLoader, "_mark_done", crash_once)
+    with pytest.raises(Exception):
+        jobs.stream_ingest_log(spark, sf0001, folders=folders, source=f"{src}/*/*.parquet",
+                               end_of_log=False)
+    got = jobs.stream_ingest_log(spark, sf0001, folders=folders, source=f"{src}/*/*.parquet")
+    t = Tables(spark, sf0001)
+    want = interval_batches(t.log, t.specs, "shop.orders", ingest.SPAN_START, ingest.SPAN_END)
+    cols = [c for c in got.columns if c != "processed_at"]
+    _same(got, want, cols)
