@@ -212,10 +212,6 @@ def windowed_records(log: DataFrame, topics, span_start, span_end) -> DataFrame:
     return tile_windows(with_arrival_time(records), span_start, span_end)
 
 
-def usable_versions(specs: list[JobSpec], topic: str) -> list[JobSpec]:
-    return [s for s in versions_of(specs, topic) if s.valid]
-
-
 def interval_batches(log: DataFrame, specs: list[JobSpec], topic: str, span_start, span_end,
                      processed_at=None) -> DataFrame:
     """Rows of a backfill of ``topic`` over consecutive 10-minute arrival windows.
@@ -235,7 +231,3 @@ def interval_batches(log: DataFrame, specs: list[JobSpec], topic: str, span_star
         tiled = tiled.where(~F.col("_version").isin(invalid))
     valid = [s for s in versions if s.valid]
     return transform_versions(tiled, valid, F.col("_version"), processed_at, scope=("window_start",))
-
-
-def span_bounds(span_start, span_end) -> tuple[int, int]:
-    return to_micros(span_start), to_micros(span_end)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key",
@@ -37,11 +37,6 @@ DEFAULT_BLOCK_OFFSETS = 1 << 20
 TEN_MINUTES_US = 10 * 60 * 1_000_000
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored log table (Parquet)."""
-    return spark.read.parquet(path)
-
-
 def ts_literal(value: str | datetime) -> Column:
     """A UTC timestamp literal from ISO text or a datetime."""
     if isinstance(value, str):

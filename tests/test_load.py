@@ -99,3 +99,15 @@ def test_duplicate_reports_agree_with_counts(spark, sf0001, name):
         assert groups.agg(F.sum(F.col("copies") - 1)).first()[0] == dropped
     else:
         assert ingest.cross_window_duplicates(spark, sf0001).where("windows < 2").count() == 0
+
+
+def test_backfill_with_quarantine_accounts_for_every_record(spark, sf0001, scratch):
+    from logferry.plans.load import windowed_records
+    t = Tables(spark, sf0001)
+    lake = _lake(spark, scratch)
+    start, end = "2025-02-08 00:00:00", "2025-02-10 00:00:00"
+    table, side = ingest.backfill_with_quarantine(t, lake, ORDERS, start, end)
+    loaded, dropped = lake.read(table), lake.read(side)
+    assert loaded.count() + dropped.count() == windowed_records(t.log, ORDERS, start, end).count()
+    assert set(r["reason"] for r in dropped.select("reason").distinct().collect()) <= {
+        "tombstone", "unparseable", "missing_key", "duplicate"}
