@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, distinct_records, prior_high,
                                         previous_offsets, tile_windows, with_arrival_time,
-                                        window_bounds, window_starts, in_bounds, scan_window)
+                                        window_bounds, window_starts, in_bounds, scan_window,
+                                        stamped_before)
 
 BIG_VALUE_BYTES = 16_384
 LATE_AFTER_MS = 600_000
@@ -153,10 +154,13 @@ def throughput_per_window(records: DataFrame, span_start, span_end) -> DataFrame
 def window_offset_ranges(records: DataFrame, start, end) -> DataFrame:
     """Per partition: the offset range a broker reads for [start, end) and the records in it."""
     bounds = window_bounds(records, start, end)
-    joined = records.select(*COORDINATES).join(F.broadcast(bounds), ["topic", "partition"])
+    joined = stamped_before(records, end).select(*COORDINATES) \
+        .join(F.broadcast(bounds), ["topic", "partition"])
     inside = in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))
-    return joined.groupBy("topic", "partition", "start_offset", "end_offset").agg(
-        F.count_if(inside).alias("records"))
+    counts = joined.where(inside).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+    return bounds.join(counts, ["topic", "partition"], "left").select(
+        "topic", "partition", "start_offset", "end_offset",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
 def gap_tolerant_scan(records: DataFrame, start, end) -> DataFrame:

@@ -134,19 +134,31 @@ def window_bounds(records: DataFrame, start, end) -> DataFrame:
     ``start_offset`` is the least offset whose timestamp is >= start (partitions
     without one are absent: nothing to read); ``end_offset`` the least offset
     whose timestamp is >= end, NULL when the read runs to the partition's end.
-    One row per partition, computed by a map-side combined aggregate.
+    Both only look at records stamped at or after ``start``, so that filter
+    reaches the Parquet scan and row groups wholly before the window are
+    skipped.  One row per partition, computed by a map-side combined aggregate.
     """
     s, e = ts_literal(start), ts_literal(end)
-    return (records.groupBy("topic", "partition")
-            .agg(F.min(F.when(F.col("timestamp") >= s, F.col("offset"))).alias("start_offset"),
-                 F.min(F.when(F.col("timestamp") >= e, F.col("offset"))).alias("end_offset"))
-            .where(F.col("start_offset").isNotNull()))
+    return (records.where(F.col("timestamp") >= s)
+            .groupBy("topic", "partition")
+            .agg(F.min("offset").alias("start_offset"),
+                 F.min(F.when(F.col("timestamp") >= e, F.col("offset"))).alias("end_offset")))
 
 
 def in_bounds(offset: Column, start_offset: Column, end_offset: Column) -> Column:
     return (offset >= start_offset) & (end_offset.isNull() | (offset < end_offset))
 
 
+def stamped_before(records: DataFrame, end) -> DataFrame:
+    """Records whose own timestamp is before ``end``.
+
+    Every record that arrived before ``end`` qualifies (its timestamp is at most
+    its arrival time), so window scans may apply this filter first; it reaches
+    the Parquet scan and skips row groups wholly after the window.
+    """
+    return records.where(F.col("timestamp") < ts_literal(end))
+
+
 def scan_window(log: DataFrame, start, end) -> DataFrame:
     """Distinct records of ``log`` that arrived in [start, end).
 
@@ -157,7 +169,7 @@ def scan_window(log: DataFrame, start, end) -> DataFrame:
     rather than by data volume, so it is broadcast.
     """
     bounds = window_bounds(log, start, end)
-    joined = log.join(F.broadcast(bounds), ["topic", "partition"])
+    joined = stamped_before(log, end).join(F.broadcast(bounds), ["topic", "partition"])
     inside = joined.where(in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))) \
         .drop("start_offset", "end_offset")
     return distinct_records(inside)
