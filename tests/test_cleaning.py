@@ -53,3 +53,26 @@ def test_group_sizes(rows):
     out = first_per_key(rows, ["k", "e"], scope=("w",), with_copies=True)
     sizes = {(r["w"], r["k"], r["e"]): r["_copies"] for r in out.collect()}
     assert sizes[(1, "a", "x")] == 3 and sizes[(1, None, "x")] == 2 and sizes[(2, "a", "x")] == 1
+
+
+def test_first_per_key_matches_brute_force(spark):
+    """Generated rows with NULL keys, ties in time and repeated keys: survivors equal a sorted pick."""
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", "B", " b", None]), st.sampled_from(["x", "y", None]),
+                    st.integers(0, 5), st.integers(0, 3), st.integers(0, 50))
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=40, unique_by=lambda r: (r[3], r[4])))
+    def check(rows):
+        data = [(k, e, T + dt.timedelta(seconds=s), p, o, 1) for k, e, s, p, o in rows]
+        df = spark.createDataFrame(data, SCHEMA)
+        got = sorted(((r["k"], r["e"], r["kafka_partition"], r["kafka_offset"])
+                      for r in dedup_by_keys(df, ["k", "e"]).collect()), key=repr)
+        best = {}
+        for k, e, ts, p, o, _ in data:
+            if (k, e) not in best or (ts, p, o) < best[(k, e)][0]:
+                best[(k, e)] = ((ts, p, o), (k, e, p, o))
+        assert got == sorted((v[1] for v in best.values()), key=repr)
+
+    check()
