@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, distinct_records, prior_high,
-                                        previous_offsets, tile_windows, with_arrival_time,
+from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, arrivals_in_span,
+                                        distinct_records, prior_high,
+                                        previous_offsets,
                                         window_bounds, window_starts, in_bounds, scan_window,
                                         stamped_before)
 
@@ -144,7 +145,7 @@ def late_records(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Data
 
 def throughput_per_window(records: DataFrame, span_start, span_end) -> DataFrame:
     """Per topic and 10-minute arrival window: records, value bytes and distinct keys."""
-    tiled = tile_windows(with_arrival_time(records), span_start, span_end)
+    tiled = arrivals_in_span(records, span_start, span_end)
     return tiled.groupBy("topic", "window_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(value_bytes()), F.lit(0)).cast("bigint").alias("value_bytes"),
@@ -211,7 +212,7 @@ def volume_anomalies(records: DataFrame, span_start, span_end, history_days: int
     when the baseline is flat and the count differs from it).  Windows without
     records count as zero, so outages show up as anomalies too.
     """
-    tiled = tile_windows(with_arrival_time(records), span_start, span_end)
+    tiled = arrivals_in_span(records, span_start, span_end)
     counts = tiled.groupBy("topic", "window_start").agg(F.count(F.lit(1)).alias("records"))
     topics = records.select("topic").distinct()
     full = (topics.select("topic", window_starts(span_start, span_end).alias("window_start"))

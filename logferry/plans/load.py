@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from logferry.functions.decode import event_date_of, parse_timestamp_column, value_text
 from logferry.operators.cleaning import dedup_by_keys, drop_null_key, first_per_key
 from logferry.sinks.tables import Lake, append, ensure_table
-from logferry.sources.log_table import (distinct_records, for_topics, scan_window, tile_windows,
-                                        to_micros, ts_literal, with_arrival_time)
+from logferry.sources.log_table import arrivals_in_span, for_topics, scan_window, ts_literal
 from logferry.specs import METADATA_COLUMNS, JobSpec, spec_at, versions_of
 
 OUTPUT_TAIL = ["kafka_timestamp", "kafka_partition", "kafka_offset", "event_date", "processed_at"]
@@ -208,8 +207,7 @@ def window_batch(log: DataFrame, specs: list[JobSpec], topic: str, start, end,
 
 def windowed_records(log: DataFrame, topics, span_start, span_end) -> DataFrame:
     """Distinct records of ``topics`` with their arrival time and 10-minute arrival window."""
-    records = distinct_records(for_topics(log, topics))
-    return tile_windows(with_arrival_time(records), span_start, span_end)
+    return arrivals_in_span(for_topics(log, topics), span_start, span_end)
 
 
 def interval_batches(log: DataFrame, specs: list[JobSpec], topic: str, span_start, span_end,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logferry.functions.decode import value_text
 from logferry.operators import log_profiles as lp
 from logferry.plans.load import stamp
-from logferry.sources.log_table import (distinct_records, for_topics, scan_window, tile_windows,
-                                        window_starts, with_arrival_time)
+from logferry.sources.log_table import (arrivals_in_span, distinct_records, for_topics,
+                                        scan_window, window_starts)
 from logferry.tables import Tables
 
 SPAN_START, SPAN_END = "2025-02-03 00:00:00", "2025-02-17 00:00:00"
@@ -63,7 +63,7 @@ def skip_empty_window(spark: SparkSession, tables_dir: str, span_start: str = SP
     t = Tables(spark, tables_dir)
     topics = t.specs_table.select("topic").distinct()
     grid = topics.select("topic", window_starts(span_start, span_end).alias("window_start"))
-    tiled = tile_windows(with_arrival_time(distinct_records(t.log)), span_start, span_end)
+    tiled = arrivals_in_span(t.log, span_start, span_end)
     counts = tiled.groupBy("topic", "window_start").agg(F.count(F.lit(1)).alias("records"))
     return (grid.join(counts, ["topic", "window_start"], "left")
             .select("topic", "window_start",

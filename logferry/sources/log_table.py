@@ -220,3 +220,17 @@ def previous_offsets(records: DataFrame, block_offsets: int = DEFAULT_BLOCK_OFFS
                                  F.max("_bmax").over(earlier).alias("_before"))
     return (narrow.join(per_block, ["topic", "partition", "_block"])
             .select(*COORDINATES, F.coalesce("_lag", "_before").alias("prev_offset")))
+
+
+def arrivals_in_span(log: DataFrame, span_start, span_end,
+                     block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """Distinct records that arrived in [span_start, span_end), tiled into 10-minute windows.
+
+    The running maximum sees every record (a record stamped after the span
+    still moves later records out of it), but only its four narrow columns.
+    The wide rows are read only for records stamped before the span's end -
+    no other record can have arrived in it - and that filter reaches the scan.
+    """
+    arrival = arrival_times(distinct_records(log.select(*COORDINATES, "timestamp")), block_offsets)
+    wide = distinct_records(stamped_before(log, span_end))
+    return tile_windows(wide.join(arrival, COORDINATES), span_start, span_end)
