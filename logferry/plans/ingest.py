@@ -12,9 +12,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.plans.load import OUTPUT_TAIL, LoadResult, interval_batches, load_window, window_batch
+from logferry.functions.decode import is_json_object, value_text
+from logferry.operators.cleaning import first_per_key
+from logferry.plans.all_topics import load_groups
+from logferry.plans.all_topics import window_counts as counts_all
+from logferry.plans.load import (OUTPUT_TAIL, LoadResult, decode_records, derive_columns,
+                                 interval_batches, load_window, version_column, window_batch,
+                                 windowed_records)
 from logferry.session import scratch_root
-from logferry.sinks.tables import Lake
+from logferry.sinks.tables import (Lake, add_new_columns, align_to_table, describe_columns,
+                                   merge_by_coordinates)
+from logferry.sinks.tables import append as append_rows
+from logferry.sinks.tables import ensure_table as create_if_absent
+from logferry.specs import JobSpec, versions_of
 from logferry.tables import Tables
 
 ORDERS = "shop.orders"
@@ -88,16 +98,14 @@ def load_intervals(lake: Lake, t: Tables, topic: str, span_start: str, span_end:
     records contribute nothing.  ``one_file_per_window`` lays the rows out as
     separate per-window appends would (one file per window and date).
     """
-    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
     name = table or next(s.table for s in t.specs if s.topic == topic)
     rows = ingest_intervals_rows(t, topic, span_start, span_end, processed_at)
     first = [s for s in t.specs if s.topic == topic and s.valid][0]
     first_cols = [f.name for f in first.fields] + OUTPUT_TAIL
-    ensure(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
+    create_if_absent(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
     if one_file_per_window:
         n = max(1, rows.select("window_start").distinct().count())
         rows = rows.repartition(n, "window_start")
-        from logferry.sinks.tables import add_new_columns, align_to_table
         add_new_columns(lake, name, rows.drop("window_start"))
         align_to_table(lake, name, rows).write.insertInto(lake.identifier(name))
     else:
@@ -138,14 +146,12 @@ def ingest_topics(spark: SparkSession, tables_dir: str, start: str = "2025-02-10
 def window_row_reconciliation(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                               span_end: str = SPAN_END) -> DataFrame:
     """Per topic and 10-minute window: read = NULL-key drops + duplicate drops + written."""
-    from logferry.plans.all_topics import window_counts as counts_all
     return counts_all(Tables(spark, tables_dir), span_start, span_end)
 
 
 def window_event_date_spread(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                              span_end: str = SPAN_END) -> DataFrame:
     """Per topic and window with rows written: how many event_date partitions the load touches."""
-    from logferry.plans.all_topics import load_groups
     _, written = load_groups(Tables(spark, tables_dir), span_start, span_end)
     return written.groupBy("topic", "window_start").agg(
         F.countDistinct("event_date").alias("dates"),
@@ -156,15 +162,12 @@ def window_event_date_spread(spark: SparkSession, tables_dir: str, span_start: s
 def loaded_rows_by_event_date(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
                               span_end: str = SPAN_END) -> DataFrame:
     """Rows each topic's table would hold per event_date after a full backfill."""
-    from logferry.plans.all_topics import load_groups
     _, written = load_groups(Tables(spark, tables_dir), span_start, span_end)
     return written.groupBy("topic", "event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _keyed_window_rows(t: Tables, topic: str, span_start: str, span_end: str) -> tuple[DataFrame, object]:
-    from logferry.plans.load import decode_records, derive_columns, version_column
-    from logferry.specs import versions_of
-    from logferry.plans.load import windowed_records
+def _keyed_window_rows(t: Tables, topic: str, span_start: str,
+                       span_end: str) -> tuple[DataFrame, JobSpec]:
     versions = [s for s in versions_of(t.specs, topic) if s.valid]
     tiled = windowed_records(t.log, topic, span_start, span_end)
     tiled = tiled.withColumn("_version", version_column(versions_of(t.specs, topic),
@@ -177,7 +180,6 @@ def _keyed_window_rows(t: Tables, topic: str, span_start: str, span_end: str) ->
 def duplicate_groups(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
                      span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
     """Each group of records sharing the dedup keys within one window, with its survivor."""
-    from logferry.operators.cleaning import first_per_key
     t = Tables(spark, tables_dir)
     rows, spec = _keyed_window_rows(t, topic, span_start, span_end)
     keyed = rows.where(F.col(spec.primary_key).isNotNull()) if spec.primary_key else rows
@@ -211,10 +213,8 @@ def quarantine_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START
     window's key group).  Together with the loaded rows they account for every
     record of the span.
     """
-    from logferry.functions.decode import is_json_object, value_text
     rows, spec = _keyed_window_rows(t, topic, span_start, span_end)
     text = rows  # decoded rows carry no value column; rejoin the text by coordinates
-    from logferry.plans.load import windowed_records
     raw = windowed_records(t.log, topic, span_start, span_end).select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
@@ -250,13 +250,12 @@ def ensure_table(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     Returns the table's columns: name, Spark type, position in batch order,
     and whether it is the partition column.
     """
-    from logferry.sinks.tables import describe_columns, ensure_table as ensure
     t = Tables(spark, tables_dir)
     lake = lake or fresh_lake(spark)
     batch = window_batch(t.log, t.specs, topic, start, end)
     name = next(s.table for s in t.specs if s.topic == topic)
-    ensure(lake, name, batch)
-    ensure(lake, name, batch)
+    create_if_absent(lake, name, batch)
+    create_if_absent(lake, name, batch)
     return describe_columns(lake, name, batch.columns)
 
 
@@ -273,9 +272,6 @@ def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
     record once.  Every attempt is recorded with its outcome in
     ``attempts_table``.  Returns the attempts.
     """
-    from logferry.plans.load import windowed_records
-    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
-    from logferry.specs import versions_of
     slots = slots.select("topic", F.col("interval_start").alias("window_start")).distinct()
     attempts = []
     for topic in sorted({s.topic for s in t.specs}):
@@ -293,9 +289,8 @@ def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
             .join(F.broadcast(mine), "window_start", "left_semi")
         name = valid[-1].table
         first_cols = [f.name for f in valid[0].fields] + OUTPUT_TAIL
-        ensure(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
+        create_if_absent(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
         if merge:
-            from logferry.sinks.tables import merge_by_coordinates
             merge_by_coordinates(lake, name, rows.drop("window_start"))
         else:
             append_rows(lake, name, rows.drop("window_start"))
@@ -310,7 +305,7 @@ def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
                      F.lit("manual").alias("run_type"), "state",
                      F.current_timestamp().alias("attempted_at"),
                      F.to_date("window_start").alias("event_date"))
-    ensure(lake, attempts_table, out)
+    create_if_absent(lake, attempts_table, out)
     append_rows(lake, attempts_table, out)
     return out
 
@@ -322,11 +317,10 @@ def backfill_with_quarantine(t: Tables, lake: Lake, topic: str = ORDERS, span_st
     The loaded table is exactly what the backfill alone writes; the side table
     (``<table>_quarantine``) accounts for every other record of the span.
     """
-    from logferry.sinks.tables import append as append_rows, ensure_table as ensure
     name = load_intervals(lake, t, topic, span_start, span_end, processed_at=processed_at)
     bad = quarantine_rows(t, topic, span_start, span_end).withColumn(
         "event_date", F.to_date("kafka_timestamp"))
     side = name + "_quarantine"
-    ensure(lake, side, bad)
+    create_if_absent(lake, side, bad)
     append_rows(lake, side, bad)
     return name, side
