@@ -9,13 +9,15 @@ kafka_partition, kafka_offset, event_date, processed_at``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.functions.decode import event_date_of, parse_timestamp_column, value_text
+from logferry.functions.decode import (decode_frame, event_date_of, parse_timestamp_column,
+                                       union_fields, value_text)
 from logferry.operators.cleaning import dedup_by_keys, drop_null_key, first_per_key
 from logferry.sinks.tables import Lake, append, ensure_table
 from logferry.sources.log_table import arrivals_in_span, for_topics, scan_window, ts_literal
@@ -42,7 +44,6 @@ def decode_records(records: DataFrame, versions: list[JobSpec],
         reserved = [n for n in spec.field_names if n in METADATA_COLUMNS]
         if reserved:
             raise ValueError(f"spec {spec.topic} v{spec.version} declares reserved fields {reserved}")
-    from logferry.functions.decode import decode_frame
     text = value_text(F.col("value"))
     keep_cols = [F.col("timestamp").alias("kafka_timestamp"),
                  F.col("partition").alias("kafka_partition"),
@@ -69,7 +70,6 @@ def decoded_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     below the decoding projection, where Spark would copy the JSON parse into
     the filter and parse every payload twice.
     """
-    import uuid
     return df.observe(name or f"decoded_rows_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
@@ -116,7 +116,6 @@ def transform_versions(records: DataFrame, versions: list[JobSpec], version: Col
 
 
 def _all_fields(versions):
-    from logferry.functions.decode import union_fields
     return union_fields(versions)
 
 

@@ -9,12 +9,15 @@ one job run from another) at ``<root>/<namespace>/<name>``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logferry.operators.cleaning import first_per_key
+
 PARTITION_COLUMN = "event_date"
 TARGET_FILE_BYTES = 134_217_728
 SNAPSHOT_MAX_AGE_MS = 604_800_000
@@ -225,7 +228,6 @@ class session_conf:
 
 def staging_path(lake: Lake, name: str, purpose: str) -> str:
     """A new folder beside the table for rows staged before they replace partitions."""
-    import uuid
     base = lake.location(name) or lake.spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}_{purpose}/{uuid.uuid4().hex[:12]}"
 
@@ -323,7 +325,6 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
     merges of the same batch change nothing.
     NULLs in a key equal each other.
     """
-    from logferry.operators.cleaning import first_per_key
     ensure_table(lake, name, batch)
     add_new_columns(lake, name, batch)
     table = lake.read(name)

@@ -7,6 +7,7 @@ folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from logferry.plans.load import (OUTPUT_TAIL, decode_records, derive_columns, tr
                                  version_column)
 from logferry.session import scratch_root
 from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinates, merge_first_by_keys
+from logferry.sources.log_table import ts_literal
 from logferry.specs import versions_of
 from logferry.streaming.log_stream import (annotate_arrival, arrival_window, late_records_stream,
                                            read_log_stream, run_to_end, window_volume_stream)
@@ -53,7 +55,6 @@ class StreamFolders:
         The name is the same on every restart of the job and differs between
         jobs, so two jobs in one session never write to each other's tables.
         """
-        import hashlib
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         return Lake(spark, self.output, database_suffix=f"_{tag}")
 
@@ -145,7 +146,6 @@ class WindowLoader:
         self.quarantine = self.table + "_quarantine"
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        from logferry.sources.log_table import ts_literal
         batch = batch.persist()
         tiled = arrival_window(batch, self.span_start).where(
             (F.col("arrival_ts") >= ts_literal(self.span_start))

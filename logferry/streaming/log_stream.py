@@ -15,10 +15,12 @@ Python runs: it handles one micro-batch of one partition at a time).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,9 +98,6 @@ def annotate_arrival(stream: DataFrame, columns: list | None = None) -> DataFram
     function is shipped to executors by value, so they need not have this
     package installed.
     """
-    import sys
-
-    from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     narrow = stream.select(*(columns or ANNOTATED_COLUMNS))
     schema = T.StructType(list(narrow.schema.fields) + ARRIVAL_FIELDS)
