@@ -109,3 +109,46 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive elements; the last ``length - 1`` starts have none."""
+    n = len(hashes)
+    if n < length:
+        return np.zeros(0, np.uint64)
+    out = np.zeros(n - length + 1, np.uint64)
+    for i in range(length):
+        out = (out + hashes[i:n - length + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
+@dataclass
+class Shingles:
+    """The different runs of five words in each text, with how often each occurs.
+
+    A text of fewer words has one shingle of all of them; a text without words has none.
+    """
+
+    text: np.ndarray
+    value: np.ndarray
+    times: np.ndarray
+
+
+def shingles(block: TextBlock, length: int = 5) -> Shingles:
+    starts, ends, bounds = block.words()
+    words = span_hashes(block.data, starts, ends)
+    sizes = np.diff(bounds)
+    values = np.concatenate([sequence_hashes(words, length), np.zeros(min(length - 1, len(words)), np.uint64)])
+    text = np.repeat(np.arange(len(block)), sizes)
+    whole = np.arange(len(words)) + length <= np.repeat(bounds[1:], sizes)
+    for short in np.flatnonzero((sizes > 0) & (sizes < length)):
+        values[bounds[short]] = sequence_hashes(words[bounds[short]:bounds[short + 1]], int(sizes[short]))[0]
+        whole[bounds[short]] = True
+    text, values = text[whole], values[whole]
+    order = np.argsort((text.astype(np.uint64) << np.uint64(42)) | (values >> np.uint64(22)), kind="stable")
+    text, values = text[order], values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    return Shingles(text[first], values[first], np.diff(np.append(first, len(values))))
