@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         found = rounds.pop().join(above, F.col("root") == F.col("via"), "left") \
             .select("node", F.coalesce("top", "root").alias("root")).unionByName(found)
     return found
+
+
+def matrix_groups(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups inside one small piece of the graph: for each left and right node the smallest id of its group.
+
+    ``linked[i, j]`` says whether ``left[i]`` and ``right[j]`` are linked; unlinked nodes keep their id.
+    """
+    left_root, right_root = left.copy(), right.copy()
+    open_rows = linked.any(axis=1)
+    while open_rows.any():
+        rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        rows[open_rows.argmax()] = True
+        edge = rows.copy()
+        while edge.any():
+            columns |= linked[edge].any(axis=0)
+            grown = linked[:, columns].any(axis=1)
+            edge, rows = grown & ~rows, rows | grown
+        first = min(left[rows].min(), right[columns].min())
+        left_root[rows], right_root[columns] = first, first
+        open_rows &= ~rows
+    return left_root, right_root

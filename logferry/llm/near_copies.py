@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.llm.components import connected_components
+from logferry.llm.components import connected_components, matrix_groups
 from logferry.llm.shared import written
 from logferry.llm.texts import Shingles, mix, shingles, text_blocks
 
@@ -124,22 +124,8 @@ def _links(cell: pd.DataFrame) -> pd.DataFrame:
         found.append(Shingles(np.concatenate([s.text + first for first, s in parts]),
                               *(np.concatenate([getattr(s, c) for _, s in parts]) for c in ("value", "times"))))
         ids.append(side["doc_id"].to_numpy())
-    similar = similar_pairs(*found, *map(len, ids))
-    out = []
-    left, right = np.ones(len(ids[0]), bool), np.ones(len(ids[1]), bool)
-    while left.any():  # grow one group after the other, a step over all its links at a time
-        rows, columns = np.zeros_like(left), np.zeros_like(right)
-        rows[left.argmax()] = True
-        edge = rows.copy()
-        while edge.any():
-            columns |= similar[edge].any(axis=0)
-            grown = similar[:, columns].any(axis=1) & left | rows
-            edge, rows = grown & ~rows, grown
-        left &= ~rows
-        right &= ~columns
-        members = np.unique(np.concatenate([ids[0][rows], ids[1][columns]]))
-        out += [(members[0], other) for other in members[1:]]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+    roots = matrix_groups(similar_pairs(*found, *map(len, ids)), *ids)
+    return pd.DataFrame({"a": np.concatenate(ids), "b": np.concatenate(roots)}).query("a != b").drop_duplicates()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

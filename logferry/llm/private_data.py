@@ -234,47 +234,61 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def find_private_data(docs: DataFrame, model: SkipChain, with_text: bool = False) -> DataFrame:
+def _find(texts: pa.Array, model: SkipChain) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
+    """Row, text, pattern spans and all spans of those texts that have any."""
+    likely = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)
+    for row in np.flatnonzero(likely.to_numpy(zero_copy_only=False)):
+        text = texts[row].as_py()
+        base, spans = find_spans(text, model)
+        if spans:
+            yield int(row), text, base, spans
+
+
+def find_private_data(docs: DataFrame, model: SkipChain) -> DataFrame:
     """Personal data in every whole text: one row for each row of ``docs``.
 
     Returns doc_id, the number of spans the patterns found of each kind (n_email, n_ip, n_card,
     n_phone), base_sha256 (over the list of these spans) and spans (all spans, as
-    ``kind:start:end`` in code points), and with ``with_text`` also masked_text.  A null text counts
-    as an empty one and stays null when masked.  Repeated rows stay repeated; other columns are ignored.
+    ``kind:start:end`` in code points).  A null text counts as an empty one.  Repeated rows stay
+    repeated; other columns are ignored.
     """
+    names = [f"n_{kind}" for kind in KINDS]
+    schema = pa.schema([("doc_id", pa.int64()), *[(name, pa.int64()) for name in names],
+                        ("base_sha256", pa.string()), ("spans", pa.string())])
     nothing = hashlib.sha256(b"").hexdigest()
-    fields = [("doc_id", pa.int64()), *[(f"n_{kind}", pa.int64()) for kind in KINDS],
-              ("base_sha256", pa.string()), ("spans", pa.string())] + [("masked_text", pa.string())] * with_text
-    schema = pa.schema(fields)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
-            counts = np.zeros((len(texts), len(KINDS)), np.int64)
-            digests, listed = [nothing] * len(texts), [""] * len(texts)
-            changed: dict[int, str] = {}
-            likely = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)
-            for i in np.flatnonzero(likely.to_numpy(zero_copy_only=False)):
-                text = texts[i].as_py()
-                base, spans = find_spans(text, model)
-                if spans:
-                    for _, _, kind in base:
-                        counts[i, KINDS.index(kind)] += 1
-                    digests[i] = hashlib.sha256(_listed(base).encode()).hexdigest()
-                    listed[i] = _listed(spans)
-                    changed[i] = _masked(text, spans) if with_text else ""
-            columns = [batch.column(0), *[pa.array(c) for c in counts.T], pa.array(digests), pa.array(listed)]
-            if with_text:
-                rows = np.array(sorted(changed), np.int64)
-                mask = np.zeros(len(texts), bool)
-                mask[rows] = True
-                columns.append(pc.replace_with_mask(texts, pa.array(mask), pa.array(
-                    [changed[i] for i in rows], texts.type)) if len(rows) else texts)
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    declared = ", ".join(["doc_id long", *[f"n_{kind} long" for kind in KINDS], "base_sha256 string", "spans string"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        find, declared + ", masked_text string" * with_text)
+            counts = np.zeros((batch.num_rows, len(KINDS)), np.int64)
+            digests, listed = [nothing] * batch.num_rows, [""] * batch.num_rows
+            for row, _, base, spans in _find(batch.column(1), model):
+                for _, _, kind in base:
+                    counts[row, KINDS.index(kind)] += 1
+                digests[row] = hashlib.sha256(_listed(base).encode()).hexdigest()
+                listed[row] = _listed(spans)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts.T), pa.array(digests),
+                                              pa.array(listed)], schema=schema)
+
+    declared = ", ".join(["doc_id long", *[f"{name} long" for name in names], "base_sha256 string", "spans string"])
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, declared)
+
+
+def masked_documents(docs: DataFrame, model: SkipChain) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind; null texts stay null, all else stays as it is."""
+    place = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place)
+            changed = {row: _masked(text, spans) for row, text, _, spans in _find(texts, model)}
+            if changed:
+                rows = np.zeros(len(texts), bool)
+                rows[list(changed)] = True
+                texts = pc.replace_with_mask(texts, pa.array(rows), pa.array(list(changed.values()), texts.type))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:place], texts, *batch.columns[place + 1:]],
+                                             schema=batch.schema)
+
+    return docs.mapInArrow(mask, docs.schema)
 
 
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range ``values[start:end]`` of 64-bit values, whatever the ranges' lengths."""
+    power, inverse = _powers(max(_CHUNK, 1 << len(values).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span ``data[start:end]``; starts must not decrease."""
     out = np.empty(len(starts), np.uint64)
@@ -51,11 +59,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         low = int(starts[at])
         to = max(at + 1, int(np.searchsorted(ends, low + _CHUNK, "right")))
         s, e = starts[at:to] - low, ends[at:to] - low
-        size = int(e[-1])
-        power, inverse = _powers(max(_CHUNK, 1 << size.bit_length()))
-        total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:low + size]] * power[:size], out=total[1:])
-        out[at:to] = mix((total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64))
+        out[at:to] = range_hashes(_BYTE_VALUES[data[low:low + int(e[-1])]], s, e)
         at = to
     return out
 
