@@ -62,7 +62,7 @@ def resolved_type_name(type_col: Column) -> Column:
                             for x in (F.lit(k), F.lit(v.simpleString()))])
     p = F.regexp_extract(norm, _DECIMAL_SQL, 1)
     s = F.regexp_extract(norm, _DECIMAL_SQL, 2)
-    pi, si = p.cast("int"), s.cast("int")
+    pi, si = p.try_cast("int"), s.try_cast("int")
     decimal = F.when(
         norm.rlike(_DECIMAL_SQL) & (pi >= 1) & (pi <= MAX_PRECISION) & (si <= pi),
         F.concat(F.lit("decimal("), pi.cast("string"), F.lit(","), si.cast("string"), F.lit(")")))

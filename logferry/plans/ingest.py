@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logferry.functions.decode import is_json_object, value_text
 from logferry.operators.cleaning import first_per_key
+from logferry.plans import schedule
 from logferry.plans.all_topics import load_groups
 from logferry.plans.all_topics import window_counts as counts_all
 from logferry.plans.load import (OUTPUT_TAIL, LoadResult, decode_records, derive_columns,
@@ -116,10 +117,16 @@ def load_intervals(lake: Lake, t: Tables, topic: str, span_start: str, span_end:
 def ingest_intervals(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
                      span_start: str = SPAN_START, span_end: str = SPAN_END,
                      lake: Lake | None = None, processed_at=None) -> DataFrame:
-    """Backfill a topic as consecutive 10-minute arrival windows; return the loaded table."""
+    """Backfill a topic as consecutive 10-minute arrival windows; return the loaded table.
+
+    What each window read, dropped and wrote goes to the table ``<table>_counts``.
+    """
     t = Tables(spark, tables_dir)
     lake = lake or fresh_lake(spark)
     name = load_intervals(lake, t, topic, span_start, span_end, processed_at=processed_at)
+    counts = counts_all(t, span_start, span_end, [topic]).withColumn("event_date", F.to_date("window_start"))
+    create_if_absent(lake, name + "_counts", counts)
+    append_rows(lake, name + "_counts", counts)
     cols = ingest_intervals_rows(t, topic, span_start, span_end).drop("window_start").columns
     return lake.read(name).select(*cols)
 
@@ -228,7 +235,7 @@ def quarantine_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START
                         .alias("_nokey"))
     joined = (raw.join(keyed, ["kafka_partition", "kafka_offset"])
               .join(survivors, ["kafka_partition", "kafka_offset"], "left"))
-    reason = (F.when(F.col("_tomb"), "tombstone")
+    reason = (F.when(F.col("_kept"), None).when(F.col("_tomb"), "tombstone")
               .when(~F.col("_object"), "unparseable")
               .when(F.col("_nokey"), "missing_key")
               .when(F.col("_kept").isNull(), "duplicate"))
@@ -238,8 +245,25 @@ def quarantine_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
                            span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
-    """Records a backfill drops, routed to a side table with their reason."""
-    return quarantine_rows(Tables(spark, tables_dir), topic, span_start, span_end)
+    """Backfill a topic and route the records it drops to a side table with their reason; return that table."""
+    lake = fresh_lake(spark)
+    _, side = backfill_with_quarantine(Tables(spark, tables_dir), lake, topic, span_start, span_end)
+    return lake.read(side).select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text")
+
+
+def reload_pending_windows(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load every slot again that was never loaded, record the attempts, and return the slots with their reason."""
+    pending = schedule.resume_pending_windows(spark, tables_dir)
+    reload_slots(spark, Tables(spark, tables_dir), pending, lake or fresh_lake(spark))
+    return pending
+
+
+def reload_double_loaded_slots(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Reload every slot that was loaded more than once, so that each record is held once; return the slots."""
+    doubled = schedule.double_loaded_slots(spark, tables_dir)
+    reload_slots(spark, Tables(spark, tables_dir), doubled.withColumnRenamed("slot_start", "interval_start"),
+                 lake or fresh_lake(spark))
+    return doubled
 
 
 def ensure_table(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
@@ -294,8 +318,9 @@ def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
             merge_by_coordinates(lake, name, rows.drop("window_start"))
         else:
             append_rows(lake, name, rows.drop("window_start"))
-        attempts.append(mine.select(F.lit(topic).alias("topic"), "window_start",
-                                    F.lit("success").alias("state")))
+        usable = version_column(versions_of(t.specs, topic), F.col("window_start")).isin([s.version for s in valid])
+        attempts.append(mine.select(F.lit(topic).alias("topic"), "window_start", F.when(
+            usable, "success").otherwise("invalid_spec").alias("state")))
     schema = "topic string, window_start timestamp, state string"
     out = spark.createDataFrame([], schema)
     for a in attempts:

@@ -100,20 +100,23 @@ def load_freshness(spark: SparkSession, tables_dir: str, span_start: str = SPAN_
 
 def run_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: scheduled slots run, first-try and retried successes, final failures, open slots."""
-    runs = Tables(spark, tables_dir).runs.where(F.col("run_type") == "scheduled")
+    everything = Tables(spark, tables_dir).runs
+    runs = everything.where(F.col("run_type") == "scheduled")
     per_slot = runs.groupBy("topic", "interval_start").agg(
         F.max(F.col("state").isin("running", "queued")).alias("_open"),
         F.min(F.when(F.col("state") == "success", F.col("try_number"))).alias("_ok_try"),
         F.count(F.lit(1)).alias("_attempts"))
     is_open = F.col("_open")
     ok = ~is_open & F.col("_ok_try").isNotNull()
-    return per_slot.groupBy("topic").agg(
+    summary = per_slot.groupBy("topic").agg(
         F.count(F.lit(1)).alias("slots"),
         F.count_if(ok & (F.col("_ok_try") == 1)).alias("first_try"),
         F.count_if(ok & (F.col("_ok_try") > 1)).alias("retried"),
         F.count_if(~is_open & F.col("_ok_try").isNull()).alias("failed"),
         F.count_if(is_open).alias("open"),
         F.sum("_attempts").alias("attempts"))
+    # A topic that only ever ran by hand has zeros.
+    return everything.select("topic").distinct().join(summary, "topic", "left").na.fill(0)
 
 
 def double_loaded_slots(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,

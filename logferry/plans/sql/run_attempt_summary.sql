@@ -1,4 +1,5 @@
 -- Scheduled slots per topic by outcome: first-try and retried successes, failures, open slots.
+-- A topic without scheduled runs has zeros.
 WITH s AS (
   SELECT topic, interval_start,
          bool_or(state IN ('running', 'queued')) AS is_open,
@@ -6,10 +7,10 @@ WITH s AS (
          count(*) AS attempts
   FROM load_runs WHERE run_type = 'scheduled' GROUP BY ALL
 )
-SELECT topic, count(*) AS slots,
-       count(*) FILTER (WHERE NOT is_open AND ok_try = 1) AS first_try,
-       count(*) FILTER (WHERE NOT is_open AND ok_try > 1) AS retried,
-       count(*) FILTER (WHERE NOT is_open AND ok_try IS NULL) AS failed,
-       count(*) FILTER (WHERE is_open) AS "open",
-       sum(attempts) AS attempts
-FROM s GROUP BY topic
+SELECT t.topic, count(s.topic) AS slots,
+       count(s.topic) FILTER (WHERE NOT is_open AND ok_try = 1) AS first_try,
+       count(s.topic) FILTER (WHERE NOT is_open AND ok_try > 1) AS retried,
+       count(s.topic) FILTER (WHERE NOT is_open AND ok_try IS NULL) AS failed,
+       count(s.topic) FILTER (WHERE is_open) AS "open",
+       coalesce(sum(attempts), 0) AS attempts
+FROM (SELECT DISTINCT topic FROM load_runs) t LEFT JOIN s ON s.topic = t.topic GROUP BY t.topic

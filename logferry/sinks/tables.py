@@ -234,14 +234,15 @@ def staging_path(lake: Lake, name: str, purpose: str) -> str:
 
 def replace_partitions(lake: Lake, name: str, rows: DataFrame, purpose: str = "staged",
                        target_bytes: int = TARGET_FILE_BYTES,
-                       partition_column: str = PARTITION_COLUMN) -> str:
+                       partition_column: str = PARTITION_COLUMN) -> None:
     """Replace exactly the partitions present in ``rows`` with ``rows``.
 
     The rows are first written to a new staging folder (Parquet, Snappy), so
     they are durable before any table file is replaced and a failed commit
     loses nothing; the table then takes them through a dynamic partition
     overwrite, which leaves every other partition untouched.  The rebalance
-    hint with an advisory size of ``target_bytes`` sizes the files.
+    hint with an advisory size of ``target_bytes`` sizes the files.  Once the
+    swap is committed, the staging folder is removed again.
     """
     stage = staging_path(lake, name, purpose)
     aligned = align_to_table(lake, name, rows)
@@ -253,14 +254,37 @@ def replace_partitions(lake: Lake, name: str, rows: DataFrame, purpose: str = "s
     staged = lake.spark.read.parquet(stage).select(*aligned.columns)
     with session_conf(lake.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
         staged.write.insertInto(lake.identifier(name), overwrite=True)
-    return stage
+    folder = lake.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+    folder.getFileSystem(lake.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def rewrite_dates(lake: Lake, name: str, dates: list, rows: DataFrame,
+                  partition_column: str = PARTITION_COLUMN) -> None:
+    """Let ``rows`` be all that the table holds for ``dates``; dates without rows are dropped."""
+    filled = {r[0] for r in rows.select(partition_column).distinct().collect()}
+    if filled:
+        replace_partitions(lake, name, rows, purpose="merge", partition_column=partition_column)
+    for date in set(dates) - filled:
+        value = "null" if date is None else f"'{date}'"
+        lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
+                       f"({quote(partition_column)} = {value})")
+
+
+def on_dates(table: DataFrame, dates: list, partition_column: str = PARTITION_COLUMN) -> DataFrame:
+    """The rows of some partitions, chosen by literal values so that only their files are read."""
+    column = F.col(partition_column)
+    chosen = column.isin([d for d in dates if d is not None])
+    return table.where(chosen | column.isNull() if None in dates else chosen)
 
 
 def merge_by_coordinates(lake: Lake, name: str, batch: DataFrame,
                          keys: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
-                         partition_column: str = PARTITION_COLUMN) -> None:
+                         partition_column: str = PARTITION_COLUMN,
+                         removed: DataFrame | None = None) -> None:
     """Upsert a batch on record coordinates: a table row with the same keys is replaced.
 
+    ``removed`` may list further keys whose table rows go without replacement.
+
     Only the partitions the batch touches (its own dates and the dates of the
     rows it replaces) are rewritten.  Table rows repeating a batch key - left
     by an earlier double append - are replaced by the single batch row, so a
@@ -269,19 +293,22 @@ def merge_by_coordinates(lake: Lake, name: str, batch: DataFrame,
     add_new_columns(lake, name, batch)
     table = lake.read(name)
     batch = align_to_table(lake, name, batch)
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*keys)
+    if removed is not None:
+        batch_keys = batch_keys.unionByName(removed.select(*keys))
+    batch_keys = batch_keys.distinct()
     replaced = table.join(batch_keys, list(keys), "left_semi")
-    dates = (batch.select(partition_column).unionByName(replaced.select(partition_column))
-             .distinct())
-    in_scope = table.join(dates, table[partition_column].eqNullSafe(dates[partition_column]),
-                          "left_semi")
-    kept = in_scope.join(batch_keys, list(keys), "left_anti")
-    replace_partitions(lake, name, kept.unionByName(batch), purpose="merge")
+    dates = [r[0] for r in batch.select(partition_column).unionByName(replaced.select(partition_column))
+             .distinct().collect()]
+    kept = on_dates(table, dates, partition_column).join(batch_keys, list(keys), "left_anti")
+    rewrite_dates(lake, name, dates, kept.unionByName(batch), partition_column)
 
 
 def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
             partition_column: str = PARTITION_COLUMN) -> DataFrame:
-    """Rewrite partitions holding two or more files under ``target_bytes`` into files near it.
+    """Rewrite partitions that hold more files than their bytes need into files near ``target_bytes``.
+
+    A partition may have one file more than that, so compacting again changes nothing.
 
     Rows are unchanged: the candidate partitions are read whole, staged in a
     new folder and swapped in by a dynamic partition overwrite.  Returns, per
@@ -294,9 +321,9 @@ def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
                                                      F.count(F.lit(1)).alias("_rows")))
     per_part = files.groupBy(partition_column).agg(
         F.count(F.lit(1)).alias("files_before"),
-        F.count_if(F.col("_size") < target_bytes).alias("_small"),
+        F.sum("_size").alias("_bytes"),
         F.sum("_rows").alias("rows"))
-    candidates = per_part.where(F.col("_small") >= 2).select(partition_column, "rows", "files_before")
+    candidates = per_part.where(F.col("files_before") > F.ceil(F.col("_bytes") / target_bytes) + 1).select(partition_column, "rows", "files_before")
     # Per-partition statistics (one row per rewritten date) are kept before the
     # table changes underneath them.
     before = lake.spark.createDataFrame(candidates.collect(), candidates.schema)
@@ -339,11 +366,12 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
         append(lake, name, best, partition_column=partition_column)
         return
     winners = first_per_key(rivals.unionByName(best), keys)
-    dates = (rivals.select(partition_column).unionByName(winners.select(partition_column)).distinct())
-    in_scope = table.join(dates, table[partition_column].eqNullSafe(dates[partition_column]), "left_semi")
+    dates = [r[0] for r in rivals.select(partition_column).unionByName(winners.select(partition_column))
+             .distinct().collect()]
+    in_scope = on_dates(table, dates, partition_column)
     kept = in_scope.join(bkeys, [in_scope[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys],
                          "left_anti")
-    replace_partitions(lake, name, kept.unionByName(winners), purpose="merge")
+    rewrite_dates(lake, name, dates, kept.unionByName(winners), partition_column)
 
 
 STATE_BUCKET = "key_bucket"

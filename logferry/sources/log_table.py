@@ -159,20 +159,33 @@ def stamped_before(records: DataFrame, end) -> DataFrame:
     return records.where(F.col("timestamp") < ts_literal(end))
 
 
+def records_between(log: DataFrame, start, end) -> DataFrame:
+    """Rows of ``log`` that arrived in [start, end), repeated exports included.
+
+    The offset bounds of each topic partition are fetched first - one row per
+    partition, a number set by the broker, not by the data - and become plain
+    comparisons, so that the Parquet scan skips row groups before and after
+    the window and no join is needed.
+    """
+    bounds = window_bounds(log, start, end).collect()
+    inside = F.lit(False)
+    for b in bounds:
+        offsets = F.col("offset") >= b["start_offset"]
+        if b["end_offset"] is not None:
+            offsets &= F.col("offset") < b["end_offset"]
+        inside |= (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]) & offsets
+    lowest = min((b["start_offset"] for b in bounds), default=0)
+    return stamped_before(log, end).where((F.col("offset") >= lowest) & inside)
+
+
 def scan_window(log: DataFrame, start, end) -> DataFrame:
     """Distinct records of ``log`` that arrived in [start, end).
 
     Repeated exports share coordinates and timestamp, so the bounds are taken
     on the log as it is and copies are removed only among the window's records:
-    a short window never shuffles the rest of the log.  The bounds table has
-    one row per topic partition, a size fixed by the broker's partition count
-    rather than by data volume, so it is broadcast.
+    a short window never reads or shuffles the rest of the log.
     """
-    bounds = window_bounds(log, start, end)
-    joined = stamped_before(log, end).join(F.broadcast(bounds), ["topic", "partition"])
-    inside = joined.where(in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))) \
-        .drop("start_offset", "end_offset")
-    return distinct_records(inside)
+    return distinct_records(records_between(log, start, end))
 
 
 def window_start_of(ts: Column, span_start, width_us: int = TEN_MINUTES_US) -> Column:
@@ -226,11 +239,10 @@ def arrivals_in_span(log: DataFrame, span_start, span_end,
                      block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
     """Distinct records that arrived in [span_start, span_end), tiled into 10-minute windows.
 
-    The running maximum sees every record (a record stamped after the span
-    still moves later records out of it), but only its four narrow columns.
-    The wide rows are read only for records stamped before the span's end -
-    no other record can have arrived in it - and that filter reaches the scan.
+    Only the span's offsets are read.  In each partition they begin with the
+    first record stamped at or after the start, so the running maximum inside
+    them is the running maximum of the whole partition.
     """
-    arrival = arrival_times(distinct_records(log.select(*COORDINATES, "timestamp")), block_offsets)
-    wide = distinct_records(stamped_before(log, span_end))
-    return tile_windows(wide.join(arrival, COORDINATES), span_start, span_end)
+    inside = records_between(log, span_start, span_end)
+    arrival = arrival_times(distinct_records(inside.select(*COORDINATES, "timestamp")), block_offsets)
+    return tile_windows(distinct_records(inside).join(arrival, COORDINATES), span_start, span_end)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from logferry.plans.load import (OUTPUT_TAIL, decode_records, derive_columns, tr
                                  version_column)
 from logferry.session import scratch_root
 from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinates, merge_first_by_keys
-from logferry.sources.log_table import ts_literal
+from logferry.sources.log_table import COORDINATES, arrivals_in_span, window_start_of
 from logferry.specs import versions_of
-from logferry.streaming.log_stream import (annotate_arrival, arrival_window, late_records_stream,
-                                           read_log_stream, run_to_end, window_volume_stream)
+from logferry.streaming.log_stream import (late_records_stream, read_log_stream, run_to_end,
+                                           window_volumes)
 from logferry.tables import Tables
 
 SPAN_START, SPAN_END = "2025-02-03 00:00:00", "2025-02-17 00:00:00"
@@ -82,17 +83,30 @@ def stream_late_records(spark: SparkSession, tables_dir: str, folders: StreamFol
 
 def stream_window_volume(spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None,
                          source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """Records and bytes per topic and 10-minute record-time window, kept current as the log streams."""
+    """Records and bytes per topic and 10-minute record-time window, kept current as the log streams.
+
+    Coordinates and sizes of all records are staged, and each micro-batch
+    recounts the days it adds to.  So records count once however often they
+    are exported, and in whatever order and files they arrive.
+    """
     Tables(spark, tables_dir)
     f = _folders(spark, folders)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
 
+    narrow = stream.select(*COORDINATES, "timestamp", F.octet_length("value").alias("value_bytes"),
+                           F.to_date("timestamp").alias("day"))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f.output)
+        batch.write.mode("overwrite").parquet(f"{f.staged}/batch={batch_id}")
+        staged = spark.read.parquet(f.staged)
+        days = [r["day"] for r in staged.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        if days:
+            volumes = window_volumes(staged.where(F.col("day").isin(days)))
+            volumes.withColumn("day", F.to_date("window_start")).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f.output)
 
-    run_to_end(window_volume_stream(stream).writeStream.outputMode("complete").foreachBatch(publish),
-               f.checkpoint)
-    return spark.read.parquet(f.output)
+    run_to_end(narrow.writeStream.foreachBatch(publish), f.checkpoint)
+    return spark.read.parquet(f.output).drop("day")
 
 
 def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "iot.meter-readings",
@@ -123,16 +137,18 @@ def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "io
 
 
 class WindowLoader:
-    """Loads arrival windows of one topic from a stream, each once it is complete.
-
-    Every micro-batch's records are staged (by day) together with each
-    partition's progress.  A window is complete when every partition seen has
-    moved past its end, or when the stream has ended.  Complete windows are
-    decoded with their own spec version, cleaned and appended to the table;
-    dropped records go to a quarantine table.  Loads are bracketed by an
-    intent and a done mark, so a window interrupted in between is merged on
-    record coordinates when the job resumes: no rewrite on the normal path,
-    no duplicate after a crash.
+    """Loads arrival windows of one topic from a stream, and corrects them when more records turn up.
+
+    Every micro-batch's records are staged.  A window is complete when every
+    partition seen has moved past its end, or when the caller says that the
+    log has ended.  A complete window is decoded with its own spec version,
+    cleaned and appended to the table; dropped records go to a quarantine table.
+
+    For each loaded window a count and a checksum of its records are kept.
+    Files may bring a partition's records in any order, which adds records to
+    loaded windows or moves them to others.  Such windows no longer match and
+    are loaded again: their rows replace all rows of the same records.  The
+    same happens to a window whose load was interrupted.
     """
 
     def __init__(self, spark: SparkSession, t: Tables, topic: str, folders: StreamFolders,
@@ -146,81 +162,52 @@ class WindowLoader:
         self.quarantine = self.table + "_quarantine"
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tiled = arrival_window(batch, self.span_start).where(
-            (F.col("arrival_ts") >= ts_literal(self.span_start))
-            & (F.col("arrival_ts") < ts_literal(self.span_end)))
-        tiled.withColumn("stage_day", F.to_date("window_start")).write.mode("overwrite") \
-            .partitionBy("stage_day").parquet(f"{self.f.staged}/batch={batch_id}")
-        tiled.select("window_start").distinct().write.mode("overwrite") \
-            .parquet(f"{self.f.progress}/windows/batch={batch_id}")
-        batch.groupBy("partition").agg(F.max("arrival_ts").alias("high")) \
-            .write.mode("overwrite").parquet(f"{self.f.progress}/high/batch={batch_id}")
-        batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{self.f.staged}/batch={batch_id}")
         self.flush(final=False)
 
-    def _done(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.f.progress}/done")
-        except Exception:  # nothing flushed yet
-            return None
+    def _read(self, path: str) -> DataFrame | None:
+        """A table of the job, or None if it has not been written yet."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self.spark.read.parquet(path) if files.exists(folder) else None
 
     def flush(self, final: bool) -> None:
-        """Load every staged window that is complete and not loaded yet.
+        """Load every complete window whose records differ from those last loaded.
 
-        Only the small per-batch window lists and partition highs are read to
-        decide; the staged rows are read for the chosen days alone.
+        To decide, only coordinates and timestamps of the staged records are read.
         """
-        self._recover()
-        try:
-            windows = self.spark.read.parquet(f"{self.f.progress}/windows").select("window_start").distinct()
-        except Exception:  # nothing staged yet
+        staged = self._read(self.f.staged)
+        if staged is None:
             return
+        narrow = staged.select(*COORDINATES, "timestamp")
+        windows = arrivals_in_span(narrow, self.span_start, self.span_end).groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("records"), F.bit_xor(F.xxhash64("partition", "offset")).alias("checksum"))
         if not final:
-            progress = self.spark.read.parquet(f"{self.f.progress}/high")
-            frontier = progress.groupBy("partition").agg(F.max("high").alias("high")) \
+            frontier = narrow.groupBy("partition").agg(F.max("timestamp").alias("high")) \
                 .agg(F.min("high").alias("frontier"))
-            windows = windows.join(F.broadcast(frontier),
-                                   F.expr("window_start + INTERVAL 10 MINUTES <= frontier"))
-            windows = windows.select("window_start")
-        done = self._done()
+            windows = windows.join(F.broadcast(frontier), F.expr(
+                "window_start + INTERVAL 10 MINUTES <= frontier")).drop("frontier")
+        done = self._read(f"{self.f.progress}/done")
         if done is not None:
-            windows = windows.join(done, "window_start", "left_anti")
-        # The window list (at most one row per window of the span) is fixed before loading.
-        windows = self.spark.createDataFrame(windows.collect(), "window_start timestamp")
+            last = done.groupBy("window_start").agg(F.max_by(F.struct("records", "checksum"), "loaded_at").alias("last"))
+            windows = windows.join(last, "window_start", "left").where(
+                ~F.struct("records", "checksum").eqNullSafe(F.col("last"))).drop("last")
+        # At most one row per window of the span; fixed before anything is loaded.
+        windows = self.spark.createDataFrame(windows.collect(), "window_start timestamp, records long, checksum long")
         if windows.isEmpty():
             return
-        windows.write.mode("append").parquet(f"{self.f.progress}/intent")
-        self._load(self._rows(windows), merge=False)
+        started = self._read(f"{self.f.progress}/started")
+        again = started is not None and not windows.join(started, "window_start", "left_semi").isEmpty()
+        windows.select("window_start").write.mode("append").parquet(f"{self.f.progress}/started")
+        span = windows.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")).first()
+        rows = arrivals_in_span(staged.drop("batch"), span["first"], span["last"] + timedelta(minutes=10)) \
+            .withColumn("window_start", window_start_of(F.col("arrival_ts"), self.span_start)) \
+            .join(F.broadcast(windows.select("window_start")), "window_start")
+        self._load(rows, merge=again)
         self._mark_done(windows)
 
     def _mark_done(self, windows: DataFrame) -> None:
-        windows.write.mode("append").parquet(f"{self.f.progress}/done")
-
-    def _rows(self, windows: DataFrame) -> DataFrame:
-        staged = self.spark.read.parquet(self.f.staged)
-        days = windows.select(F.to_date("window_start").alias("stage_day")).distinct()
-        return staged.join(F.broadcast(days), "stage_day").join(F.broadcast(windows), "window_start") \
-            .drop("stage_day", "batch")
-
-    def _recover(self) -> None:
-        """Windows whose load started but was not marked done are merged again.
-
-        A plain append of new windows needs no rewrite; only after a crash
-        between the append and its mark can a window's rows already be in the
-        table, and then they are merged on record coordinates instead.
-        """
-        try:
-            intent = self.spark.read.parquet(f"{self.f.progress}/intent").distinct()
-        except Exception:  # no load started yet
-            return
-        done = self._done()
-        open_windows = intent if done is None else intent.join(done, "window_start", "left_anti")
-        open_windows = self.spark.createDataFrame(open_windows.collect(), "window_start timestamp")
-        if open_windows.isEmpty():
-            return
-        self._load(self._rows(open_windows), merge=True)
-        self._mark_done(open_windows)
+        windows.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{self.f.progress}/done")
 
     def _load(self, rows: DataFrame, merge: bool) -> None:
         ver = version_column(self.versions, F.col("window_start"))
@@ -232,7 +219,14 @@ class WindowLoader:
                      loaded.select(*[c for c in loaded.columns if c in first_cols],
                                    "kafka_timestamp", "kafka_partition", "kafka_offset",
                                    "event_date", "processed_at"))
-        write = merge_by_coordinates if merge else append
+        records = rows.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"))
+
+        def write(lake: Lake, name: str, batch: DataFrame) -> None:
+            if merge:
+                merge_by_coordinates(lake, name, batch, removed=records)
+            else:
+                append(lake, name, batch)
+
         write(self.lake, self.table, loaded.drop("window_start"))
         spec = self.valid[-1]
         keyed = decode_records(rows, self.valid, F.col("_version"), keep=("window_start",))
@@ -247,7 +241,7 @@ class WindowLoader:
         kept = loaded.select("kafka_partition", "kafka_offset", F.lit(True).alias("_kept"))
         joined = raw.join(flags, ["kafka_partition", "kafka_offset"]) \
             .join(kept, ["kafka_partition", "kafka_offset"], "left")
-        reason = (F.when(F.col("_tomb"), "tombstone").when(~F.col("_object"), "unparseable")
+        reason = (F.when(F.col("_kept"), None).when(F.col("_tomb"), "tombstone").when(~F.col("_object"), "unparseable")
                   .when(F.col("_nokey"), "missing_key").when(F.col("_kept").isNull(), "duplicate"))
         bad = (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
                .select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text",
@@ -263,8 +257,7 @@ def _stream_load(spark: SparkSession, tables_dir: str, topic: str, folders: Stre
     f = _folders(spark, folders)
     loader = WindowLoader(spark, t, topic, f, span_start, span_end)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
-    annotated = annotate_arrival(stream.where(F.col("topic") == topic))
-    run_to_end(annotated.writeStream.foreachBatch(loader.stage), f.checkpoint)
+    run_to_end(stream.where(F.col("topic") == topic).writeStream.foreachBatch(loader.stage), f.checkpoint)
     if end_of_log:
         loader.flush(final=True)
     return loader
@@ -276,8 +269,8 @@ def stream_ingest_log(spark: SparkSession, tables_dir: str, topic: str = "shop.o
                       span_end: str = SPAN_END, end_of_log: bool = True) -> DataFrame:
     """Load a topic from the streamed log in 10-minute arrival windows; return the table.
 
-    ``end_of_log`` says the source is finished, so windows still waiting for a
-    lagging partition are written too; a job merely stopping leaves them open.
+    ``end_of_log`` also writes windows that still wait for a lagging partition;
+    if records for them follow after a restart, they are corrected.
     """
     loader = _stream_load(spark, tables_dir, topic, folders, source, max_files_per_trigger,
                           span_start, span_end, end_of_log)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logferry.sources.log_table import COORDINATES, window_start_of
+from logferry.sources.log_table import COORDINATES, distinct_records
 
 LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -126,21 +126,9 @@ def late_records_stream(stream: DataFrame, late_after_ms: int = 600_000) -> Data
             .select(*COORDINATES, "timestamp", "lateness_ms"))
 
 
-def window_volume_stream(stream: DataFrame, width: str = "10 minutes") -> DataFrame:
-    """Records and value bytes per topic and record-time window, repeats counted once.
-
-    Repeats are dropped by the per-partition arrival state (one row per
-    partition, not per record).  No watermark: a record is counted in its
-    window however late it comes, so results are complete tables that later
-    batches update; the aggregation state holds one row per topic and window.
-    """
-    narrow = annotate_arrival(stream, ["topic", "partition", "offset", "timestamp",
-                                       F.octet_length("value").alias("value_bytes")])
-    return (narrow.groupBy("topic", F.window("timestamp", width).alias("w"))
+def window_volumes(records: DataFrame, width: str = "10 minutes") -> DataFrame:
+    """Records and value bytes per topic and record-time window, repeats counted once."""
+    return (distinct_records(records).groupBy("topic", F.window("timestamp", width).alias("w"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"))
             .select("topic", F.col("w.start").alias("window_start"), "records", "value_bytes"))
-
-
-def arrival_window(annotated: DataFrame, span_start) -> DataFrame:
-    return annotated.withColumn("window_start", window_start_of(F.col("arrival_ts"), span_start))

@@ -83,6 +83,23 @@ def test_ingest_log_stream_equals_backfill(spark, sf0001, scratch):
     _same(quarantine, want_q, want_q.columns)
 
 
+@pytest.mark.parametrize("column", ["partition", "offset"])
+def test_streams_do_not_depend_on_how_the_log_is_split(spark, sf0001, scratch, column):
+    """Restarts with default arguments, with files split by partition or with interleaved offsets, equal the batch."""
+    src = f"{scratch}/source/*/*.parquet"
+    orders, volumes = jobs.StreamFolders(f"{scratch}/orders"), jobs.StreamFolders(f"{scratch}/volumes")
+    t = Tables(spark, sf0001)
+    for k in (1, 0):
+        t.log.where(F.col(column) % 2 == k).coalesce(1).write.parquet(f"{scratch}/source/part={k}")
+        got = jobs.stream_ingest_log(spark, sf0001, folders=orders, source=src)
+        volume = jobs.stream_window_volume(spark, sf0001, folders=volumes, source=src)
+    want = interval_batches(t.log, t.specs, "shop.orders", ingest.SPAN_START, ingest.SPAN_END)
+    _same(got, want, [c for c in got.columns if c != "processed_at"])
+    quarantine = jobs.stream_quarantine_bad_records(spark, sf0001, folders=orders, source=src)
+    _same(quarantine, ingest.quarantine_rows(t), quarantine.columns)
+    assert volume.agg(F.sum("records")).first()[0] == distinct_records(t.log).count()
+
+
 def test_window_load_recovers_from_a_crash_between_append_and_mark(spark, sf0001, scratch, monkeypatch):
     """A load that fails after appending, before marking its windows, is merged when the job resumes."""
     src = f"{scratch}/source"
