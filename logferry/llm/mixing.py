@@ -16,7 +16,7 @@ from logferry.llm.shared import written
 from logferry.llm.texts import WORD
 
 #: Arrival times are first summed in this many slices, so that only one slice a source is sorted.
-SLICES = 65536
+SLICES = 4096
 
 
 def arrival_time(doc_id: Column, quality: Column, seed: int = 17) -> Column:
