@@ -46,13 +46,19 @@ def collisions(left: np.ndarray, right: np.ndarray, width: float) -> np.ndarray:
     """On how many lines each right vector lies in the window around each left one."""
     lines = np.random.default_rng(11).normal(size=(left.shape[1], PROJECTIONS))
     at, to = left @ lines, right @ lines
-    counts = np.zeros((len(left), len(right)), np.uint8)
+    order = np.argsort(to, axis=0, kind="stable")
+    rank = np.empty((PROJECTIONS, len(right)), np.uint16)
+    begin, size = np.empty((2, PROJECTIONS, len(left), 1), np.uint16)
     for line in range(PROJECTIONS):
-        order = np.argsort(to[:, line], kind="stable")
-        begin = np.searchsorted(to[order, line], at[:, line] - width)
-        end = np.searchsorted(to[order, line], at[:, line] + width, "right")
-        for row, low, high in zip(counts, begin.tolist(), end.tolist(), strict=True):
-            row[order[low:high]] += 1
+        rank[line, order[:, line]] = np.arange(len(right))
+        ends = [np.searchsorted(to[order[:, line], line], at[:, line] + x, side)
+                for x, side in ((-width, "left"), (width, "right"))]
+        begin[line, :, 0], size[line, :, 0] = ends[0], ends[1] - ends[0]
+    counts = np.zeros((len(left), len(right)), np.uint8)
+    for low in range(0, len(left), 16):
+        rows = slice(low, low + 16)
+        for line in range(PROJECTIONS):  # ranks before the window wrap around and are large
+            counts[rows] += rank[line] - begin[line, rows] < size[line, rows]
     return counts
 
 
@@ -60,10 +66,10 @@ def similar_matrix(left: np.ndarray, right: np.ndarray, cosine: float) -> np.nda
     """Which unit vectors have at least this cosine, of those that collide often enough."""
     width, least = calibrated(cosine)
     linked = collisions(left, right, width) >= least
-    for low in range(0, len(left), 256):
-        rows = slice(low, low + 256)
-        columns = np.flatnonzero(linked[rows].any(axis=0))
-        linked[rows, columns] &= left[rows] @ right[columns].T >= cosine
+    rows, columns = np.nonzero(linked)
+    for at in range(0, len(rows), 1 << 16):
+        i, j = rows[at:at + (1 << 16)], columns[at:at + (1 << 16)]
+        linked[i, j] = np.einsum("nd,nd->n", left[i], right[j]) >= cosine
     return linked
 
 

@@ -19,11 +19,12 @@ from logferry.llm.shared import written
 from logferry.llm.vectors import block_count, finite, matrix
 
 BLOCK, QUERY_BLOCK = 16384, 1024
-_LEVELS = 24
+#: Impacts are quantised to so many levels, and so many of them are processed between two tries at a proof.
+_LEVELS, _BAND = 24, 4
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors.
+    """Postings of a block of integer vectors, in segments of equal quantised impact.
 
     A query of mixed signs uses the components from below where it is positive and from above where
     it is negative, so that impacts are never negative and the lowest one adds nothing.
@@ -31,44 +32,49 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-        self.step = max(1, -(-int((self.high - self.low).max() + 1) // _LEVELS))
-        self.postings = [[self._segments(impact) for impact in side.T]
-                         for side in (vectors - self.low, self.high - vectors)]
-
-    def _segments(self, impact: np.ndarray) -> list[np.ndarray]:
-        """The vectors of each level of impact, lowest first."""
-        level = (impact // self.step).astype(np.int8)
-        order = np.argsort(level, kind="stable").astype(np.int32)
-        return np.split(order, np.searchsorted(level[order], np.arange(1, _LEVELS)))
-
-    def search(self, query: np.ndarray, k: int, own: np.ndarray) -> np.ndarray:
-        """Rows that may belong to the ``k`` best for ``query``; ``own`` rows take no part.
-
-        No row outside the answer reaches the k-th best score.
+        low, high = vectors.min(axis=0), vectors.max(axis=0)
+        impact = np.hstack([vectors - low, high - vectors])
+        self.step = max(1, -(-int(impact.max() + 1) // _LEVELS))
+        self.level = (impact // self.step).astype(np.int8)
+        self.most = int((high - low).max())
+
+    def segments(self, low: int, high: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+        """Which vectors each dimension's segments of levels ``low`` to ``high`` hold, and their impacts."""
+        inside = (self.level >= low) & (self.level < high)
+        return inside.astype(kind), np.where(inside, self.level.astype(kind) * self.step, 0).astype(kind)
+
+    def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[np.ndarray]:
+        """For each query the rows that may belong to its ``k`` best; no other row reaches the k-th best score.
+
+        ``own[q, row]`` marks rows that take no part for a query.  Each step adds the segments of
+        the next lower impacts to the scores of all queries that have no proof yet.
         """
-        n = len(self.vectors)
-        weight = np.abs(query)
-        dimensions = np.flatnonzero(weight)
-        lists = [(self.postings[int(query[d] < 0)][d], weight[d]) for d in dimensions]
-        total = int(weight.sum())
-        score, seen = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        for level in range(_LEVELS - 1, -1, -1):
-            for segments, w in lists:
-                rows = segments[level]
-                if len(rows):
-                    score[rows] += w * (level * self.step)
-                    seen[rows] += w
-            score[own] = -1
-            if n - len(own) <= k:
-                return np.setdiff1d(np.arange(n), own)
-            threshold = np.partition(score, n - k)[n - k]
-            most = score + seen * (self.step - 1) + (total - seen) * max(0, level * self.step - 1)
-            most[own] = -1
-            possible = np.flatnonzero(most >= threshold)
-            if len(possible) <= max(4 * k, n // 64):
-                return possible
-        return possible
+        weight = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
+        bound = int(weight.sum(axis=1).max()) * (self.most + self.step)
+        kind = np.float32 if bound < 2**24 else np.float64  # sums of whole numbers stay exact
+        weight = weight.astype(kind)
+        found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
+        open_queries = np.arange(len(queries))
+        score = np.zeros((len(queries), len(self.vectors)), kind)
+        seen = np.zeros_like(score)
+        few = max(4 * k, len(self.vectors) // 64)
+        for low in range(_LEVELS - _BAND, -1, -_BAND):
+            inside, impact = self.segments(low, low + _BAND, kind)
+            score += weight @ impact.T
+            seen += weight @ inside.T
+            least = np.where(own[open_queries], -1, score)
+            place = max(0, len(self.vectors) - k)
+            threshold = np.partition(least, place, axis=1)[:, place, None]
+            unseen = weight.sum(axis=1, keepdims=True) - seen
+            possible = score + seen * (self.step - 1) + unseen * max(0, low * self.step - 1) >= threshold
+            possible &= ~own[open_queries]
+            proven = (possible.sum(axis=1) <= few) | (low == 0)
+            for query in np.flatnonzero(proven):
+                found[open_queries[query]] = np.flatnonzero(possible[query])
+            score, seen, weight, open_queries = (x[~proven] for x in (score, seen, weight, open_queries))
+            if not len(open_queries):
+                break
+        return found
 
 
 def _best_of_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -78,11 +84,14 @@ def _best_of_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
     out = []
     if len(ids) and len(queries):
         index = ImpactIndex(matrix(cell["vector"][~asked], np.int64))
-        for query_id, query in zip(queries, matrix(cell["vector"][asked], np.int64), strict=True):
-            rows = index.search(query, k, np.flatnonzero(ids == query_id))
-            scores = index.vectors[rows] @ query
-            best = np.lexsort((ids[rows], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": scores[best]}))
+        wanted = matrix(cell["vector"][asked], np.int64)
+        for at in range(0, len(queries), 64):
+            some = slice(at, at + 64)
+            possible = index.search(wanted[some], k, ids == queries[some, None])
+            for query_id, query, rows in zip(queries[some], wanted[some], possible, strict=True):
+                scores = index.vectors[rows] @ query
+                best = np.lexsort((ids[rows], -scores))[:k]
+                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": scores[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
