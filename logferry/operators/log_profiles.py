@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, arrivals_in_span,
+from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, arrival_times, arrivals_in_span,
                                         distinct_records, prior_high,
                                         previous_offsets,
                                         window_bounds, window_starts, in_bounds, scan_window,
@@ -110,26 +110,44 @@ def offset_gaps(records: DataFrame) -> DataFrame:
                     (F.col("offset") - F.col("prev_offset") - 1).alias("missing")))
 
 
-def producer_retries(records: DataFrame) -> DataFrame:
-    """Later copies of a record: same key, value and timestamp at a higher offset of its partition.
+CONTENT = ["topic", "partition", "content"]
 
-    Content is compared through SHA-256 digests of key and value (with NULL
-    kept distinct from any bytes), so the grouping shuffles fixed-size digests
-    rather than payloads.  Each later copy is reported with the lowest offset
-    holding that content.
+
+def content_digests(log: DataFrame) -> DataFrame:
+    """Coordinates, timestamp and one digest of key and value of each distinct record.
+
+    Payloads are reduced to digests before repeated exports are removed, so
+    they are never shuffled. NULL differs from any bytes.
+    """
+    digest = F.sha2(F.concat_ws(":", *[F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in ("key", "value")]), 256)
+    return log.select(*COORDINATES, "timestamp", digest.alias("content")).dropDuplicates(COORDINATES)
+
+
+def producer_retries(log: DataFrame) -> DataFrame:
+    """Later copies of a record: same key and value at a higher offset of its partition.
+
+    Each is reported with the lowest offset that holds its content.
+    """
+    digests = content_digests(log)
+    first = digests.groupBy(*CONTENT).agg(F.min("offset").alias("original_offset"), F.max("offset").alias("_last")) \
+        .where("_last > original_offset")
+    return digests.join(first, CONTENT).where("offset > original_offset") \
+        .select("topic", "partition", "offset", "original_offset")
+
+
+def producer_resends(log: DataFrame, within_ms: int = 120_000) -> DataFrame:
+    """Records whose content arrived in their partition at most ``within_ms`` before, with first offset and delay.
+
+    Arrival times never decrease along a partition, so the lowest offset within
+    the time range is the first of the earlier records.
     """
-    digest = records.select(
-        *COORDINATES, "timestamp",
-        F.sha2(F.col("key"), 256).alias("_kh"), F.sha2(F.col("value"), 256).alias("_vh"))
-    content = ["topic", "partition", "timestamp", "_kh", "_vh"]
-    first = (digest.groupBy(*content)
-             .agg(F.min("offset").alias("original_offset"), F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 1)
-             .select(*[F.col(c).alias("_g" + c) for c in content], "original_offset"))
-    cond = [digest[c].eqNullSafe(first["_g" + c]) for c in content]
-    joined = digest.join(first, cond)
-    return joined.where(F.col("offset") > F.col("original_offset")).select(
-        "topic", "partition", "offset", "original_offset")
+    digests = content_digests(log)
+    arrived = digests.join(arrival_times(digests), COORDINATES).withColumn("_us", F.unix_micros("arrival_ts"))
+    recent = Window.partitionBy(*CONTENT).orderBy("_us").rangeBetween(-within_ms * 1000, 0)
+    return arrived.withColumn("_first", F.min(F.struct("offset", "_us")).over(recent)) \
+        .where("_first.offset < offset").select(
+            "topic", "partition", "offset", F.col("_first.offset").alias("first_offset"),
+            F.floor((F.col("_us") - F.col("_first._us")) / 1000).cast("bigint").alias("delay_ms"))
 
 
 def late_records(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:

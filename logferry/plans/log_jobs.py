@@ -82,8 +82,13 @@ def offset_gaps(spark, tables_dir):
 
 
 def producer_retry_duplicates(spark, tables_dir):
-    """Records sent again by a producer (same key, value, timestamp at a later offset)."""
-    return lp.producer_retries(_records(spark, tables_dir))
+    """Records sent again by a producer: same key and value at a later offset."""
+    return lp.producer_retries(Tables(spark, tables_dir).log)
+
+
+def producer_resends(spark, tables_dir):
+    """Records that a producer sent again within two minutes, with the first offset and the delay."""
+    return lp.producer_resends(Tables(spark, tables_dir).log)
 
 
 def late_arrivals(spark, tables_dir):

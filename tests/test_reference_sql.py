@@ -22,6 +22,7 @@ JOBS = {
     "offset_gaps": log_jobs.offset_gaps,
     "log_archive_dedup": log_jobs.log_archive_dedup,
     "producer_retry_duplicates": log_jobs.producer_retry_duplicates,
+    "producer_resends": log_jobs.producer_resends,
     "late_arrivals": log_jobs.late_arrivals,
     "tombstone_counts": log_jobs.tombstone_counts,
     "payload_size_profile": log_jobs.payload_size_profile,
