@@ -214,9 +214,11 @@ def learn_from(docs: DataFrame, texts: int = 2000) -> SkipChain:
 
     Fitting reads up to 20,000 characters of each; finding reads all of every text.
     """
-    rows = docs.where(F.col("text").rlike("[0-9]{3}|@")).select(F.col("text").cast("string"), F.xxhash64(
-        "doc_id", F.lit("sample")).alias("order")).select("order", F.substring("text", 1, 20000).alias("text")) \
-        .orderBy("order", "text").limit(texts).collect()
+    likely = docs.where(F.col("text").rlike("[0-9]{3}|@")).withColumn("sample_order", F.xxhash64("doc_id", F.lit("sample")))
+    first = likely.select("sample_order").orderBy("sample_order").limit(texts).agg(F.max("sample_order")).first()[0]
+    rows = likely.where(F.col("sample_order") <= first).select(F.substring("text", 1, 20000).alias("text")) \
+        .limit(2 * texts).collect() if first is not None else []
+    rows.sort()
     return fit_chain([line for r in rows if (line := mentions(r["text"], base_spans(r["text"])))])
 
 
