@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from logferry.sources.log_table import (COORDINATES, LOG_COLUMNS, arrival_times, arrivals_in_span,
                                         distinct_records, prior_high,
                                         previous_offsets,
-                                        window_bounds, window_starts, in_bounds, scan_window,
+                                        window_bounds, window_starts, in_bounds, records_between,
                                         stamped_before)
 
 BIG_VALUE_BYTES = 16_384
 LATE_AFTER_MS = 600_000
 
 
-def value_bytes(col="value"):
-    return F.octet_length(F.col(col))
+def sized(log: DataFrame) -> DataFrame:
+    """Coordinates, timestamp and key of each log row, with its payload reduced to its length in bytes.
+
+    A NULL value has a NULL length.  Taking lengths first keeps payloads out of
+    every shuffle that follows, the removal of repeated exports included.
+    """
+    return log.select(*COORDINATES, "timestamp", "key", F.octet_length("value").alias("value_bytes"))
 
 
 def key_text(col="key"):
@@ -35,19 +40,19 @@ def archive_dedup(log: DataFrame) -> DataFrame:
 
 
 def tombstone_counts(records: DataFrame) -> DataFrame:
-    """Per topic partition: records, NULL values (tombstones), and tombstones without a key."""
+    """Per topic partition of sized records: records, NULL values (tombstones), and tombstones without a key."""
     return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
-        F.count_if(F.col("value").isNull() & F.col("key").isNull()).alias("keyless_tombstones"))
+        F.count_if(F.col("value_bytes").isNull()).alias("tombstones"),
+        F.count_if(F.col("value_bytes").isNull() & F.col("key").isNull()).alias("keyless_tombstones"))
 
 
 def payload_size_profile(records: DataFrame, big_bytes: int = BIG_VALUE_BYTES) -> DataFrame:
-    """Per topic: records, tombstones, values over ``big_bytes``, and value byte totals/extremes/mean."""
-    size = value_bytes()
+    """Per topic of sized records: records, tombstones, values over ``big_bytes``, byte totals/extremes/mean."""
+    size = F.col("value_bytes")
     return records.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.count_if(size.isNull()).alias("tombstones"),
         F.count_if(size > big_bytes).alias("over_16kb"),
         F.sum(size).cast("bigint").alias("total_bytes"),
         F.min(size).cast("bigint").alias("min_bytes"),
@@ -161,32 +166,39 @@ def late_records(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Data
             .select(*COORDINATES, "timestamp", "lateness_ms"))
 
 
-def throughput_per_window(records: DataFrame, span_start, span_end) -> DataFrame:
+def throughput_per_window(log: DataFrame, span_start, span_end) -> DataFrame:
     """Per topic and 10-minute arrival window: records, value bytes and distinct keys."""
-    tiled = arrivals_in_span(records, span_start, span_end)
+    tiled = arrivals_in_span(sized(log), span_start, span_end)
     return tiled.groupBy("topic", "window_start").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(value_bytes()), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.countDistinct("key").alias("distinct_keys"))
 
 
-def window_offset_ranges(records: DataFrame, start, end) -> DataFrame:
-    """Per partition: the offset range a broker reads for [start, end) and the records in it."""
-    bounds = window_bounds(records, start, end)
-    joined = stamped_before(records, end).select(*COORDINATES) \
+def window_offset_ranges(log: DataFrame, start, end) -> DataFrame:
+    """Per partition: the offset range a broker reads for [start, end) and the distinct records in it."""
+    bounds = window_bounds(log, start, end)
+    joined = stamped_before(log, end).select(*COORDINATES) \
         .join(F.broadcast(bounds), ["topic", "partition"])
     inside = in_bounds(F.col("offset"), F.col("start_offset"), F.col("end_offset"))
-    counts = joined.where(inside).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+    counts = distinct_records(joined.where(inside)).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
     return bounds.join(counts, ["topic", "partition"], "left").select(
         "topic", "partition", "start_offset", "end_offset",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
-def gap_tolerant_scan(records: DataFrame, start, end) -> DataFrame:
-    """Window records plus ``missing_before``: absent offsets since the previous present record."""
-    window = scan_window(records, start, end)
-    prev = previous_offsets(records)
-    return window.join(prev, COORDINATES).withColumn(
+def gap_tolerant_scan(log: DataFrame, start, end) -> DataFrame:
+    """Window records plus ``missing_before``: absent offsets since the previous present record.
+
+    Only the window's offsets and, per partition, the greatest one before it
+    are compared; the rest of the log is never shuffled.
+    """
+    inside = records_between(log, start, end)
+    first = inside.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    before = (log.select(*COORDINATES).join(F.broadcast(first), ["topic", "partition"])
+              .where("offset < _first").groupBy("topic", "partition").agg(F.max("offset").alias("offset")))
+    prev = previous_offsets(distinct_records(inside.select(*COORDINATES)).unionByName(before))
+    return distinct_records(inside).join(prev, COORDINATES).withColumn(
         "missing_before",
         F.coalesce(F.col("offset") - F.col("prev_offset") - 1, F.lit(0)).cast("bigint"))
 
@@ -198,9 +210,9 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_payload_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per topic: p50, p95, p99 of value byte length (rank error about 1/accuracy)."""
-    q = F.percentile_approx(value_bytes(), [0.5, 0.95, 0.99], accuracy)
-    return (records.where(F.col("value").isNotNull()).groupBy("topic").agg(q.alias("_q"))
+    """Per topic of sized records: p50, p95, p99 of value byte length (rank error about 1/accuracy)."""
+    q = F.percentile_approx("value_bytes", [0.5, 0.95, 0.99], accuracy)
+    return (records.where(F.col("value_bytes").isNotNull()).groupBy("topic").agg(q.alias("_q"))
             .select("topic", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p95"),
                     F.col("_q")[2].cast("double").alias("p99")))
@@ -220,7 +232,7 @@ def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
             .select("topic", key_text().alias("key_text"), F.col("n").cast("double").alias("est_records")))
 
 
-def volume_anomalies(records: DataFrame, span_start, span_end, history_days: int = 7,
+def volume_anomalies(log: DataFrame, span_start, span_end, history_days: int = 7,
                      threshold: float = 3.0) -> DataFrame:
     """Arrival windows whose volume departs from the same time of day on earlier days.
 
@@ -230,9 +242,9 @@ def volume_anomalies(records: DataFrame, span_start, span_end, history_days: int
     when the baseline is flat and the count differs from it).  Windows without
     records count as zero, so outages show up as anomalies too.
     """
-    tiled = arrivals_in_span(records, span_start, span_end)
+    tiled = arrivals_in_span(log.select(*COORDINATES, "timestamp"), span_start, span_end)
     counts = tiled.groupBy("topic", "window_start").agg(F.count(F.lit(1)).alias("records"))
-    topics = records.select("topic").distinct()
+    topics = log.select("topic").distinct()
     full = (topics.select("topic", window_starts(span_start, span_end).alias("window_start"))
             .join(counts, ["topic", "window_start"], "left")
             .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))

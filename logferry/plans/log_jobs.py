@@ -19,6 +19,10 @@ def _records(spark, tables_dir, topics=None) -> DataFrame:
     return distinct_records(for_topics(Tables(spark, tables_dir).log, topics))
 
 
+def _sized_records(spark, tables_dir) -> DataFrame:
+    return distinct_records(lp.sized(Tables(spark, tables_dir).log))
+
+
 def log_window_scan(spark: SparkSession, tables_dir: str, topic: str = "shop.payments",
                     start: str = "2025-02-10 06:00:00", end: str = "2025-02-10 18:00:00") -> DataFrame:
     """Records of one arrival window of a topic, log columns unchanged."""
@@ -29,7 +33,7 @@ def log_window_scan(spark: SparkSession, tables_dir: str, topic: str = "shop.pay
 def gap_tolerant_scan(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                       start: str = "2025-02-08 00:00:00", end: str = "2025-02-09 00:00:00") -> DataFrame:
     """A window over partitions with offset holes, with the holes before each record counted."""
-    return lp.gap_tolerant_scan(_records(spark, tables_dir, topic), start, end).select(
+    return lp.gap_tolerant_scan(for_topics(Tables(spark, tables_dir).log, topic), start, end).select(
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value",
         "missing_before")
 
@@ -37,7 +41,7 @@ def gap_tolerant_scan(spark: SparkSession, tables_dir: str, topic: str = "shop.o
 def window_offset_ranges(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                          start: str = "2025-02-10 00:00:00", end: str = "2025-02-10 01:00:00") -> DataFrame:
     """Per partition, the offsets a timestamp-bounded read of the window resolves to."""
-    return lp.window_offset_ranges(_records(spark, tables_dir, topic), start, end).select(
+    return lp.window_offset_ranges(for_topics(Tables(spark, tables_dir).log, topic), start, end).select(
         "partition", "start_offset", "end_offset", "records")
 
 
@@ -98,12 +102,12 @@ def late_arrivals(spark, tables_dir):
 
 def tombstone_counts(spark, tables_dir):
     """Deletion markers per topic partition."""
-    return lp.tombstone_counts(_records(spark, tables_dir))
+    return lp.tombstone_counts(_sized_records(spark, tables_dir))
 
 
 def payload_size_profile(spark, tables_dir):
     """Message size profile per topic."""
-    return lp.payload_size_profile(_records(spark, tables_dir))
+    return lp.payload_size_profile(_sized_records(spark, tables_dir))
 
 
 def partition_skew(spark, tables_dir):
@@ -128,7 +132,7 @@ def partition_offset_bounds(spark, tables_dir):
 
 def throughput_per_window(spark, tables_dir, span_start: str = SPAN_START, span_end: str = SPAN_END):
     """Records, bytes and distinct keys per topic and 10-minute arrival window."""
-    return lp.throughput_per_window(_records(spark, tables_dir), span_start, span_end)
+    return lp.throughput_per_window(Tables(spark, tables_dir).log, span_start, span_end)
 
 
 def approx_distinct_keys(spark, tables_dir):
@@ -138,7 +142,7 @@ def approx_distinct_keys(spark, tables_dir):
 
 def approx_payload_quantiles(spark, tables_dir):
     """Estimated median, p95 and p99 payload sizes per topic."""
-    return lp.approx_payload_quantiles(_records(spark, tables_dir))
+    return lp.approx_payload_quantiles(_sized_records(spark, tables_dir))
 
 
 def approx_heavy_hitters(spark, tables_dir):
@@ -148,4 +152,4 @@ def approx_heavy_hitters(spark, tables_dir):
 
 def volume_anomaly_windows(spark, tables_dir, span_start: str = SPAN_START, span_end: str = SPAN_END):
     """Arrival windows whose volume departs from the same slot on earlier days."""
-    return lp.volume_anomalies(_records(spark, tables_dir), span_start, span_end)
+    return lp.volume_anomalies(Tables(spark, tables_dir).log, span_start, span_end)

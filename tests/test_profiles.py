@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from logferry.operators.log_profiles import approx_distinct_keys, approx_payload_quantiles
+from logferry.operators.log_profiles import approx_distinct_keys, approx_payload_quantiles, sized
 from logferry.plans.decode_jobs import account_latest_state
 from logferry.sources.log_table import distinct_records
 
@@ -22,7 +22,7 @@ def test_distinct_keys_within_five_percent(spark, sf001):
 
 def test_payload_quantiles_rank_error(spark, sf001):
     recs = distinct_records(spark.read.parquet(f"{sf001}/log_records.parquet"))
-    got = {r["topic"]: r for r in approx_payload_quantiles(recs).collect()}
+    got = {r["topic"]: r for r in approx_payload_quantiles(sized(recs)).collect()}
     sizes = recs.where(F.col("value").isNotNull()).select("topic", F.octet_length("value").alias("n")).toPandas()
     for topic, grp in sizes.groupby("topic"):
         values = sorted(grp["n"])
