@@ -36,8 +36,8 @@ def parse_payload_total(text: Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (what payload decoding can use)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as one JSON object, by the parser that decodes payloads."""
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def union_fields(versions: list[JobSpec]) -> list[T.StructField]:

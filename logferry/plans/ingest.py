@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from logferry.functions.decode import is_json_object, value_text
 from logferry.operators.cleaning import first_per_key
 from logferry.plans import schedule
-from logferry.plans.all_topics import load_groups
+from logferry.plans.all_topics import keyed_records, load_groups
 from logferry.plans.all_topics import window_counts as counts_all
 from logferry.plans.load import (OUTPUT_TAIL, LoadResult, decode_records, derive_columns,
                                  interval_batches, load_window, version_column, window_batch,
                                  windowed_records)
-from logferry.session import scratch_root
+from logferry.session import cut_lineage, scratch_root
 from logferry.sinks.tables import (Lake, add_new_columns, align_to_table, describe_columns,
                                    merge_by_coordinates)
 from logferry.sinks.tables import append as append_rows
 from logferry.sinks.tables import ensure_table as create_if_absent
+from logferry.sources.log_table import COORDINATES, distinct_records, for_topics, records_between
 from logferry.specs import JobSpec, versions_of
 from logferry.tables import Tables
 
@@ -218,29 +219,22 @@ def quarantine_rows(t: Tables, topic: str = ORDERS, span_start: str = SPAN_START
     Reasons: ``tombstone`` (NULL value), ``unparseable`` (not one JSON object),
     ``missing_key`` (NULL primary key), ``duplicate`` (not the survivor of its
     window's key group).  Together with the loaded rows they account for every
-    record of the span.
+    record of the span.  Payloads are decoded once; the texts of dropped records
+    are fetched afterwards.
     """
-    rows, spec = _keyed_window_rows(t, topic, span_start, span_end)
-    text = rows  # decoded rows carry no value column; rejoin the text by coordinates
-    raw = windowed_records(t.log, topic, span_start, span_end).select(
+    fault = F.when(F.col("value").isNull(), "tombstone").when(
+        ~is_json_object(value_text(F.col("value"))), "unparseable").alias("_fault")
+    keyed = cut_lineage(keyed_records(t, span_start, span_end, [topic], fault))
+    kept = keyed.where("not _nokey").groupBy("window_start", "_group").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")).select("_first.partition", "_first.offset")
+    reason = F.coalesce("_fault", F.when(F.col("_nokey"), "missing_key").otherwise("duplicate"))
+    dropped = keyed.join(kept, ["partition", "offset"], "left_anti").select(
+        "topic", "partition", "offset", reason.alias("reason"))
+    payloads = records_between(for_topics(t.log, topic), span_start, span_end) \
+        .select(*COORDINATES, "timestamp", "value")
+    return distinct_records(payloads.join(dropped, COORDINATES)).select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.col("value").isNull().alias("_tomb"),
-        value_text(F.col("value")).alias("value_text"))
-    raw = raw.withColumn("_object", is_json_object(F.col("value_text")))
-    survivors = interval_batches(t.log, t.specs, topic, span_start, span_end) \
-        .select("kafka_partition", "kafka_offset", F.lit(True).alias("_kept"))
-    keyed = text.select("kafka_partition", "kafka_offset",
-                        (F.col(spec.primary_key).isNull() if spec.primary_key else F.lit(False))
-                        .alias("_nokey"))
-    joined = (raw.join(keyed, ["kafka_partition", "kafka_offset"])
-              .join(survivors, ["kafka_partition", "kafka_offset"], "left"))
-    reason = (F.when(F.col("_kept"), None).when(F.col("_tomb"), "tombstone")
-              .when(~F.col("_object"), "unparseable")
-              .when(F.col("_nokey"), "missing_key")
-              .when(F.col("_kept").isNull(), "duplicate"))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text"))
+        F.col("timestamp").alias("kafka_timestamp"), "reason", value_text(F.col("value")).alias("value_text"))
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
