@@ -20,7 +20,8 @@ from logferry.functions.decode import (decode_frame, event_date_of, parse_timest
                                        union_fields, value_text)
 from logferry.operators.cleaning import dedup_by_keys, drop_null_key, first_per_key
 from logferry.sinks.tables import Lake, append, ensure_table
-from logferry.sources.log_table import arrivals_in_span, for_topics, scan_window, ts_literal
+from logferry.sources.kafka import read_window
+from logferry.sources.log_table import arrivals_in_span, for_topics, scan_window, to_micros, ts_literal
 from logferry.specs import METADATA_COLUMNS, JobSpec, spec_at, versions_of
 
 OUTPUT_TAIL = ["kafka_timestamp", "kafka_partition", "kafka_offset", "event_date", "processed_at"]
@@ -163,21 +164,38 @@ def load_counts() -> list[Column]:
 def load_window(spark: SparkSession, log: DataFrame, specs: list[JobSpec], topic: str,
                 start, end, lake: Lake, table: str | None = None,
                 processed_at=None) -> LoadResult:
-    """Load one arrival window of a topic into its table.
+    """Load one arrival window of a topic from the stored log into its table.
 
-    The spec is validated before anything is read.  An empty window ends
-    without creating or writing anything (one cheap emptiness test); otherwise
-    the table is created if absent and the batch appended.  The counts are
-    observed in the stage that writes, after the dedup shuffle, so a stage
-    run again after a lost executor cannot count twice.
+    The spec in effect at the window's start is validated before anything is read.
     """
     spec = spec_at(specs, topic, start)
     if spec is None:
         return LoadResult(topic, "invalid_spec", problems=("no_spec_in_effect",))
     if not spec.valid:
         return LoadResult(topic, "invalid_spec", problems=spec.problems)
-    target = table or spec.table
-    records = scan_window(for_topics(log, topic), start, end)
+    return load_records(scan_window(for_topics(log, topic), start, end), spec, lake, table, processed_at)
+
+
+def load_from_broker(spark: SparkSession, servers: str, spec: JobSpec, start, end, lake: Lake,
+                     table: str | None = None, processed_at=None) -> LoadResult:
+    """Load one arrival window of the spec's topic straight from a Kafka broker into its table."""
+    if not spec.valid:
+        return LoadResult(spec.topic, "invalid_spec", problems=spec.problems)
+    records = read_window(spark, servers, spec.topic, to_micros(start) // 1000, to_micros(end) // 1000)
+    return load_records(records, spec, lake, table, processed_at)
+
+
+def load_records(records: DataFrame, spec: JobSpec, lake: Lake, table: str | None = None,
+                 processed_at=None) -> LoadResult:
+    """Decode, clean and append the distinct records of one window, read by a valid spec.
+
+    An empty window ends without creating or writing anything (one cheap
+    emptiness test); otherwise the table is created if absent and the batch
+    appended.  The counts are observed in the stage that writes, after the
+    dedup shuffle, so a stage run again after a lost executor cannot count
+    twice.
+    """
+    topic, target = spec.topic, table or spec.table
     if records.isEmpty():
         return LoadResult(topic, "empty", rows_read=0)
     batch = counted_batch(decode_records(records, [spec]), spec, processed_at)

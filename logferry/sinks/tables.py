@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -242,8 +243,13 @@ def replace_partitions(lake: Lake, name: str, rows: DataFrame, purpose: str = "s
     loses nothing; the table then takes them through a dynamic partition
     overwrite, which leaves every other partition untouched.  The rebalance
     hint with an advisory size of ``target_bytes`` sizes the files.  Once the
-    swap is committed, the staging folder is removed again.
+    swap is committed, the staging folder is removed again.  A table of an
+    Iceberg catalog needs no staging: its overwrite is one atomic commit, and
+    ``rows`` keep reading the snapshot they began with.
     """
+    if lake.is_native(name):
+        align_to_table(lake, name, rows).writeTo(lake.identifier(name)).overwritePartitions()
+        return
     stage = staging_path(lake, name, purpose)
     aligned = align_to_table(lake, name, rows)
     if partition_column != PARTITION_COLUMN:
@@ -265,6 +271,10 @@ def rewrite_dates(lake: Lake, name: str, dates: list, rows: DataFrame,
     if filled:
         replace_partitions(lake, name, rows, purpose="merge", partition_column=partition_column)
     for date in set(dates) - filled:
+        if lake.is_native(name):
+            lake.spark.sql(f"DELETE FROM {lake.identifier(name)} WHERE {quote(partition_column)} <=> "
+                           + ("NULL" if date is None else f"DATE '{date}'"))
+            continue
         value = "null" if date is None else f"'{date}'"
         lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
                        f"({quote(partition_column)} = {value})")
@@ -323,7 +333,8 @@ def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
         F.count(F.lit(1)).alias("files_before"),
         F.sum("_size").alias("_bytes"),
         F.sum("_rows").alias("rows"))
-    candidates = per_part.where(F.col("files_before") > F.ceil(F.col("_bytes") / target_bytes) + 1).select(partition_column, "rows", "files_before")
+    candidates = per_part.where(F.col("files_before") > F.ceil(F.col("_bytes") / target_bytes) + 1) \
+        .select(partition_column, "rows", "files_before")
     # Per-partition statistics (one row per rewritten date) are kept before the
     # table changes underneath them.
     before = lake.spark.createDataFrame(candidates.collect(), candidates.schema)
@@ -334,6 +345,33 @@ def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES,
     return before
 
 
+def catalog_maintenance(name: str, now: datetime, target_bytes: int = TARGET_FILE_BYTES,
+                        max_age_ms: int = SNAPSHOT_MAX_AGE_MS) -> list[str]:
+    """The nightly procedure calls for a table of an Iceberg catalog, in the order to run them.
+
+    Small files are merged towards ``target_bytes``, snapshots older than
+    ``max_age_ms`` expire, and files that no snapshot references are removed
+    once they are as old (younger ones may belong to a running write).
+    """
+    catalog, table = name.split(".", 1)
+    oldest = (now - timedelta(milliseconds=max_age_ms)).strftime("%Y-%m-%d %H:%M:%S")
+    system, literal = f"CALL {quote(catalog)}.system", "'" + table.replace("'", "\\'") + "'"
+    return [
+        f"{system}.rewrite_data_files(table => {literal}, "
+        f"options => map('target-file-size-bytes', '{target_bytes}'))",
+        f"{system}.expire_snapshots(table => {literal}, older_than => TIMESTAMP '{oldest}')",
+        f"{system}.remove_orphan_files(table => {literal}, older_than => TIMESTAMP '{oldest}')"]
+
+
+def maintain(lake: Lake, name: str, now: datetime | None = None) -> None:
+    """Nightly upkeep: all three procedures on an Iceberg catalog, compaction alone on a Parquet table."""
+    if not lake.is_native(name):
+        compact(lake, name)
+        return
+    for call in catalog_maintenance(name, now or datetime.now(timezone.utc)):
+        lake.spark.sql(call)
+
+
 def files_per_partition(lake: Lake, name: str, partition_column: str = PARTITION_COLUMN) -> DataFrame:
     """Rows and data files per partition of a table, from the files' own metadata."""
     table = lake.read(name)
@@ -412,5 +450,8 @@ def upsert_latest(lake: Lake, name: str, changes: DataFrame, keys: list[str], or
     if not alive.isEmpty():
         replace_partitions(lake, name, alive, purpose="upsert", partition_column=STATE_BUCKET)
     for b in emptied:
-        lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
-                       f"({quote(STATE_BUCKET)} = {int(b)})")
+        if lake.is_native(name):
+            lake.spark.sql(f"DELETE FROM {lake.identifier(name)} WHERE {quote(STATE_BUCKET)} = {int(b)}")
+        else:
+            lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
+                           f"({quote(STATE_BUCKET)} = {int(b)})")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +189,14 @@ def collect_specs(specs: DataFrame) -> list[JobSpec]:
     return out
 
 
+def spec_from_json(spark: SparkSession, text: str) -> JobSpec:
+    """One job spec given as JSON text, outside any versioned table; it names its own topic."""
+    given = spark.range(1).select(
+        F.get_json_object(F.lit(text), "$.topic").alias("topic"), F.lit(1).alias("version"),
+        F.lit(None).cast("timestamp").alias("effective_from"), F.lit(text).alias("spec_json"))
+    return collect_specs(given)[0]
+
+
 def versions_of(specs: list[JobSpec], topic: str) -> list[JobSpec]:
     return sorted((s for s in specs if s.topic == topic), key=lambda s: s.effective_from)
 
