@@ -125,6 +125,15 @@ def test_spec_column_changes(spark, scratch):
         ("note", "added", None, "string", True)}
 
 
+def test_retyped_field_is_checked_by_each_version(spark, scratch):
+    """From the second version on ``n`` is text, so its odd values decode."""
+    _log(spark, RECORDS).write.parquet(f"{scratch}/log_records.parquet")
+    retyped = RULES | {"fields": [ID, {"name": "n", "type": "string"}, AT]}
+    _write_specs(spark, scratch, [(TOPIC, 1, "2025-01-01", FIRST), (TOPIC, 2, "2025-02-04", retyped)])
+    assert _rows(decode_jobs.field_type_mismatches(spark, scratch), "field", "present", "mismatched") == {
+        ("id", 6, 0), ("n", 4, 1), ("at", 6, 0)}
+
+
 def test_volume_anomalies(spark):
     """One record a day at the same time, then five at once, then none."""
     days = [3, 4, 5, 6, 7, 7, 7, 7, 7]
