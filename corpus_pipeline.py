@@ -1,7 +1,9 @@
 """Turns raw documents into tokenised training data, one stage after the other.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet and
-read again as the next stage's ``docs``.  All but the last return the columns of ``docs``.
+read again as the next stage's ``docs``.  All but the last return the columns of ``docs``.  Null and
+empty texts go in the first stage; rows with a null doc_id, repeated rows, extra columns and empty
+tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -19,16 +21,12 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or of no recognisable language; the others keep all their columns."""
     network = language.fit_network(docs.where(~language.held_out(F.col("doc_id"))))
-    found = language.predict_languages(docs, network)
-    rejected = written(found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-                       .select(F.col("doc_id").alias("rejected")).distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
+    return language.readable_documents(docs, network, LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of smallest doc_id of each group of near-duplicates."""
-    copies = written(near_copies.near_copies(docs).where("not kept").select(F.col("doc_id").alias("copy")).distinct())
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    return near_copies.first_of_each_class(docs)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +147,20 @@ def fit_network(labelled: DataFrame, texts_per_language: int = 500, windows_per_
     return train(windows, np.array([places[lang] for _, lang in texts]), languages)
 
 
+def _predicted(texts: pa.Array, network: ByteNetwork) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """Blocks of consecutive texts: the first one's place, and the language and score of each."""
+    for block in text_blocks(texts):
+        windows, first = cut_windows(block)
+        each = np.concatenate([network.probabilities(windows[i:i + 128])
+                               for i in range(0, len(windows), 128)]).astype(np.float64)
+        counts = np.diff(np.append(first, len(windows)))
+        mean = np.add.reduceat(each, first) / counts[:, None]
+        best = mean.argmax(axis=1)
+        known = np.diff(block.offsets) > 0
+        score = np.where(known, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0)
+        yield block.first, [network.languages[i] if ok else UNKNOWN for i, ok in zip(best, known, strict=True)], score
+
+
 def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred and score (its mean probability).
 
@@ -157,19 +172,9 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                windows, first = cut_windows(block)
-                each = np.concatenate([network.probabilities(windows[i:i + 128])
-                                       for i in range(0, len(windows), 128)]).astype(np.float64)
-                counts = np.diff(np.append(first, len(windows)))
-                mean = np.add.reduceat(each, first) / counts[:, None]
-                best = mean.argmax(axis=1)
-                known = np.diff(block.offsets) > 0
-                score = np.where(known, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, len(block)),
-                    pa.array([network.languages[i] if ok else UNKNOWN for i, ok in zip(best, known, strict=True)]),
-                    pa.array(score)], schema=schema)
+            for first, languages, score in _predicted(batch.column(1), network):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(score)), pa.array(languages),
+                                                  pa.array(score)], schema=schema)
 
     readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("string"))
     slim = docs.select(F.col("doc_id").cast("long"), readable.alias("text"))
@@ -178,6 +183,28 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
     return slim.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def readable_documents(docs: DataFrame, network: ByteNetwork | None, least_score: float) -> DataFrame:
+    """The rows of ``docs`` whose text has letters and a language of at least ``least_score``, with all their columns.
+
+    Every row is judged by its own text, whatever its doc_id.  Without a network, letters are enough.
+    """
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if network is None:
+        return docs.where(letters)
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents, spelled = batch.columns
+            texts = pc.if_else(spelled, documents.field(place), None)
+            score = np.concatenate([s for _, _, s in _predicted(texts, network)]) if len(texts) else np.zeros(0)
+            good = pc.and_(spelled, pa.array(score >= least_score))
+            yield pa.RecordBatch.from_arrays([documents.filter(good)], schema=pa.schema([batch.schema.field(0)]))
+
+    whole = docs.select(F.struct("*").alias("document"), letters.alias("spelled"))
+    return whole.mapInArrow(keep, whole.select("document").schema).select("document.*")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training, to measure accuracy on: a third, by checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

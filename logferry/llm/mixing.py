@@ -141,8 +141,9 @@ def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, **targets
     times = items.join(cuts, items["source"].eqNullSafe(cuts["source"])) \
         .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(times_taken()).alias("times")).where("times > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    return docs.join(times, docs["doc_id"].eqNullSafe(times["taken_id"])).withColumn("copy", copies) \
-        .select(*[docs[c] for c in docs.columns])
+    whole = docs.select(F.struct("*").alias("document"))
+    return whole.join(times, F.col("document.doc_id").eqNullSafe(F.col("taken_id"))) \
+        .select("document", copies.alias("copy")).select("document.*")
 
 
 def quality_weights(labels: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.llm.components import connected_components, matrix_groups
@@ -129,12 +129,13 @@ def _links(cell: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """The class of every document: one row for each row of ``docs`` with doc_id, class_id and kept.
+    """The class of every document: one row for each row of ``docs`` with doc_id, digest, class_id and kept.
 
     ``class_id`` is the smallest doc_id of all documents that are linked to this one, directly or
     through others; ``kept`` marks that one.  Equal texts are always linked.  Texts that are null or
     have no words are classes of their own.  Rows with the same doc_id count as one document, and
     a null doc_id gives a null class, which is kept.  Columns other than doc_id and text are ignored.
+    ``digest`` is the MD5 of the text's bytes, null for a text without words.
 
     Copies of one text are reduced to one before anything is compared.  Clusters of similar but
     different texts are compared in blocks, so a task holds a bounded number of texts.
@@ -163,10 +164,32 @@ def near_copies(docs: DataFrame) -> DataFrame:
     known = texts.select("digest", "first_id").join(classes, F.col("first_id") == F.col("node"), "left") \
         .select(F.col("digest").alias("known"), F.coalesce("root", "first_id").alias("class_id"))
     return rows.select("doc_id", "digest").join(known, F.col("digest") == F.col("known"), "left").select(
-        "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")) \
+        "doc_id", "digest", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def first_of_each_class(docs: DataFrame) -> DataFrame:
+    """``docs`` without near-duplicates: of each class the document of smallest doc_id stays, once.
+
+    A row goes if its own doc_id and text are a copy, so an exact copy does not take along another
+    text of the same doc_id.  Texts without words and rows without a doc_id stay.
+    """
+    classes = near_copies(docs).where("digest is not null and doc_id is not null") \
+        .groupBy(F.col("doc_id").alias("known_id"), F.col("digest").alias("known_digest")) \
+        .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    found = written(classes.where("not kept or rows > 1"))
+    copies, repeated = found.where("not kept"), found.where("kept")
+
+    def same(table: DataFrame) -> Column:
+        return (docs["doc_id"] == table["known_id"]) & (F.unhex(F.md5(docs["text"])) == table["known_digest"])
+
+    kept = docs.join(copies, same(copies), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(again)
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near-duplicates among all ``documents``."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "class_id", "kept")
