@@ -174,7 +174,7 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     A row goes if its own doc_id and text are a copy, so an exact copy does not take along another
     text of the same doc_id.  Texts without words and rows without a doc_id stay.
     """
-    classes = near_copies(docs).where("digest is not null and doc_id is not null") \
+    classes = written(near_copies(docs)).where("digest is not null and doc_id is not null") \
         .groupBy(F.col("doc_id").alias("known_id"), F.col("digest").alias("known_digest")) \
         .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
     found = written(classes.where("not kept or rows > 1"))
