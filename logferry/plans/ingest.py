@@ -7,7 +7,8 @@ and topic parameters default to the loader's standard runs.
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,29 @@ from logferry.plans import schedule
 from logferry.plans.all_topics import keyed_records, load_groups
 from logferry.plans.all_topics import window_counts as counts_all
 from logferry.plans.load import (OUTPUT_TAIL, LoadResult, decode_records, derive_columns,
-                                 interval_batches, load_window, version_column, window_batch,
+                                 interval_batches, load_records, load_window, version_column, window_batch,
                                  windowed_records)
 from logferry.session import cut_lineage, scratch_root
 from logferry.sinks.tables import (Lake, add_new_columns, align_to_table, describe_columns,
                                    merge_by_coordinates)
 from logferry.sinks.tables import append as append_rows
 from logferry.sinks.tables import ensure_table as create_if_absent
-from logferry.sources.log_table import COORDINATES, distinct_records, for_topics, records_between
-from logferry.specs import JobSpec, versions_of
+from logferry.sources.log_table import COORDINATES, distinct_records, for_topics, records_between, scan_window
+from logferry.specs import JobSpec, spec_from_json, versions_of
 from logferry.tables import Tables
 
 ORDERS = "shop.orders"
 ORDERS_TABLE = "lake.raw.shop_orders"
 SPAN_START, SPAN_END = "2025-02-03 00:00:00", "2025-02-17 00:00:00"
 
+#: A job config with only the keys that this load needs; all others keep their defaults.
+PAYMENTS_CONFIG = """{
+  "app_name": "payments-direct", "topic": "shop.payments", "table": "lake.raw.payments_direct",
+  "primary_key": "payment_id", "dedup_keys": ["payment_id"],
+  "fields": [{"name": "payment_id", "type": "string"}, {"name": "amount", "type": "decimal(12,2)"},
+             {"name": "method", "type": "string"}, {"name": "authorized_at", "type": "timestamp"}]
+}"""
+
 COUNT_SCHEMA = ("topic string, status string, rows_read bigint, null_key_dropped bigint, "
                 "duplicates_dropped bigint, rows_written bigint")
 
@@ -62,6 +71,30 @@ def ingest_window(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     return lake.read(spec_table).select(*batch_cols)
 
 
+def load_with_job_config(spark: SparkSession, tables_dir: str, topic: str = "shop.payments",
+                         table: str = "lake.raw.payments_direct", start_ms: int = 1738540800000,
+                         end_ms: int = 1739750400000, config: str = PAYMENTS_CONFIG,
+                         lake: Lake | None = None, processed_at=None) -> DataFrame:
+    """Load one window of the stored log by a job config given as JSON; return the table's rows.
+
+    ``topic`` and ``table`` take precedence over those in the config.  A missing
+    argument, bad JSON or an unsupported type is refused before the log is read.
+    A window without records creates no table and returns no rows.
+    """
+    given = {"topic": topic, "table": table, "start_ms": start_ms, "end_ms": end_ms, "config": config}
+    missing = [name for name, value in given.items() if value is None or value == ""]
+    if missing:
+        raise ValueError(f"missing arguments: {missing}")
+    spec = replace(spec_from_json(spark, config), topic=topic, table=table).require_valid()
+    start, end = (datetime.fromtimestamp(ms / 1000, timezone.utc) for ms in (start_ms, end_ms))
+    lake = lake or fresh_lake(spark)
+    records = scan_window(for_topics(Tables(spark, tables_dir).log, topic), start, end)
+    load_records(records, spec, lake, processed_at=processed_at)
+    if lake.exists(table):
+        return lake.read(table).select(*spec.field_names, *OUTPUT_TAIL)
+    return derive_columns(decode_records(records, [spec]), spec).select(*spec.field_names, *OUTPUT_TAIL).limit(0)
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
                      start: str = "2025-02-05 00:00:00", end: str = "2025-02-12 00:00:00",
                      lake: Lake | None = None) -> DataFrame:
@@ -174,6 +207,37 @@ def loaded_rows_by_event_date(spark: SparkSession, tables_dir: str, span_start:
     return written.groupBy("topic", "event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def late_arrival_impact(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
+                        span_end: str = SPAN_END) -> DataFrame:
+    """Rows that each window adds to dates before its own day, and whether those dates were compacted already.
+
+    The nightly compaction at 03:00 merges the files of every date before its
+    own day, so later rows for such a date leave new small files behind.
+    """
+    _, written = load_groups(Tables(spark, tables_dir), span_start, span_end)
+    late = written.where(F.col("event_date") < F.to_date("window_start"))
+    compacted_at = F.date_add("event_date", 1).cast("timestamp") + F.expr("INTERVAL 3 HOURS")
+    return late.groupBy("topic", "window_start", "event_date").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "reopens_compacted", F.col("window_start") >= compacted_at)
+
+
+def table_completeness(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START,
+                       span_end: str = SPAN_END) -> DataFrame:
+    """Per topic and event_date: rows a full backfill would hold, and how many of them no successful run loaded."""
+    t = Tables(spark, tables_dir)
+    _, written = load_groups(t, span_start, span_end)
+    expected = written.groupBy("topic", "window_start", "event_date").agg(F.count(F.lit(1)).alias("_rows"))
+    successes = t.runs.where(F.col("state") == "success")
+    loaded = schedule.run_slots(successes, span_start, span_end).select(
+        "topic", schedule.slot_start(F.col("slot"), span_start).alias("window_start"),
+        F.lit(True).alias("_loaded")).distinct()
+    missing = F.col("_loaded").isNull()
+    return expected.join(loaded, ["topic", "window_start"], "left").groupBy("topic", "event_date").agg(
+        F.sum("_rows").alias("expected_rows"),
+        F.sum(F.when(missing, F.col("_rows")).otherwise(0)).alias("missing_rows"),
+        F.count_if(missing).alias("missing_windows"))
+
+
 def _keyed_window_rows(t: Tables, topic: str, span_start: str,
                        span_end: str) -> tuple[DataFrame, JobSpec]:
     versions = [s for s in versions_of(t.specs, topic) if s.valid]

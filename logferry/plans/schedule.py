@@ -36,7 +36,8 @@ def run_slots(runs: DataFrame, span_start, span_end, width_us: int = TEN_MINUTES
     first = F.ceil((F.unix_micros("interval_start") - origin) / F.lit(width_us))
     last = F.floor((F.unix_micros("interval_end") - origin) / F.lit(width_us)) - 1
     lo, hi = F.greatest(first, F.lit(0)), F.least(last, F.lit(n - 1))
-    return (runs.withColumn("_lo", lo.cast("bigint")).withColumn("_hi", hi.cast("bigint"))
+    return (runs.where(F.col("interval_start").isNotNull() & F.col("interval_end").isNotNull())
+            .withColumn("_lo", lo.cast("bigint")).withColumn("_hi", hi.cast("bigint"))
             .where(F.col("_lo") <= F.col("_hi"))
             .withColumn("slot", F.explode(F.sequence("_lo", "_hi")))
             .drop("_lo", "_hi"))

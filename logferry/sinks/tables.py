@@ -271,13 +271,24 @@ def rewrite_dates(lake: Lake, name: str, dates: list, rows: DataFrame,
     if filled:
         replace_partitions(lake, name, rows, purpose="merge", partition_column=partition_column)
     for date in set(dates) - filled:
-        if lake.is_native(name):
-            lake.spark.sql(f"DELETE FROM {lake.identifier(name)} WHERE {quote(partition_column)} <=> "
-                           + ("NULL" if date is None else f"DATE '{date}'"))
-            continue
-        value = "null" if date is None else f"'{date}'"
-        lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
-                       f"({quote(partition_column)} = {value})")
+        empty_partition(lake, name, partition_column, "NULL" if date is None else f"DATE '{date}'")
+
+
+def empty_partition(lake: Lake, name: str, partition_column: str, value: str) -> None:
+    """Remove a partition, given by the SQL literal of its value, together with its files.
+
+    Dropping a partition of a table with its own location leaves the files, so
+    that an overwrite without rows removes them first.
+    """
+    ident, column = lake.identifier(name), quote(partition_column)
+    if lake.is_native(name):
+        lake.spark.sql(f"DELETE FROM {ident} WHERE {column} <=> {value}")
+        return
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in lake.read(name).schema.fields
+                        if f.name != partition_column)
+    with session_conf(lake.spark, spark__sql__sources__partitionOverwriteMode="static"):
+        lake.spark.sql(f"INSERT OVERWRITE {ident} PARTITION ({column} = {value}) SELECT {nothing} WHERE false")
+    lake.spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS PARTITION ({column} = {value})")
 
 
 def on_dates(table: DataFrame, dates: list, partition_column: str = PARTITION_COLUMN) -> DataFrame:
@@ -450,8 +461,4 @@ def upsert_latest(lake: Lake, name: str, changes: DataFrame, keys: list[str], or
     if not alive.isEmpty():
         replace_partitions(lake, name, alive, purpose="upsert", partition_column=STATE_BUCKET)
     for b in emptied:
-        if lake.is_native(name):
-            lake.spark.sql(f"DELETE FROM {lake.identifier(name)} WHERE {quote(STATE_BUCKET)} = {int(b)}")
-        else:
-            lake.spark.sql(f"ALTER TABLE {lake.identifier(name)} DROP IF EXISTS PARTITION "
-                           f"({quote(STATE_BUCKET)} = {int(b)})")
+        empty_partition(lake, name, STATE_BUCKET, str(int(b)))

@@ -34,6 +34,7 @@ JOBS = {
     "skip_empty_window": log_jobs.skip_empty_window,
     "snapshot_ancestry": maintenance.snapshot_ancestry,
     "current_table_files": maintenance.current_table_files,
+    "new_files_since": maintenance.new_files_since,
     "files_as_of_time": maintenance.files_as_of_time,
     "table_partition_stats": maintenance.table_partition_stats,
     "compaction_plan": maintenance.compaction_plan,
