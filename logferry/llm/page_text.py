@@ -5,6 +5,10 @@ page) are equal.  Elements with equal vectors form one equivalence class.  The c
 elements enclose one another, once on a page, are the template; what varies inside them are its
 slots.  The main slot is the innermost template element that holds most of the running text,
 links and page furniture not counted.  All text of that slot is extracted.
+
+Names such as ``sidebar`` mark furniture, but also the layout around an article (``has-sidebar``).
+So a name never decides about the page's body, main part or article, nor about an element that
+holds most of the page's running text.
 """
 
 from __future__ import annotations
@@ -27,13 +31,21 @@ _MARKUP = re.compile(
     r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Elements that never hold article text.
-_FURNITURE = frozenset("nav footer aside form button select option head menu dialog svg object canvas".split())
+_FURNITURE = frozenset("nav footer aside button select option menu dialog svg object canvas".split())
+#: Elements that hold none unless they enclose the page: a form around all of it, a head that is never closed.
+_WRAPPERS = frozenset(["form", "head"])
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, the reader comments: they may be longer than the article.
+_REPLIES = frozenset("comment comments disqus replies respond".split())
+#: Names that say what an element has or lacks, not what it is.
+_STATE = re.compile(r"(?:^|[-_])(?:has|with|without)[-_]|^no[-_][a-z]+$")
 _CONTAINER = r"/(article|main|section|div|td|center|body)(\.[^/]*)?$"
+#: Elements that a page has once.  Their names tell pages apart, not places in the template.
+_PAGE_PARTS = frozenset(["html", "body", "main"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text: they do not part words.
 _INLINE = frozenset(
@@ -47,15 +59,17 @@ Piece = tuple[str, bool, bool, bool, str]
 def read_page(page: str) -> tuple[list[Piece], dict[str, int]]:
     """The text pieces of a page in order, and how often each element path occurs.
 
-    Unclosed elements end with the element around them, unknown closing tags are ignored.
+    Unclosed elements end with the element around them, unknown closing tags are ignored.  Whether
+    an element marked as furniture is spared for its share of the running text is known at the end.
     """
-    stack: list[tuple[str, str, bool, bool]] = []
-    pieces: list[Piece] = []
+    stack: list[tuple[str, str, int, bool]] = []
+    pieces: list[tuple[str, int, bool, bool, str]] = []
     paths: dict[str, int] = defaultdict(int)
-    path, idle, link, block, at = "", False, False, True, 0
+    around, spared_from, held = [0], [0.0], [0]  # of each marked element; the first stands for the page
+    path, mark, link, block, at = "", 0, False, True, 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
-            pieces.append((path, idle, link, block, page[at:tag.start()]))
+            pieces.append((path, mark, link, block, page[at:tag.start()]))
             block = False
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -67,19 +81,45 @@ def read_page(page: str) -> tuple[list[Piece], dict[str, int]]:
                 if stack[depth][0] == name:
                     del stack[depth:]
                     break
-            path, idle, link = stack[-1][1:] if stack else ("", False, False)
+            path, mark, link = stack[-1][1:] if stack else ("", 0, False)
         elif name not in _VOID and not tag[4].endswith("/"):
             names = sorted({w.lower() for m in _NAMES.finditer(tag[4]) for w in (m[1] or m[2] or m[3] or "").split()}) \
                 if tag[4] else []
-            path = f"{path}/{name}" + "".join(f".{w}" for w in names)
-            idle |= name in _FURNITURE or name == "header" and "/article" not in path or any(
-                part in _MARKS for w in names for part in re.split(r"[-_]", w))
+            least = _least_share(name, names, "/article" in path)
+            if least:
+                around.append(mark)
+                spared_from.append(least)
+                held.append(0)
+                mark = len(held) - 1
+            path = f"{path}/{name}" + "".join(f".{w}" for w in names if name not in _PAGE_PARTS)
             link |= name == "a"
-            stack.append((name, path, idle, link))
+            stack.append((name, path, mark, link))
             paths[path] += 1
     if at < len(page):
-        pieces.append((path, idle, link, block, page[at:]))
-    return pieces, paths
+        pieces.append((path, mark, link, block, page[at:]))
+    if len(held) == 1:
+        return [(p, False, *rest) for p, _, *rest in pieces], paths
+    for _, mark, link, _, text in pieces:
+        if not link:
+            held[mark] += len(text.strip())
+    for mark in range(len(held) - 1, 0, -1):  # inner elements before outer ones
+        held[around[mark]] += held[mark]
+    idle = [False]
+    for mark in range(1, len(held)):
+        idle.append(idle[around[mark]] or held[mark] <= spared_from[mark] * held[0])
+    return [(p, idle[mark], *rest) for p, mark, *rest in pieces], paths
+
+
+def _least_share(name: str, names: list[str], in_article: bool) -> float:
+    """The share of the page's running text above which an element isn't furniture: 0 if it never is, 1 if always."""
+    if name in _FURNITURE or name == "header" and not in_article:
+        return 1.0
+    if name in _PAGE_PARTS or name == "article" and not in_article:
+        return 0.0
+    marks = {part for w in names if not _STATE.search(w) for part in re.split(r"[-_]", w)} & _MARKS if names else ()
+    if marks and not _REPLIES.isdisjoint(marks):
+        return 0.9
+    return 0.5 if marks or name in _WRAPPERS else 0.0
 
 
 def main_text(page: str, slot: str | None) -> str:

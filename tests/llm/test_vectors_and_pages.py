@@ -74,3 +74,15 @@ def test_page_text_is_the_article_alone(spark):
     assert all((10 + i, f"Long text of the story, number {i}, with many words in it.") in got for i in range(5))
     assert {(20, ""), (21, ""), (22, "no markup at all"), (22, "x")} <= set(got)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<body class='has-sidebar'>{0}</body>", "<body class='no-sidebar'><article class='post has-comments'>{0}</article></body>",
+    "<body><form id='page'>{0}</form></body>", "<body><div class='layout-sidebar-right'>{0}</div></body>",
+    "<body><div class='post with-comments'>{0}</div><div class='comments'>" + "Me too. " * 40 + "</div></body>"])
+def test_names_of_the_layout_do_not_hide_the_article(spark, wrapper):
+    story = "<div class='sidebar'>Aside {0}</div><p>Long text of the story, number {0}, with many words in it.</p>"
+    rows = [(i, f"https://a.example/{i}", "<html>" + wrapper.format(story.format(i)) + "</html>") for i in range(5)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        i: f"Long text of the story, number {i}, with many words in it." for i in range(5)}
