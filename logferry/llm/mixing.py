@@ -3,7 +3,7 @@
 Every source gets a token budget from its weight.  The budget is filled with complete passes
 over the source first; what is left over is drawn from it by Efraimidis-Spirakis sampling: each
 document waits an exponential time divided by its quality weight, and documents are taken in
-order of arrival until the prefix sum of their sizes reaches the budget.
+order of arrival as long as they fit into the budget.  One that doesn't fit is skipped.
 """
 
 from __future__ import annotations
@@ -57,48 +57,69 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
                        .otherwise(F.col("weight") * level).alias("target"))
 
 
+def _same_source(a: DataFrame, b: DataFrame) -> Column:
+    return a["source"].eqNullSafe(b["source"])
+
+
 def source_cuts(items: DataFrame, targets: DataFrame) -> DataFrame:
-    """How to fill each source's target: complete passes, and up to which arrival the rest goes.
+    """How to fill each source's target: complete passes, and which documents the rest takes.
 
-    ``items`` holds source, size and arrival.  The slice of arrival times in which the budget runs
-    out is found from sums by slice; only its rows are sorted.  One more document, the one whose
-    size comes nearest to what is still missing, closes the gap that the prefix leaves.
+    ``items`` holds source, size, document_size and arrival.  A cut takes the documents that fit
+    into what is missing, up to the arrival where their sum would exceed it.  The document that
+    stopped it is too large for what is missing then, so the next cut goes on without it, until
+    less than a usual document is missing or none fits.  One more document, the one whose size
+    comes nearest to what is still missing, closes the gap.
     """
     passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
-    plan = targets.select("*", passes.alias("passes"),
-                          (F.col("target") - passes * F.col("source_size")).alias("rest"))
-    def same(a: DataFrame, b: DataFrame) -> Column:
-        return a["source"].eqNullSafe(b["source"])
-
-    slices = items.groupBy("source", _slice(F.col("arrival")).alias("slice")).agg(F.sum("size").alias("size"))
-    upto = F.sum("size").over(W.partitionBy("source").orderBy("slice"))
-    slices = slices.select("source", "slice", upto.alias("upto"), (upto - F.col("size")).alias("before"))
-    edge = plan.join(slices, same(plan, slices)).where("before <= rest and rest < upto") \
-        .select(plan["source"], "slice", "before")
-    plan = plan.join(edge, same(plan, edge), "left").select(
-        plan["*"], F.coalesce("slice", F.lit(SLICES)).alias("slice"), F.coalesce("before", F.lit(0)).alias("before"))
-    plan = written(plan)
-    inside = items.join(plan.select("source", "slice", "before", "rest"), same(items, plan)) \
-        .where(_slice(F.col("arrival")) == F.col("slice")) \
-        .select(items["source"], "arrival", "rest", (F.col("before") + F.sum("size").over(
-            W.partitionBy(items["source"]).orderBy("arrival"))).alias("upto"))
-    last = inside.where("upto <= rest").groupBy("source").agg(
-        F.max("arrival").alias("last_arrival"), F.max("upto").alias("filled"))
-    plan = plan.join(last, same(plan, last), "left").select(
-        plan["*"], "last_arrival", (F.col("rest") - F.coalesce("filled", "before")).alias("missing"))
-    plan = written(plan)
-    spare = items.join(plan.drop("source_size"), same(items, plan)).where(~_chosen()).where("size > 0 and missing > 0")
-    distance = F.abs(F.col("size") - F.col("missing"))
+    usual = items.groupBy("source").agg(F.avg("document_size").alias("usual"))
+    rest = F.col("target") - passes * F.col("source_size")
+    plan = written(targets.join(usual, _same_source(targets, usual)).select(
+        targets["*"], "usual", passes.alias("passes"), rest.alias("missing"), (rest > 0).alias("open"),
+        F.array().cast("array<struct<room:double,slice:int,last_arrival:double>>").alias("cuts")))
+    while not plan.where("open").isEmpty():
+        plan = _with_next_cut(items, plan)
+    spare = items.join(plan.drop("source_size"), _same_source(items, plan)).where(~_chosen()) \
+        .where("document_size > 0 and missing > 0")
+    distance = F.abs(F.col("document_size") - F.col("missing"))
     nearest = spare.where(distance < F.col("missing")).groupBy(items["source"]).agg(
         F.min(F.struct(distance.alias("distance"), "arrival")).alias("extra"))
-    return written(plan.join(nearest, same(plan, nearest), "left").select(
+    return written(plan.join(nearest, _same_source(plan, nearest), "left").select(
         plan["*"], F.col("extra.arrival").alias("extra_arrival")))
 
 
+def _with_next_cut(items: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with one more cut for each open source.
+
+    The slice of arrival times in which the room runs out is found from sums by slice; only its
+    rows are sorted.
+    """
+    todo = plan.where("open").select("source", "missing", "cuts")
+    fitting = items.join(todo, _same_source(items, todo)).where(~_chosen()).where("document_size <= missing") \
+        .select(items["source"], "size", "arrival", "missing", _slice(F.col("arrival")).alias("slice"))
+    slices = fitting.groupBy("source", "slice", "missing").agg(F.sum("size").alias("size")).withColumn(
+        "upto", F.sum("size").over(W.partitionBy("source").orderBy("slice")))
+    edge = written(slices.groupBy("source").agg(
+        F.coalesce(F.min(F.when(F.col("upto") > F.col("missing"), F.col("slice"))), F.lit(SLICES)).alias("edge"),
+        F.coalesce(F.max(F.when(F.col("upto") <= F.col("missing"), F.col("upto"))), F.lit(0)).alias("before")))
+    inside = fitting.join(edge, _same_source(fitting, edge)).where("slice = edge").select(
+        fitting["source"], "arrival", "missing", (F.col("before") + F.sum("size").over(
+            W.partitionBy(fitting["source"]).orderBy("arrival"))).alias("upto"))
+    last = inside.where("upto <= missing").groupBy("source").agg(
+        F.max("arrival").alias("last_arrival"), F.max("upto").alias("upto"))
+    cut = edge.join(last, _same_source(edge, last), "left").select(
+        edge["source"], "edge", "last_arrival", F.coalesce("upto", "before").alias("filled"))
+    left = F.col("missing") - F.coalesce("filled", F.lit(0))
+    added = F.struct(F.col("missing").alias("room"), F.col("edge").alias("slice"), "last_arrival")
+    return written(plan.join(cut, _same_source(plan, cut), "left").select(
+        *[plan[c] for c in ("source", "source_size", "target", "usual", "passes")], left.alias("missing"),
+        F.coalesce((F.col("edge") < SLICES) & (F.col("filled") > 0) & (left >= F.col("usual")), F.lit(False)).alias("open"),
+        F.when(F.col("edge").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(added))).alias("cuts")))
+
+
 def _chosen() -> Column:
     """Whether the fractional part takes a document; null-safe."""
-    return (_slice(F.col("arrival")) < F.col("slice")) | F.coalesce(
-        F.col("arrival") <= F.col("last_arrival"), F.lit(False))
+    return F.exists("cuts", lambda cut: (F.col("document_size") <= cut["room"]) & (
+        (_slice(F.col("arrival")) < cut["slice"]) | F.coalesce(F.col("arrival") <= cut["last_arrival"], F.lit(False))))
 
 
 def times_taken() -> Column:
@@ -115,7 +136,8 @@ def _items(docs: DataFrame, quality: DataFrame | None) -> DataFrame:
     else:
         known = quality.groupBy(F.col("doc_id").alias("known_id")).agg(F.max("weight").alias("quality"))
         weighted = sized.join(known, F.col("doc_id") == F.col("known_id"), "left").drop("known_id")
-    return written(weighted.select("doc_id", "source", "size", arrival_time(
+    together = F.sum("size").over(W.partitionBy("source", "doc_id"))  # rows of one document are taken together
+    return written(weighted.select("doc_id", "source", "size", together.alias("document_size"), arrival_time(
         F.col("doc_id"), F.coalesce("quality", F.lit(1.0))).alias("arrival")))
 
 

@@ -180,3 +180,13 @@ def test_token_totals_follow_changes_and_commit_once(spark, scratch, odd_documen
     assert read() == {("a", "en"): (2, whole)}
     assert totals.commit("odd", count(odd_documents)) and totals.totals().agg(F.sum("documents")).first()[0] == 10
     assert os.listdir(f"{scratch}/totals")
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    docs = documents(spark, [(100 * s + i, "word " * (1200 if i == 0 else 900 if i == 1 else 20), "en", f"s{s:02}")
+                             for s in range(20) for i in range(100)])
+    taken = {}
+    for r in mixing.mix_sources(docs, weights=(1,), share=0.25).collect():
+        assert r["target"] == pytest.approx(1015)
+        taken[r["doc_id"] // 100] = taken.get(r["doc_id"] // 100, 0) + r["taken"]
+    assert len(taken) == 20 and all(abs(t - 1015) <= 20 for t in taken.values())
+
+
