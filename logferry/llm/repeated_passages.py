@@ -99,7 +99,7 @@ _FILED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.in
 
 
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows by key: neighbouring windows of one key are one row, with four bytes of hash for each.
+    """Windows by key: neighbouring windows of one key are one row, with the eight bytes of hash of each.
 
     Windows that occur earlier in the same block of texts are settled here: they need no comparison
     and become rows without hashes that say how many windows from ``start`` on are repeats.
@@ -123,10 +123,9 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head = np.flatnonzero(new)
             count = np.diff(np.append(head, len(start)))
             done = settled[head]
-            short = (value >> np.uint64(32)).astype("<u4")[~settled]
-            sizes = np.where(done, 0, count) * 4
+            sizes = np.where(done, 0, count) * 8
             hashes = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(
-                np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(short.tobytes())])
+                np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(value[~settled].astype("<u8").tobytes())])
             keys = np.where(done, mix(doc[head].astype(np.uint64)), key[head]).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys), pa.array(doc[head]), pa.array(start[head].astype(np.int32)), hashes,
@@ -139,13 +138,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Between batches only the different windows of the last key are remembered.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("covered", pa.int32())])
-    last_key, known, known_doc, known_start = None, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    last_key, known, known_doc, known_start = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         key, doc, start, covered = (batch.column(i).to_numpy() for i in (0, 1, 2, 4))
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(covered > 0)) for c in (
             batch.column(1), batch.column(2), batch.column(4))], schema=schema)
-        offsets = np.frombuffer(batch.column(3).buffers()[1], np.int32)[batch.column(3).offset:][:len(key) + 1] // 4
-        values = np.frombuffer(batch.column(3).buffers()[2] or b"", "<u4")
+        offsets = np.frombuffer(batch.column(3).buffers()[1], np.int32)[batch.column(3).offset:][:len(key) + 1] // 8
+        values = np.frombuffer(batch.column(3).buffers()[2] or b"", "<u8")
         new = np.append(True, key[1:] != key[:-1])
         group = np.cumsum(new) - 1
         ends_open = group == group[-1]
@@ -153,20 +152,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.flatnonzero((covered == 0) & (several | ends_open | (key == last_key)))
         count = np.diff(offsets)[rows]
         row = np.repeat(rows, count)
-        value = values[ragged(offsets[rows], count)].astype(np.int64)
+        value, place = values[ragged(offsets[rows], count)], group[row].astype(np.uint64)
         at = start[row].astype(np.int64) + ragged(np.zeros(len(rows), np.int64), count)
-        value |= group[row] << 32
         docs, old = doc[row], 0
         if last_key is not None and key[0] == last_key:
             value, docs, at = np.append(known, value), np.append(known_doc, docs), np.append(known_start, at)
             old = len(known)
-        order = np.argsort(value, kind="stable")  # rows are in order, so the first of equals is the earliest
-        fresh = np.append(True, value[order][1:] != value[order][:-1])[:len(order)]
+            place = np.append(np.zeros(old, np.uint64), place)
+        # rows are in order, so the first of equals is the earliest
+        half = place << np.uint64(32) | value >> np.uint64(32)
+        order = np.argsort(half, kind="stable")
+        same_half = half[order][1:] == half[order][:-1]
+        differs = value[order][1:] != value[order][:-1]
+        if (same_half & differs).any():  # different windows may agree in half of their hashes
+            order = np.lexsort((value, half))
+            differs = value[order][1:] != value[order][:-1]
+        fresh = np.append(True, ~same_half | differs)[:len(order)]
         origin = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
         again = np.zeros(len(value), bool)
         again[order] = (docs[order] != docs[origin]) | (at[order] != at[origin])
-        keep = order[fresh & (value[order] >> 32 == group[-1])]
-        last_key, known, known_doc, known_start = key[-1], value[keep] & 0xFFFFFFFF, docs[keep], at[keep]
+        keep = order[fresh & (place[order] == group[-1])]
+        last_key, known, known_doc, known_start = key[-1], value[keep], docs[keep], at[keep]
         hit = np.flatnonzero(again)
         hit = hit[hit >= old]
         docs, at = docs[hit], at[hit]

@@ -65,6 +65,14 @@ def test_repeated_passages_equal_a_search_through_all_windows(spark, odd_documen
     assert repeated_passages.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_passages_that_agree_in_half_their_hash_stay(spark):
+    line = "all rights reserved by the owners of this page who can be asked for leave to copy"
+    ends = ["44 54 4", "21 33 18", "46 1 12", "22 45 21"]  # two pairs with equal upper halves of their window's hash
+    docs = documents(spark, [(i, f"{line} {end}") for i, end in enumerate([*ends, ends[1]])])
+    got = repeated_passages.remove_repeats(docs.repartitionByRange(5, "doc_id")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 20}
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark, odd_documents):
     rng, texts = random.Random(3), {}
     for group in range(12):
