@@ -1,10 +1,11 @@
-"""Near-duplicate documents by weighted MinHash sketches, banding and exact verification.
+"""Near-duplicate documents by MinHash sketches, banding and exact verification.
 
 Documents are compared as sets of five-word shingles and belong together at a Jaccard similarity
-of 0.8 or more.  Sketches come from ProbMinHash: every shingle is a Poisson process whose rate is
-its weight, each arrival goes to a random register, and a register keeps its earliest arrival.  An
-element is dropped as soon as its next arrival would be later than all registers of its document.
-Two registers agree with the probability Jaccard similarity of the weighted shingles.
+of 0.8 or more.  Sketches come from ProbMinHash: every shingle is a Poisson process, each arrival
+goes to a random register, and a register keeps its earliest arrival.  An element is dropped as
+soon as its next arrival would be later than all registers of its document.  All different
+shingles have the same rate, however often a text repeats them, so two registers agree with the
+probability of just that Jaccard similarity.
 
 Documents that share a band of registers may be similar.  They are gathered in clusters, and inside
 a cluster all pairs are compared exactly, in blocks of bounded size.
@@ -37,15 +38,14 @@ def sketches(found: Shingles, texts: int) -> np.ndarray:
     earliest = np.full(texts * REGISTERS, np.inf)
     keeper = np.zeros(texts * REGISTERS, np.uint64)
     text, value = found.text, found.value
-    rate = 1 + np.log(found.times)
     clock = np.zeros(len(value))
     latest = np.full(texts, np.inf)
     arrival = 0
     while len(value):
         arrival += 1
-        clock = clock - np.log(((mix(value, 2 * arrival) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / rate
+        clock = clock - np.log(((mix(value, 2 * arrival) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
         going = clock < latest[text]
-        text, value, rate, clock = text[going], value[going], rate[going], clock[going]
+        text, value, clock = text[going], value[going], clock[going]
         slot = text * REGISTERS + (mix(value, 2 * arrival + 1) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, slot, clock)
         first = earliest[slot] == clock
@@ -122,7 +122,7 @@ def _links(cell: pd.DataFrame) -> pd.DataFrame:
     for side in sides:
         parts = [(b.first, shingles(b)) for b in text_blocks(pa.array(side["text"], pa.string()), 1 << 24)]
         found.append(Shingles(np.concatenate([s.text + first for first, s in parts]),
-                              *(np.concatenate([getattr(s, c) for _, s in parts]) for c in ("value", "times"))))
+                              np.concatenate([s.value for _, s in parts])))
         ids.append(side["doc_id"].to_numpy())
     roots = matrix_groups(similar_pairs(*found, *map(len, ids)), *ids)
     return pd.DataFrame({"a": np.concatenate(ids), "b": np.concatenate(roots)}).query("a != b").drop_duplicates()

@@ -129,14 +129,13 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass
 class Shingles:
-    """The different runs of five words in each text, with how often each occurs.
+    """The different runs of five words in each text.
 
     A text of fewer words has one shingle of all of them; a text without words has none.
     """
 
     text: np.ndarray
     value: np.ndarray
-    times: np.ndarray
 
 
 def shingles(block: TextBlock, length: int = 5) -> Shingles:
@@ -154,5 +153,4 @@ def shingles(block: TextBlock, length: int = 5) -> Shingles:
     text, values = text[order], values[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    return Shingles(text[first], values[first], np.diff(np.append(first, len(values))))
+    return Shingles(text[new], values[new])

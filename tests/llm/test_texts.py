@@ -95,6 +95,16 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, odd_documents):
     assert near_copies.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_copies_are_found_however_often_lines_repeat(spark):
+    texts = {}
+    for i in range(0, 120, 2):
+        words = prose(i, 200)
+        texts[i] = " ".join(words)
+        texts[i + 1] = " ".join(words[:60] * 100 + words[60:190] + prose(i + 1, 10))
+    got = near_copies.near_copies(documents(spark, list(texts.items()))).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in texts}
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd_documents):
     """Three made-up languages with letters of their own."""
     rng = random.Random(5)
@@ -173,6 +183,16 @@ def test_mix_reaches_its_targets(spark, odd_documents, share):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    docs = documents(spark, [(100 * s + i, "word " * (1200 if i == 0 else 900 if i == 1 else 20), "en", f"s{s:02}")
+                             for s in range(20) for i in range(100)])
+    taken = {}
+    for r in mixing.mix_sources(docs, weights=(1,), share=0.25).collect():
+        assert r["target"] == pytest.approx(1015)
+        taken[r["doc_id"] // 100] = taken.get(r["doc_id"] // 100, 0) + r["taken"]
+    assert len(taken) == 20 and all(abs(t - 1015) <= 20 for t in taken.values())
+
+
 def test_token_totals_follow_changes_and_commit_once(spark, scratch, odd_documents):
     totals = token_totals.TokenTotals(spark, f"{scratch}/totals")
     assert totals.totals().count() == 0
@@ -188,13 +208,3 @@ def test_token_totals_follow_changes_and_commit_once(spark, scratch, odd_documen
     assert read() == {("a", "en"): (2, whole)}
     assert totals.commit("odd", count(odd_documents)) and totals.totals().agg(F.sum("documents")).first()[0] == 10
     assert os.listdir(f"{scratch}/totals")
-def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
-    docs = documents(spark, [(100 * s + i, "word " * (1200 if i == 0 else 900 if i == 1 else 20), "en", f"s{s:02}")
-                             for s in range(20) for i in range(100)])
-    taken = {}
-    for r in mixing.mix_sources(docs, weights=(1,), share=0.25).collect():
-        assert r["target"] == pytest.approx(1015)
-        taken[r["doc_id"] // 100] = taken.get(r["doc_id"] // 100, 0) + r["taken"]
-    assert len(taken) == 20 and all(abs(t - 1015) <= 20 for t in taken.values())
-
-
