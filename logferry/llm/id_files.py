@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logferry.llm.shared import written
-from logferry.llm.texts import ragged
+from logferry.llm.texts import TextBlock, ragged, text_blocks
 from logferry.session import checkpoint_root, scratch_root
 
 BLOCK_IDS = 1024
@@ -44,55 +44,58 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 ESCAPE_BITS = 32
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Characters handed to the tokenizer at once, as it needs some hundred bytes for each token.
-_PART = 1 << 20
+#: Ids packed or decoded at once, bytes of text encoded at once, and bytes in one call of the tokenizer.
+_IDS, _TEXT_BYTES, _JOINED = 1 << 20, 8 << 20, 1 << 14
+#: Bytes that begin no white space.
+_SOLID = np.ones(256, bool)
+_SOLID[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _PACKED = "doc_id long, n_tokens long, words binary, escapes binary, word_ends array<int>, escape_ends array<int>"
 _PACKED_ARROW = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary()), ("escapes", pa.binary()),
                            ("word_ends", pa.list_(pa.int32())), ("escape_ends", pa.list_(pa.int32()))])
 
 
-def pack(ids: np.ndarray, block_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pack unsigned 32-bit ids: words, escaped ids, and how many of each every block has.
+def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pack consecutive blocks of unsigned 32-bit ids: words, escaped ids, and how many of each every block has.
 
     For every position the selector is found that spends the fewest bits on an id, escapes included.
     All blocks then take one word after the other side by side.
     """
-    n = len(ids)
-    block_ends = np.append(block_starts[1:], n)
-    ids = ids.astype(np.uint64)
-    room = np.repeat(block_ends, block_ends - block_starts) - np.arange(n)
-    best, cost = np.zeros(n, np.int8), np.full(n, np.inf, np.float32)
-    for selector, (count, width) in enumerate(zip(COUNTS, WIDTHS, strict=True)):
-        wide = np.concatenate([[0], np.cumsum(ids >= np.uint64((1 << int(width)) - 1), dtype=np.int32)])
-        taken = np.minimum(count, room)
-        spent = (64 + ESCAPE_BITS * (wide[np.arange(n) + taken] - wide[:-1])) / taken.astype(np.float32)
-        better = spent < cost
-        best[better], cost[better] = selector, spent[better]
-    steps = np.minimum(COUNTS[best], room)
-    starts, block = [], np.flatnonzero(block_ends > block_starts)
-    at = block_starts[block]
-    owners = []
+    gap, ends = int(COUNTS[0]), np.cumsum(sizes)
+    shift = np.repeat(np.arange(len(sizes)) * gap, sizes)  # room behind each block, so that words may end in it
+    spaced = np.zeros(len(ids) + (len(sizes) + 1) * gap, np.uint32)
+    spaced[np.arange(len(ids)) + shift] = ids
+    best, cost = np.zeros(len(spaced) - gap, np.int8), np.full(len(spaced) - gap, np.inf, np.float32)
+    for selector, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist(), strict=True)):
+        wide = np.zeros(len(spaced) + 1, np.int32)
+        np.cumsum(spaced >= (1 << min(width, 32)) - 1, out=wide[1:])
+        if wide[-1] > len(ids) / 2:
+            continue  # too narrow for most ids
+        spent = (wide[count:count + len(best)] - wide[:len(best)]) * np.float32(ESCAPE_BITS / count) + np.float32(64 / count)
+        best[spent < cost] = selector
+        np.minimum(cost, spent, out=cost)
+    starts, owners, block = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.flatnonzero(sizes)
+    at = (ends - sizes)[block]
     while len(at):
         starts.append(at)
         owners.append(block)
-        at = at + steps[at]
-        going = at < block_ends[block]
+        at = at + COUNTS[best[at + gap * block]]
+        going = at < ends[block]
         at, block = at[going], block[going]
-    starts, owners = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, owners))
-    order = np.argsort(starts, kind="stable")
+    starts, owners = np.concatenate(starts), np.concatenate(owners)
+    order = np.argsort(starts)
     starts, owners = starts[order], owners[order]
-    selectors = best[starts]
+    selectors = best[starts + gap * owners]
+    taken = np.diff(starts, append=len(ids))
     words = selectors.astype(np.uint64) << np.uint64(60)
-    slot = ragged(np.zeros(len(starts), np.int64), steps[starts])
-    width = np.repeat(WIDTHS[selectors], steps[starts]).astype(np.uint64)
-    full = (np.uint64(1) << width) - np.uint64(1)
+    width = np.repeat(WIDTHS[selectors].astype(np.uint8), taken)
+    full = ((np.uint64(1) << np.arange(61, dtype=np.uint64)) - np.uint64(1))[width]
     escaped = ids >= full
-    bits = np.where(escaped, full, ids) << (slot.astype(np.uint64) * width)
+    slots = np.where(escaped, full, ids) << (ragged(np.zeros(len(starts), np.int64), taken) * width).astype(np.uint64)
     if len(words):
-        words |= np.bitwise_or.reduceat(bits, starts)
-    blocks = np.repeat(np.arange(len(block_starts)), block_ends - block_starts)
-    return (words, ids[escaped].astype(np.uint32), np.bincount(owners, minlength=len(block_starts)),
-            np.bincount(blocks[escaped], minlength=len(block_starts)))
+        words |= np.bitwise_or.reduceat(slots, starts)
+    escapes = np.concatenate([[0], np.cumsum(escaped)])
+    return (words, ids[escaped].astype(np.uint32), np.bincount(owners, minlength=len(sizes)),
+            escapes[ends] - escapes[ends - sizes])
 
 
 def unpack(words: np.ndarray, escapes: np.ndarray, sizes: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
@@ -112,81 +115,123 @@ def unpack(words: np.ndarray, escapes: np.ndarray, sizes: np.ndarray, word_count
     return ids.astype(np.uint32)
 
 
-def text_parts(text: str, size: int = _PART) -> list[str]:
-    """Cut a long text before single spaces between other characters; tokens never cross such a place."""
-    parts, start = [], 0
-    while len(text) - start > size:
-        cut = text.find(" ", start + size)
-        while cut != -1 and (text[cut - 1].isspace() or text[cut + 1:cut + 2].isspace()):
-            cut = text.find(" ", cut + 1)
-        if cut == -1:
-            break
-        parts.append(text[start:cut])
-        start = cut
-    return [*parts, text[start:]]
-
-
-def row_groups(sizes: np.ndarray, limit: int = _PART) -> Iterator[tuple[int, int]]:
+def row_groups(sizes: np.ndarray, limit: int = _IDS) -> Iterator[tuple[int, int]]:
     """Cut consecutive rows into groups of about ``limit`` in total size, as (first, number of rows)."""
     edges = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
     edges = np.concatenate([[0], edges, [len(sizes)]])
     return ((int(a), int(b - a)) for a, b in zip(edges, edges[1:], strict=False) if b > a)
 
 
+class PartEncoder:
+    """Encodes texts part by part, and every different part once, with a byte-level tokenizer.
+
+    A part ends before a single space with something else behind it.  No token crosses such a place,
+    whatever is around it, so that the ids of a text are those of its parts.  Parts stay known from one
+    block of texts to the next until there are ``most_parts`` of them.  ``definition`` is the JSON text
+    of a tokenizer file.
+    """
+
+    def __init__(self, definition: str, most_parts: int = 1 << 20):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # the name of a special token in a text is ordinary text
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
+        self.most_parts = most_parts
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts, self.ids, self.ends = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, parts: pa.Array, joined: int) -> None:
+        """Encode parts that are not known yet, first the ``joined`` ones that begin with a space: these in one go."""
+        sizes = pc.binary_length(parts).to_numpy()
+        groups = [*row_groups(sizes[:joined], _JOINED), *((i, 1) for i in range(joined, len(parts)))]
+        texts = [b"".join(parts.slice(first, rows).to_pylist()).decode() for first, rows in groups]
+        for start in range(0, len(texts), 256):
+            found = self.tokenizer.encode_batch_fast(texts[start:start + 256], add_special_tokens=False)
+            some = np.array([i for encoding in found for i in encoding.ids], np.uint32)
+            first, last = groups[start][0], sum(groups[start:start + 256][-1])
+            counts = np.searchsorted(np.cumsum(self.token_bytes[some]), np.cumsum(sizes[first:last]), "right")
+            self.ends = np.concatenate([self.ends, self.ends[-1] + counts])
+            self.ids = np.concatenate([self.ids, some])
+        self.parts = pa.concat_arrays([self.parts, parts])
+
+    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, one after the other, and how many each text has."""
+        if not len(block.data):
+            return np.zeros(0, np.uint32), np.zeros(len(block), np.int64)
+        follows = np.append(block.data[1:], 0x20)
+        opens = (block.data == 0x20) & _SOLID[follows]
+        opens[block.offsets[:-1][block.offsets[:-1] < len(opens)]] = True
+        starts = np.flatnonzero(opens)
+        edges = np.append(starts, len(opens))
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(block.data)])
+        different = parts.dictionary_encode()
+        if len(self.parts) + len(different.dictionary) > self.most_parts:
+            self._forget()
+        place = pc.fill_null(pc.index_in(different.dictionary, value_set=self.parts), -1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            leading = pc.starts_with(different.dictionary.take(pa.array(new)), b" ").to_numpy(zero_copy_only=False)
+            new = new[np.argsort(~leading, kind="stable")]
+            place[new] = len(self.parts) + np.arange(len(new))
+            self._learn(different.dictionary.take(pa.array(new)), int(leading.sum()))
+        known = place[different.indices.to_numpy()]
+        counts = np.diff(self.ends)[known]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[ragged(self.ends[known], counts)], np.diff(total[np.searchsorted(starts, block.offsets)])
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # the name of a special token in a text is ordinary text
-    return tokenizer
+def _encoder(definition: str) -> PartEncoder:
+    """The encoder of this process, which keeps the parts it knows from one task to the next."""
+    return PartEncoder(definition)
 
 
 def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Tokenise and pack every whole text, with ``end_id`` after its own ids; rows stay where they are.
 
-    A null text counts as an empty one and has the end id alone.
+    The tokenizer must be a byte-level one.  A null text counts as an empty one and has the end id alone.
+    A task holds about eight million bytes of text at a time, or one longer text.
     """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        encoder = _encoder(definition.value)
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            for first, rows in row_groups(pc.binary_length(texts).to_numpy().astype(np.int64)):
-                yield _packed(batch.column(0).slice(first, rows), texts.slice(first, rows).to_pylist(), tokenizer, end_id)
+            for block in text_blocks(batch.column(1), _TEXT_BYTES):
+                ids, sizes = encoder.encode(block)
+                yield _packed_rows(batch.column(0).slice(block.first, len(block)), *_with_end(ids, sizes, end_id))
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, _PACKED)
 
 
-def _packed(keys: pa.Array, texts: list[str], tokenizer: Tokenizer, end_id: int) -> pa.RecordBatch:
-    found, sizes = [], np.zeros(len(texts), np.int64)
-    parts = [(row, part) for row, text in enumerate(texts) for part in text_parts(text)]
-    pending: list[tuple[int, str]] = []
-    for number, (row, part) in enumerate(parts, 1):
-        pending.append((row, part))
-        if number == len(parts) or sum(len(p) for _, p in pending) > _PART:
-            encodings = tokenizer.encode_batch_fast([p for _, p in pending], add_special_tokens=False)
-            for (owner, _), encoding in zip(pending, encodings, strict=True):
-                found.append((owner, np.array(encoding.ids, np.uint32)))
-                sizes[owner] += len(encoding)
-            pending = []
-    ids = np.full(int(sizes.sum()) + len(texts), end_id, np.uint32)
-    starts = np.concatenate([[0], np.cumsum(sizes + 1)])
-    filled = starts[:-1].copy()
-    for owner, some in found:
-        ids[filled[owner]:filled[owner] + len(some)] = some
-        filled[owner] += len(some)
-    blocks = -(-(sizes + 1) // BLOCK_IDS)
-    block_starts = np.repeat(starts[:-1], blocks) + BLOCK_IDS * ragged(np.zeros(len(texts), np.int64), blocks)
-    words, escapes, word_counts, escape_counts = pack(ids, block_starts)
-    columns = [keys, pa.array(sizes + 1)]
+def _with_end(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+
+
+def _packed_rows(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row for each document; ``sizes`` says how many of the ids each has."""
+    block_sizes = _block_sizes(sizes)
+    packed, at = [], 0
+    for first, blocks in row_groups(block_sizes):
+        some = block_sizes[first:first + blocks]
+        packed.append(pack(ids[at:at + some.sum()], some))
+        at += some.sum()
+    words, escapes, word_counts, escape_counts = map(np.concatenate, zip(*packed, strict=True))
+    blocks = -(-sizes // BLOCK_IDS)
     edges = np.concatenate([[0], np.cumsum(blocks)])
-    ends = [np.concatenate([[0], np.cumsum(counts)]) for counts in (word_counts, escape_counts)]
-    for data, end in zip((words.astype("<u8"), escapes.astype("<u4")), ends, strict=True):
-        at = end[edges]
-        columns.append(pa.array([data[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary()))
-    for end in ends:
-        values = end[1:] - np.repeat(end[edges[:-1]], blocks)
-        columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values, pa.int32())))
-    return pa.RecordBatch.from_arrays(columns, schema=_PACKED_ARROW)
+    data, block_ends = [], []
+    for values, counts in ((words.astype("<u8"), word_counts), (escapes.astype("<u4"), escape_counts)):
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = ends[edges]
+        data.append(pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary()))
+        inside = pa.array(ends[1:] - np.repeat(at[:-1], blocks), pa.int32())
+        block_ends.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), inside))
+    return pa.RecordBatch.from_arrays([keys, pa.array(sizes), *data, *block_ends], schema=_PACKED_ARROW)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from logferry.llm import id_files
+from logferry.llm.texts import text_blocks
 from tests.llm.conftest import documents
 
 
@@ -18,8 +21,7 @@ def test_packing_round_trip(high):
     sizes = np.array([1, 1024, 3, 1000, 1024, 17])
     ids = np.minimum(random.integers(0, high, sizes.sum()), random.integers(0, 2**32, sizes.sum())).astype(np.uint32)
     ids[random.random(len(ids)) < 0.01] = high - 1
-    starts = np.cumsum(sizes) - sizes
-    words, escapes, word_counts, escape_counts = id_files.pack(ids, starts)
+    words, escapes, word_counts, escape_counts = id_files.pack(ids, sizes)
     assert word_counts.sum() == len(words) and escape_counts.sum() == len(escapes)
     assert (id_files.unpack(words, escapes, sizes, word_counts) == ids).all()
     assert len(words) * 8 + len(escapes) * 4 <= len(ids) * 8
@@ -28,22 +30,25 @@ def test_packing_round_trip(high):
 def test_rare_large_ids_cost_little():
     ids = np.full(1024, 9, np.uint32)
     ids[::100] = 50000
-    words, escapes, *_ = id_files.pack(ids, np.array([0]))
+    words, escapes, *_ = id_files.pack(ids, np.array([1024]))
     assert len(words) * 8 + len(escapes) * 4 < 1024
 
 
-def test_long_texts_are_cut_between_tokens():
-    tokenizer = Tokenizer.from_file(id_files.tokenizer_file())
-    text = "one  two three,\n four's 12 3 \t five   six 'll x" * 20
-    for size in (1, 7, 50):
-        parts = id_files.text_parts(text, size)
-        assert "".join(parts) == text and len(parts) > 5
-        assert [i for p in parts for i in tokenizer.encode(p).ids] == tokenizer.encode(text).ids
-    assert id_files.text_parts("x" * 100, 10) == ["x" * 100]
+def test_parts_give_the_ids_of_whole_texts():
+    """Made-up texts full of white space, signs and special names."""
+    encoder = id_files.PartEncoder(Path(id_files.tokenizer_file()).read_text(), most_parts=2000)
+    pieces = ["one", "Two", "'s", "'ll", "é", "\u00a0", "\u3000", "漢字", "12", ",", "...", " ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85",
+              "<|endoftext|>", "\U0001f642", "\u2003", "\u200b"]
+    random = np.random.default_rng(3)
+    for _ in range(5):
+        texts = ["".join(random.choice(pieces, size)) for size in random.integers(0, 60, 700)]
+        ids, sizes = encoder.encode(next(text_blocks(pa.array(texts))))
+        found = [part.tolist() for part in np.split(ids, np.cumsum(sizes))[:-1]]
+        assert found == [encoder.tokenizer.encode(text).ids for text in texts]
 
 
 def test_files_hold_every_text_in_order(spark, scratch, odd_documents, monkeypatch):
-    monkeypatch.setattr(id_files, "_PART", 5000)
+    monkeypatch.setattr(id_files, "_TEXT_BYTES", 5000)
     rows = [(number * 7 % 1000 + 10, f"text <|endoftext|> {number} " * (number % 40)) for number in range(500)]
     docs = odd_documents.unionByName(documents(spark, rows))
     id_files.write_ids(id_files.pack_texts(docs, id_files.tokenizer_file(), end_id=0), scratch + "/ids")
