@@ -142,8 +142,9 @@ def nearest_words(words: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataF
                     .otherwise(F.expr("right(word, short - short div 2)")))
     half = ["short", "first_half", "shared"]
     sizes = written(entries.groupBy(*half).agg(F.count(F.lit(1)).alias("entries")))
-    crowded = sizes.where(F.col("entries") > block_entries).select(*half, F.ceil(F.col("entries") / block_entries).alias("slices"))
-    lengths = sizes.groupBy("short").agg(F.ceil(F.sum("entries") / block_entries).alias("blocks"))
+    # Written, so that Spark knows how small these tables are and needn't send entries of one length to one task.
+    crowded = written(sizes.where(F.col("entries") > block_entries).select(*half, F.ceil(F.col("entries") / block_entries).alias("slices")))
+    lengths = written(sizes.groupBy("short").agg(F.ceil(F.sum("entries") / block_entries).alias("blocks")))
     own = F.pmod(F.xxhash64("word"), F.col("slices"))
     placed = entries.join(crowded, half, "left").join(lengths, "short").withColumn(
         "slice", F.explode(F.when(F.col("slices").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(
