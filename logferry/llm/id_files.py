@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logferry.llm.shared import written
 from logferry.llm.texts import TextBlock, ragged, text_blocks
 from logferry.session import checkpoint_root, scratch_root
 
@@ -49,8 +48,8 @@ _IDS, _TEXT_BYTES, _JOINED = 1 << 20, 8 << 20, 1 << 14
 #: Bytes that begin no white space.
 _SOLID = np.ones(256, bool)
 _SOLID[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-_PACKED = "doc_id long, n_tokens long, words binary, escapes binary, word_ends array<int>, escape_ends array<int>"
-_PACKED_ARROW = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary()), ("escapes", pa.binary()),
+_PACKED = "file int, doc_id long, n_tokens long, words binary, escapes binary, word_ends array<int>, escape_ends array<int>"
+_PACKED_ARROW = pa.schema([("file", pa.int32()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary()), ("escapes", pa.binary()),
                            ("word_ends", pa.list_(pa.int32())), ("escape_ends", pa.list_(pa.int32()))])
 
 
@@ -190,11 +189,19 @@ def _encoder(definition: str) -> PartEncoder:
     return PartEncoder(definition)
 
 
-def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def file_ranges(docs: DataFrame, files: int) -> np.ndarray:
+    """The greatest ``doc_id`` of each file, if the documents are dealt to at most ``files`` files in order."""
+    ranges = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").repartitionByRange(files, "doc_id") \
+        .withColumn("file", F.spark_partition_id()).groupBy("file").agg(F.max("doc_id").alias("last"))
+    return np.sort(np.array([row["last"] for row in ranges.collect()], np.int64))
+
+
+def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int, last_ids: np.ndarray) -> DataFrame:
     """Tokenise and pack every whole text, with ``end_id`` after its own ids; rows stay where they are.
 
-    The tokenizer must be a byte-level one.  A null text counts as an empty one and has the end id alone.
-    A task holds about eight million bytes of text at a time, or one longer text.
+    ``last_ids`` tells which file each document belongs to.  The tokenizer must be a byte-level one.  A
+    null text counts as an empty one and has the end id alone.  A task holds about eight million bytes of
+    text at a time, or one longer text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -204,7 +211,9 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(1), _TEXT_BYTES):
                 ids, sizes = encoder.encode(block)
-                yield _packed_rows(batch.column(0).slice(block.first, len(block)), *_with_end(ids, sizes, end_id))
+                keys = batch.column(0).slice(block.first, len(block))
+                files = np.searchsorted(last_ids, pc.fill_null(keys, -2**63).to_numpy())
+                yield _packed_rows([pa.array(files, pa.int32()), keys], *_with_end(ids, sizes, end_id))
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, _PACKED)
 
@@ -213,7 +222,7 @@ def _with_end(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarr
     return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
 
-def _packed_rows(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+def _packed_rows(keys: list[pa.Array], ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     """One row for each document; ``sizes`` says how many of the ids each has."""
     block_sizes = _block_sizes(sizes)
     packed, at = [], 0
@@ -231,7 +240,7 @@ def _packed_rows(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.Recor
         data.append(pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary()))
         inside = pa.array(ends[1:] - np.repeat(at[:-1], blocks), pa.int32())
         block_ends.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), inside))
-    return pa.RecordBatch.from_arrays([keys, pa.array(sizes), *data, *block_ends], schema=_PACKED_ARROW)
+    return pa.RecordBatch.from_arrays([*keys, pa.array(sizes), *data, *block_ends], schema=_PACKED_ARROW)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,18 +253,19 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = int(ends[-1]) if len(ends) else before
 
 
-def write_ids(packed: DataFrame, path: str) -> None:
-    """Write packed documents in ascending order of ``doc_id`` to new files below ``path``.
+def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, files: int | None = None) -> None:
+    """Tokenise ``docs`` and write the ids in ascending order of ``doc_id`` to new files below ``path``.
 
-    A null ``doc_id`` comes first; rows with the same one are ordered by their ids.  Texts are tokenised
-    once, and only packed ids are shuffled.
+    There are at most ``files`` of them, by default as many as the session has shuffle partitions.  A null
+    ``doc_id`` comes first; rows with the same one are ordered by their ids.  Which file a document goes to
+    is settled from the ids alone, so that texts are tokenised once and only packed ids are shuffled.
     """
-    packed = written(packed)
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("words", "escapes"), F.col("n_tokens")]
-    packed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("file", F.spark_partition_id()) \
-        .mapInArrow(_places, f"{_PACKED}, file int, place long").write.parquet(f"{path}/ids")
-    packed.sparkSession.read.parquet(f"{path}/ids").groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")) \
-        .write.parquet(f"{path}/totals")
+    spark = docs.sparkSession
+    last_ids = file_ranges(docs, files or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pack_texts(docs, tokenizer_path, end_id, last_ids).repartitionById(max(1, len(last_ids)), "file") \
+        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("words", "escapes"), "n_tokens") \
+        .mapInArrow(_places, f"{_PACKED}, place long").write.parquet(f"{path}/ids")
+    spark.read.parquet(f"{path}/ids").groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).write.parquet(f"{path}/totals")
 
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -342,5 +352,5 @@ def stored_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all ``documents`` to new files, read them back and return each document's checksum."""
     root = checkpoint_root(spark) or scratch_root(spark)
     path = f"{root.rstrip('/')}/token-ids-{uuid.uuid4().hex}"
-    write_ids(pack_texts(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(), end_id=0), path)
+    write_ids(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer_file(), end_id=0)
     return id_checksums(spark, path)

@@ -51,7 +51,8 @@ def test_files_hold_every_text_in_order(spark, scratch, odd_documents, monkeypat
     monkeypatch.setattr(id_files, "_TEXT_BYTES", 5000)
     rows = [(number * 7 % 1000 + 10, f"text <|endoftext|> {number} " * (number % 40)) for number in range(500)]
     docs = odd_documents.unionByName(documents(spark, rows))
-    id_files.write_ids(id_files.pack_texts(docs, id_files.tokenizer_file(), end_id=0), scratch + "/ids")
+    id_files.write_ids(docs, scratch + "/ids", id_files.tokenizer_file(), end_id=0, files=5)
+    assert spark.read.parquet(scratch + "/ids/totals").count() == 5
     tokenizer = Tokenizer.from_file(id_files.tokenizer_file())
     tokenizer.encode_special_tokens = True
     expected = sorted((-1 if r["doc_id"] is None else r["doc_id"], [*tokenizer.encode(r["text"] or "").ids, 0]) for r in docs.collect())
@@ -69,5 +70,5 @@ def test_files_hold_every_text_in_order(spark, scratch, odd_documents, monkeypat
 
 
 def test_no_documents_give_no_rows(spark, scratch, odd_documents):
-    id_files.write_ids(id_files.pack_texts(odd_documents.limit(0), id_files.tokenizer_file(), end_id=0), scratch + "/ids")
+    id_files.write_ids(odd_documents.limit(0), scratch + "/ids", id_files.tokenizer_file(), end_id=0)
     assert id_files.id_checksums(spark, scratch + "/ids").count() == 0
