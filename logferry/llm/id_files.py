@@ -44,7 +44,7 @@ WIDTHS = 60 // COUNTS
 ESCAPE_BITS = 32
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Ids packed or decoded at once, bytes of text encoded at once, and bytes in one call of the tokenizer.
-_IDS, _TEXT_BYTES, _JOINED = 1 << 20, 8 << 20, 1 << 14
+_IDS, _TEXT_BYTES, _JOINED = 1 << 20, 8 << 20, 1 << 10
 #: Bytes that begin no white space.
 _SOLID = np.ones(256, bool)
 _SOLID[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -72,6 +72,8 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         spent = (wide[count:count + len(best)] - wide[:len(best)]) * np.float32(ESCAPE_BITS / count) + np.float32(64 / count)
         best[spent < cost] = selector
         np.minimum(cost, spent, out=cost)
+        if not wide[-1]:
+            break  # wider slots only cost more
     starts, owners, block = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.flatnonzero(sizes)
     at = (ends - sizes)[block]
     while len(at):
@@ -148,10 +150,10 @@ class PartEncoder:
         sizes = pc.binary_length(parts).to_numpy()
         groups = [*row_groups(sizes[:joined], _JOINED), *((i, 1) for i in range(joined, len(parts)))]
         texts = [b"".join(parts.slice(first, rows).to_pylist()).decode() for first, rows in groups]
-        for start in range(0, len(texts), 256):
-            found = self.tokenizer.encode_batch_fast(texts[start:start + 256], add_special_tokens=False)
-            some = np.array([i for encoding in found for i in encoding.ids], np.uint32)
-            first, last = groups[start][0], sum(groups[start:start + 256][-1])
+        for start in range(0, len(texts), 4096):
+            found = self.tokenizer.encode_batch_fast(texts[start:start + 4096], add_special_tokens=False)
+            some = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in found])
+            first, last = groups[start][0], sum(groups[start:start + 4096][-1])
             counts = np.searchsorted(np.cumsum(self.token_bytes[some]), np.cumsum(sizes[first:last]), "right")
             self.ends = np.concatenate([self.ends, self.ends[-1] + counts])
             self.ids = np.concatenate([self.ids, some])
