@@ -462,3 +462,24 @@ def upsert_latest(lake: Lake, name: str, changes: DataFrame, keys: list[str], or
         replace_partitions(lake, name, alive, purpose="upsert", partition_column=STATE_BUCKET)
     for b in emptied:
         empty_partition(lake, name, STATE_BUCKET, str(int(b)))
+
+
+def replace_buckets(lake: Lake, name: str, rows: DataFrame) -> list[int]:
+    """Let ``rows`` be all that a table partitioned by key buckets holds; return the buckets that changed.
+
+    Buckets are compared by the number and a checksum of their rows, and equal ones are left alone.
+    """
+    def contents(df: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.col(quote(c)) for c in sorted(rows.columns)])
+        return df.groupBy(STATE_BUCKET).agg(F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).alias("_contents"))
+
+    held = contents(lake.read(name)).withColumnRenamed("_contents", "_held")
+    changed = contents(rows).join(held, STATE_BUCKET, "full").where(~F.col("_contents").eqNullSafe(F.col("_held"))) \
+        .select(STATE_BUCKET, F.col("_contents").isNull().alias("emptied")).collect()
+    filled = [r[STATE_BUCKET] for r in changed if not r["emptied"]]
+    if filled:
+        replace_partitions(lake, name, rows.where(F.col(STATE_BUCKET).isin(filled)), purpose="upsert", partition_column=STATE_BUCKET)
+    for r in changed:
+        if r["emptied"]:
+            empty_partition(lake, name, STATE_BUCKET, str(r[STATE_BUCKET]))
+    return sorted(r[STATE_BUCKET] for r in changed)
