@@ -35,6 +35,11 @@ def parse_payload_total(text: Column, schema: T.StructType) -> Column:
     return F.coalesce(F.from_json(text, schema), empty)
 
 
+def object_names(text: Column) -> Column:
+    """Top-level names of the text's JSON object, by the parser that decodes payloads; NULL if it isn't one."""
+    return F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType())))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text parses as one JSON object, by the parser that decodes payloads."""
     return F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()

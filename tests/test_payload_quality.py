@@ -33,7 +33,7 @@ RECORDS = [
     ("2025-02-03 00:05", None),
     ("2025-02-03 00:06", "not json"),
     ("2025-02-04 00:01", '{"id":"c","n":null,"note":"hi","at":"03/02/2025"}'),
-    ("2025-02-04 00:02", '{"id":"d","extra":1,"at":"2025-02-04T00:00:00"}'),
+    ("2025-02-04 00:02", '{"id":"d","extra":NaN,"at":"2025-02-04T00:00:00"}'),
     ("2025-02-04 00:03", '{"id":"e","n":NaN}'),
 ]
 
