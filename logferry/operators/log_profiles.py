@@ -158,12 +158,15 @@ def producer_resends(log: DataFrame, within_ms: int = 120_000) -> DataFrame:
 def late_records(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Records whose timestamp lags the greatest timestamp at lower offsets by more than the limit."""
     high = prior_high(records)
-    joined = records.select(*COORDINATES, "timestamp").join(high, COORDINATES)
+    return lagging(records.select(*COORDINATES, "timestamp").join(high, COORDINATES), late_after_ms) \
+        .select(*COORDINATES, "timestamp", "lateness_ms")
+
+
+def lagging(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Records more than the limit behind ``high``, the greatest timestamp before them, with ``lateness_ms``."""
     lateness = F.floor((F.unix_micros("high") - F.unix_micros("timestamp")) / 1000).cast("bigint")
-    return (joined.where(F.col("high").isNotNull())
-            .withColumn("lateness_ms", lateness)
-            .where(F.col("lateness_ms") > late_after_ms)
-            .select(*COORDINATES, "timestamp", "lateness_ms"))
+    return records.where(F.col("high").isNotNull()).withColumn("lateness_ms", lateness) \
+        .where(F.col("lateness_ms") > late_after_ms)
 
 
 def throughput_per_window(log: DataFrame, span_start, span_end) -> DataFrame:

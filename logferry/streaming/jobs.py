@@ -11,18 +11,19 @@ import hashlib
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logferry.functions.decode import is_json_object, value_text
+from logferry.operators.log_profiles import lagging
 from logferry.plans.load import (OUTPUT_TAIL, decode_records, derive_columns, transform_versions,
                                  version_column)
 from logferry.session import scratch_root
 from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinates, merge_first_by_keys
 from logferry.sources.log_table import COORDINATES, arrivals_in_span, window_start_of
 from logferry.specs import versions_of
-from logferry.streaming.log_stream import (late_records_stream, read_log_stream, run_to_end,
-                                           window_volumes)
+from logferry.streaming.arrival_log import ArrivalLog, Reports
+from logferry.streaming.log_stream import read_log_stream, run_to_end, window_volumes
 from logferry.tables import Tables
 
 SPAN_START, SPAN_END = "2025-02-03 00:00:00", "2025-02-17 00:00:00"
@@ -69,16 +70,61 @@ def log_source(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/log_records*.parquet"
 
 
+def _arrival_log(spark: SparkSession, records: DataFrame, folders: StreamFolders, find) -> ArrivalLog:
+    """Stream records into an arrival log until the available input is consumed."""
+    log = ArrivalLog(spark, folders.staged, find)
+    run_to_end(records.writeStream.foreachBatch(log.add), folders.checkpoint)
+    return log
+
+
 def stream_late_records(spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None,
                         source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Divert records more than ten minutes behind their partition into a late-data table."""
     Tables(spark, tables_dir)
+    stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
+    late = _arrival_log(spark, stream.select(*COORDINATES, "timestamp"), _folders(spark, folders),
+                        lambda records: lagging(records).select(*COORDINATES, "block", "timestamp", "lateness_ms"))
+    return late.findings().select(*COORDINATES, "timestamp", "lateness_ms")
+
+
+def silent_meters(spark: SparkSession, tables_dir: str, topic: str = "iot.meter-readings", hours: int = 12,
+                  folders: StreamFolders | None = None, source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+    """Report each time a key of a topic sends nothing for more than ``hours``.
+
+    Of each key only its first and last arrival in every hour are kept, as no longer silence fits between.
+    """
+    Tables(spark, tables_dir)
     f = _folders(spark, folders)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
-    writer = late_records_stream(stream).writeStream.format("parquet") \
-        .option("path", f.output).outputMode("append")
-    run_to_end(writer, f.checkpoint)
-    return spark.read.parquet(f.output)
+    log = _arrival_log(spark, stream.where(F.col("topic") == topic).select(*COORDINATES, "timestamp", "key"), f, lambda records: records.where(
+        F.col("key").isNotNull()).groupBy("topic", "partition", "block", "key", F.date_trunc("hour", "arrival_ts").alias("hour")).agg(
+        F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")))
+    seen = log.findings().groupBy("key", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("key").orderBy("hour"))
+    silences = seen.withColumn("_next", F.coalesce(following, log.greatest_timestamp(topic))).where(
+        F.col("_next") > F.col("last") + F.expr(f"INTERVAL {hours} HOURS"))
+    return Reports(spark, f.output).bring_to(silences.select(value_text(F.col("key")).alias("key_text"), F.col("last").alias("last_seen")))
+
+
+def unpaid_orders(spark: SparkSession, tables_dir: str, orders: str = "shop.orders", payments: str = "shop.payments", hours: int = 1,
+                  folders: StreamFolders | None = None, source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+    """Report orders for which no payment arrived within ``hours`` of their first record, before or after it.
+
+    An order is judged once the payments have moved past that time.
+    """
+    Tables(spark, tables_dir)
+    f = _folders(spark, folders)
+    stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger).where(F.col("topic").isin(orders, payments))
+    named = stream.select(*COORDINATES, "timestamp", F.from_json(value_text(F.col("value")), "order_id string")["order_id"].alias("order_id"))
+    log = _arrival_log(spark, named, f, lambda records: records.where(F.col("order_id").isNotNull()).select(
+        "topic", "partition", "block", "order_id", "arrival_ts").distinct())
+    found, wait = log.findings(), F.expr(f"INTERVAL {hours} HOURS")
+    seen = found.where(F.col("topic") == orders).groupBy("order_id").agg(F.min("arrival_ts").alias("first_seen")).where(
+        F.col("first_seen") + wait < log.greatest_timestamp(payments))
+    paid = found.where(F.col("topic") == payments).select(F.col("order_id").alias("_paid"), "arrival_ts")
+    unpaid = seen.join(paid, (F.col("order_id") == F.col("_paid")) & F.col("arrival_ts").between(
+        F.col("first_seen") - wait, F.col("first_seen") + wait), "left_anti")
+    return Reports(spark, f.output).bring_to(unpaid)
 
 
 def stream_window_volume(spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None,

@@ -1,32 +1,17 @@
 """Structured Streaming over the message log.
 
-The log arrives as a stream of record files (an archive being exported, or a
-broker topic).  Each partition's records arrive in offset order, as a broker
-delivers them; repeated exports of a record may arrive again.  Progress lives
-in the query's checkpoint, and every sink is either Spark's exactly-once file
-sink or an idempotent merge keyed by record coordinates or dedup keys, so a
-restart neither loses nor repeats rows.
-
-The arrival time of a record (running maximum timestamp of its partition up to
-its offset) needs the partition's history, so it is kept as per-partition
-state by :func:`annotate_arrival` (``applyInPandasWithState``, the one place
-Python runs: it handles one micro-batch of one partition at a time).
+The log arrives as a stream of record files (an archive being exported, or a broker topic), whose
+records may be repeated.  Progress lives in the query's checkpoint, and every sink can take a
+micro-batch twice, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logferry.sources.log_table import COORDINATES, distinct_records
+from logferry.sources.log_table import distinct_records
 
 LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -40,11 +25,6 @@ LOG_SCHEMA = T.StructType([
         T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
 ])
 
-ANNOTATED_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
-ARRIVAL_FIELDS = [T.StructField("prior_high_us", T.LongType()), T.StructField("arrival_us", T.LongType())]
-STATE_SCHEMA = T.StructType([T.StructField("high_us", T.LongType()),
-                             T.StructField("last_offset", T.LongType())])
-
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                     schema: T.StructType = LOG_SCHEMA) -> DataFrame:
@@ -55,60 +35,6 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running maximum timestamp per partition, carried across micro-batches in state.
-
-    Records at or below the last offset already seen are repeats and dropped.
-    """
-    high, last = (state.get if state.exists else (None, None))
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-    if last is not None:
-        pdf = pdf[pdf["offset"] > last]
-    if pdf.empty:
-        return
-    ts = pd.to_datetime(pdf["timestamp"])
-    if ts.dt.tz is not None:
-        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-    us = ts.astype("datetime64[us]").astype(np.int64).to_numpy()
-    running = np.maximum.accumulate(us)
-    if high is not None:
-        running = np.maximum(running, high)
-    prior = np.empty_like(running)
-    prior[0] = high if high is not None else np.iinfo(np.int64).min
-    prior[1:] = running[:-1]
-    out = pdf.copy()
-    out["prior_high_us"] = pd.array(prior, dtype="Int64")
-    if high is None:
-        out.iloc[0, out.columns.get_loc("prior_high_us")] = pd.NA
-    out["arrival_us"] = running
-    state.update((int(running[-1]), int(pdf["offset"].iloc[-1])))
-    yield out
-
-
-def annotate_arrival(stream: DataFrame, columns: list | None = None) -> DataFrame:
-    """Add ``arrival_ts`` (running max including the record) and ``prior_high`` (excluding it).
-
-    Repeats of a record are dropped on the way, with state of one row per
-    partition.  ``columns`` (names or column expressions) are what passes
-    through; it must include topic, partition, offset and timestamp, and
-    should stay narrow, since these rows cross into Python.  The state
-    function is shipped to executors by value, so they need not have this
-    package installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    narrow = stream.select(*(columns or ANNOTATED_COLUMNS))
-    schema = T.StructType(list(narrow.schema.fields) + ARRIVAL_FIELDS)
-    annotated = narrow.groupBy("topic", "partition").applyInPandasWithState(
-        _arrival, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (annotated
-            .withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
-            .withColumn("prior_high", F.timestamp_micros("prior_high_us"))
-            .drop("arrival_us", "prior_high_us"))
-
-
 def run_to_end(query_writer, checkpoint: str):
     """Start a writer with ``availableNow`` (consume what is there, then stop) and wait."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -116,16 +42,6 @@ def run_to_end(query_writer, checkpoint: str):
     return query
 
 
-def late_records_stream(stream: DataFrame, late_after_ms: int = 600_000) -> DataFrame:
-    """Records more than ``late_after_ms`` behind their partition's progress, with the lag."""
-    annotated = annotate_arrival(stream, ["topic", "partition", "offset", "timestamp"])
-    lateness = F.floor((F.unix_micros("prior_high") - F.unix_micros("timestamp")) / 1000).cast("bigint")
-    return (annotated.where(F.col("prior_high").isNotNull())
-            .withColumn("lateness_ms", lateness)
-            .where(F.col("lateness_ms") > late_after_ms)
-            .select(*COORDINATES, "timestamp", "lateness_ms"))
-
-
 def window_volumes(records: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Records and value bytes per topic and record-time window, repeats counted once."""
     return (distinct_records(records).groupBy("topic", F.window("timestamp", width).alias("w"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import time
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -15,7 +15,7 @@ from logferry.plans import ingest
 from logferry.plans.load import decode_records, derive_columns, interval_batches
 from logferry.sources.log_table import distinct_records, for_topics
 from logferry.specs import versions_of
-from logferry.streaming import jobs
+from logferry.streaming import arrival_log, jobs
 from logferry.tables import Tables
 from tests.frames import spark_rows
 
@@ -83,6 +83,64 @@ def test_ingest_log_stream_equals_backfill(spark, sf0001, scratch):
     _same(quarantine, want_q, want_q.columns)
 
 
+def _arrivals(t, topic):
+    """Arrival times by a walk through each partition: partition, offset, key, value and arrival of every record."""
+    high, out = {}, []
+    for r in distinct_records(for_topics(t.log, topic)).orderBy("partition", "offset").collect():
+        high[r["partition"]] = max(high.get(r["partition"], r["timestamp"]), r["timestamp"])
+        out.append((r, high[r["partition"]]))
+    return out, max(high.values())
+
+
+def _silences(t):
+    records, end = _arrivals(t, "iot.meter-readings")
+    seen = {}
+    for r, at in records:
+        if r["key"] is not None:
+            seen.setdefault(bytes(r["key"]).decode(), set()).add(at)
+    out = []
+    for key, times in seen.items():
+        times = sorted(times)
+        out += [(key, at) for at, after in zip(times, [*times[1:], end], strict=True) if after - at > timedelta(hours=12)]
+    return out
+
+
+def _unpaid(t):
+    def ids(topic):
+        records, end = _arrivals(t, topic)
+        names = decode_records(distinct_records(for_topics(t.log, topic)), [versions_of(t.specs, topic)[-1]]).select(
+            "kafka_partition", "kafka_offset", "order_id").collect()
+        names = {(p, o): name for p, o, name in names}
+        return [(names[r["partition"], r["offset"]], at) for r, at in records], end
+
+    (orders, _), (payments, end) = ids("shop.orders"), ids("shop.payments")
+    first, paid, hour = {}, {}, timedelta(hours=1)
+    for name, at in orders:
+        first[name] = min(first.get(name, at), at)
+    for name, at in payments:
+        paid.setdefault(name, []).append(at)
+    return [(name, at) for name, at in first.items() if name is not None and at + hour < end
+            and not any(at - hour <= p <= at + hour for p in paid.get(name, []))]
+
+
+@pytest.mark.parametrize("column", ["partition", "offset"])
+def test_late_silent_and_unpaid_do_not_depend_on_how_the_log_is_split(spark, sf0001, scratch, column, monkeypatch):
+    """Three runs over files that interleave, with blocks so small that most records are in later ones."""
+    monkeypatch.setattr(arrival_log.ArrivalLog.__init__, "__defaults__", (50,))
+    src, t = f"{scratch}/source/*/*.parquet", Tables(spark, sf0001)
+    found = {}
+    for k in (1, 0, 2):
+        part = t.log.where(F.col(column) % 3 == k)
+        part.unionByName(part.where("offset % 5 = 0")).coalesce(1).write.parquet(f"{scratch}/source/part={k}")
+        for job in (jobs.stream_late_records, jobs.silent_meters, jobs.unpaid_orders):
+            found[job] = job(spark, sf0001, folders=jobs.StreamFolders(f"{scratch}/{job.__name__}"), source=src)
+    want = late_records(distinct_records(t.log))
+    _same(found[jobs.stream_late_records], want, want.columns)
+    for job, expected in ((jobs.silent_meters, _silences(t)), (jobs.unpaid_orders, _unpaid(t))):
+        got = [tuple(r) for r in found[job].collect()]
+        assert sorted(got) == sorted(expected) and expected
+
+
 @pytest.mark.parametrize("column", ["partition", "offset"])
 def test_streams_do_not_depend_on_how_the_log_is_split(spark, sf0001, scratch, column):
     """Restarts with default arguments, with files split by partition or with interleaved offsets, equal the batch."""
