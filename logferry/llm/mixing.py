@@ -13,6 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from logferry.llm.shared import written
+from logferry.llm.sieve import separate
 from logferry.llm.texts import WORD
 
 #: Arrival times are first summed in this many slices, so that only one slice a source is sorted.
@@ -157,15 +158,31 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, **targets: ob
 
 
 def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, **targets: object) -> DataFrame:
-    """The mix itself: the rows of ``docs`` with their columns, each as often as the mix takes it."""
+    """The mix itself: the rows of ``docs`` with their columns, each as often as the mix takes it.
+
+    A document without a weight, and of one row, is judged where it is, by its size and its source's cuts.
+    Only documents that may have to be taken more or less often than that are shuffled.
+    """
     items = _items(docs, quality)
     cuts = source_cuts(items, source_targets(items, **targets))
-    times = items.join(cuts, items["source"].eqNullSafe(cuts["source"])) \
-        .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(times_taken()).alias("times")).where("times > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    whole = docs.select(F.struct("*").alias("document"))
-    return whole.join(times, F.col("document.doc_id").eqNullSafe(F.col("taken_id"))) \
-        .select("document", copies.alias("copy")).select("document.*")
+    alone = items.withColumns({"document_size": F.col("size"), "arrival": arrival_time(F.col("doc_id"), F.lit(1.0))})
+    judged = [rows.join(cuts, rows["source"].eqNullSafe(cuts["source"])).select("doc_id", times_taken().alias(name))
+              for rows, name in ((items, "times"), (alone, "alone"))]
+    others = written(judged[0].unionByName(judged[1], allowMissingColumns=True).groupBy(F.col("doc_id").alias("known_id")).agg(
+        F.max("times").alias("times"), F.min("alone").alias("least"), F.max("alone").alias("most"))
+        .where("times != least or times != most").select("known_id", "times"))
+    looked_up, in_place = separate(docs, others.select("known_id"))
+
+    def sized(rows: DataFrame) -> DataFrame:
+        whole = rows.select(F.struct("*").alias("document"))
+        size = F.coalesce(F.regexp_count(F.col("document.text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+        return whole.withColumns({"document_size": size, "arrival": arrival_time(F.col("document.doc_id").cast("long"), F.lit(1.0))}) \
+            .join(cuts, F.col("document.source").cast("string").eqNullSafe(cuts["source"])).select("document", times_taken().alias("alone"))
+
+    corrected = sized(looked_up).join(others, F.col("document.doc_id").eqNullSafe(F.col("known_id")), "left") \
+        .select("document", F.coalesce("times", "alone").alias("times"))
+    taken = sized(in_place).select("document", F.col("alone").alias("times")).unionByName(corrected).where("times > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("document.*")
 
 
 def quality_weights(labels: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from logferry.llm.components import connected_components, matrix_groups
 from logferry.llm.shared import written
+from logferry.llm.sieve import separate
 from logferry.llm.texts import Shingles, mix, shingles, text_blocks
 
 BANDS, ROWS = 24, 5
@@ -172,22 +173,24 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document of smallest doc_id stays, once.
 
     A row goes if its own doc_id and text are a copy, so an exact copy does not take along another
-    text of the same doc_id.  Texts without words and rows without a doc_id stay.
+    text of the same doc_id.  Texts without words and rows without a doc_id stay.  Only rows that may
+    have to go are shuffled.
     """
     classes = written(near_copies(docs)).where("digest is not null and doc_id is not null") \
         .groupBy(F.col("doc_id").alias("known_id"), F.col("digest").alias("known_digest")) \
         .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
     found = written(classes.where("not kept or rows > 1"))
     copies, repeated = found.where("not kept"), found.where("kept")
+    docs, untouched = separate(docs, found.select("known_id"))
 
     def same(table: DataFrame) -> Column:
         return (docs["doc_id"] == table["known_id"]) & (F.unhex(F.md5(docs["text"])) == table["known_digest"])
 
     kept = docs.join(copies, same(copies), "left_anti")
     if repeated.isEmpty():
-        return kept
+        return untouched.unionByName(kept)
     again = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, same(repeated), "left_anti").unionByName(again)
+    return untouched.unionByName(kept.join(repeated, same(repeated), "left_anti")).unionByName(again)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
