@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.functions.decode import is_json_object, value_text
+from logferry.functions.decode import is_json_object, union_fields, value_text
 from logferry.operators.cleaning import first_per_key
 from logferry.plans import schedule
 from logferry.plans.all_topics import keyed_records, load_groups
@@ -27,7 +27,7 @@ from logferry.sinks.tables import (Lake, add_new_columns, align_to_table, descri
 from logferry.sinks.tables import append as append_rows
 from logferry.sinks.tables import ensure_table as create_if_absent
 from logferry.sources.log_table import COORDINATES, distinct_records, for_topics, records_between, scan_window
-from logferry.specs import JobSpec, spec_from_json, versions_of
+from logferry.specs import JobSpec, spec_at, spec_from_json, versions_of
 from logferry.tables import Tables
 
 ORDERS = "shop.orders"
@@ -67,8 +67,7 @@ def ingest_window(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     spec_table = next(s.table for s in t.specs if s.topic == topic)
     if result.status != "loaded":
         return window_batch(t.log, t.specs, topic, start, end, processed_at).limit(0)
-    batch_cols = window_batch(t.log, t.specs, topic, start, end).columns
-    return lake.read(spec_table).select(*batch_cols)
+    return lake.read(spec_table).select(*spec_at(t.specs, topic, start).field_names, *OUTPUT_TAIL)
 
 
 def load_with_job_config(spark: SparkSession, tables_dir: str, topic: str = "shop.payments",
@@ -161,8 +160,8 @@ def ingest_intervals(spark: SparkSession, tables_dir: str, topic: str = ORDERS,
     counts = counts_all(t, span_start, span_end, [topic]).withColumn("event_date", F.to_date("window_start"))
     create_if_absent(lake, name + "_counts", counts)
     append_rows(lake, name + "_counts", counts)
-    cols = ingest_intervals_rows(t, topic, span_start, span_end).drop("window_start").columns
-    return lake.read(name).select(*cols)
+    declared = union_fields([s for s in versions_of(t.specs, topic) if s.valid])
+    return lake.read(name).select(*[f.name for f in declared], *OUTPUT_TAIL)
 
 
 def ingest_topics(spark: SparkSession, tables_dir: str, start: str = "2025-02-10 00:00:00",

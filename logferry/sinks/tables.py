@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logferry.operators.cleaning import first_per_key
+from logferry.session import cut_lineage
 
 PARTITION_COLUMN = "event_date"
 TARGET_FILE_BYTES = 134_217_728
@@ -313,7 +314,7 @@ def merge_by_coordinates(lake: Lake, name: str, batch: DataFrame,
     """
     add_new_columns(lake, name, batch)
     table = lake.read(name)
-    batch = align_to_table(lake, name, batch)
+    batch = cut_lineage(align_to_table(lake, name, batch))  # read several times below, but computed once
     batch_keys = batch.select(*keys)
     if removed is not None:
         batch_keys = batch_keys.unionByName(removed.select(*keys))
@@ -404,8 +405,7 @@ def merge_first_by_keys(lake: Lake, name: str, batch: DataFrame, keys: list[str]
     ensure_table(lake, name, batch)
     add_new_columns(lake, name, batch)
     table = lake.read(name)
-    batch = align_to_table(lake, name, batch)
-    best = first_per_key(batch, keys)
+    best = cut_lineage(first_per_key(align_to_table(lake, name, batch), keys))
     bkeys = best.select(*[F.col(quote(k)).alias("_k_" + k) for k in keys]).distinct()
     match = [table[quote(k)].eqNullSafe(bkeys["_k_" + k]) for k in keys]
     rivals = table.join(bkeys, match, "left_semi")
