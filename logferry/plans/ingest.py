@@ -370,8 +370,8 @@ def reload_slots(spark: SparkSession, t: Tables, slots: DataFrame, lake: Lake,
             .join(F.broadcast(mine), "window_start", "left_semi")
         name = valid[-1].table
         first_cols = [f.name for f in valid[0].fields] + OUTPUT_TAIL
-        create_if_absent(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
-        if merge:
+        created = create_if_absent(lake, name, rows.select(*[c for c in rows.columns if c in first_cols]))
+        if merge and not created:  # a new table holds nothing to merge with
             merge_by_coordinates(lake, name, rows.drop("window_start"))
         else:
             append_rows(lake, name, rows.drop("window_start"))
