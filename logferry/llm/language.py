@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logferry.llm.shared import written
 from logferry.llm.texts import TextBlock, text_blocks
 
 UNKNOWN = "und"
@@ -105,38 +106,40 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 
 
 def cut_windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of the texts of a block, padded with zero bytes, and where each text's begin."""
-    sizes = np.diff(block.offsets)
-    counts = np.maximum(1, -(-sizes // WINDOW))
-    first = np.cumsum(counts) - counts
-    starts = np.repeat(block.offsets[:-1] - first * WINDOW, counts) + np.arange(counts.sum()) * WINDOW
+    """The text that each window of a block belongs to, and where the window starts in the block's bytes."""
+    counts = np.maximum(1, -(-np.diff(block.offsets) // WINDOW))
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return text, block.offsets[text] + place * WINDOW
+
+
+def window_bytes(block: TextBlock, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bytes of some windows, padded with zeros behind the end of their text."""
     at = starts[:, None] + np.arange(WINDOW)
-    inside = at < np.repeat(block.offsets[1:], counts)[:, None]
     data = block.data if len(block.data) else np.zeros(1, np.uint8)
-    return np.where(inside, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8), first
+    return np.where(at < block.offsets[text + 1][:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8)
 
 
 def fit_network(labelled: DataFrame, texts_per_language: int = 500, windows_per_text: int = 3,
-                most_languages: int = 200) -> ByteNetwork | None:
+                most_texts: int = 100_000) -> ByteNetwork | None:
     """Train on a bounded sample of ``labelled`` (doc_id, text, lang); None if there is nothing to learn from.
 
-    The sample holds about ``texts_per_language`` texts of each of the ``most_languages`` most
-    frequent languages, chosen by a hash of doc_id, and up to ``windows_per_text`` windows spread
-    over each text.
+    The sample holds texts of every language, chosen by a hash of doc_id: about ``texts_per_language``
+    of each, or fewer where there are so many languages that these would be over ``most_texts``.  Of
+    each text it takes up to ``windows_per_text`` windows spread over it.
     """
     usable = labelled.where("lang is not null and text is not null and length(text) > 0")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not counts:
+    counts = written(usable.groupBy("lang").count())
+    languages = sorted(row["lang"] for row in counts.select("lang").collect())
+    if not languages:
         return None
-    languages = sorted(row["lang"] for row in counts)
-    part = F.create_map(*[F.lit(x) for row in counts for x in (
-        row["lang"], min(1.0, texts_per_language / row["count"]))])
+    wanted = min(texts_per_language, max(1, most_texts // len(languages)))
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11)) / F.lit(2.0**53)
     starts = F.transform(F.sequence(F.lit(0), F.lit(windows_per_text - 1)), lambda i: (
         F.floor(i * F.greatest(F.length("text") - WINDOW, F.lit(0)) / max(1, windows_per_text - 1)) + 1).cast("int"))
     cuts = F.array_distinct(F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(WINDOW))))
-    rows = usable.where(F.col("lang").isin(languages)).where(chance < part[F.col("lang")]) \
-        .select("doc_id", "lang", cuts.alias("cuts")).limit(2 * texts_per_language * len(languages)).collect()
+    rows = usable.select("doc_id", "lang", "text").join(counts, "lang").where(chance * F.col("count") < wanted) \
+        .select("doc_id", "lang", cuts.alias("cuts")).limit(2 * wanted * len(languages)).collect()
     rows = sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"], r["cuts"]))
     texts = [(cut.encode()[:WINDOW], r["lang"]) for r in rows for cut in r["cuts"]]
     texts += [(text[:len(text) // 6], lang) for text, lang in texts[::3]]  # short texts exist as well
@@ -150,11 +153,12 @@ def fit_network(labelled: DataFrame, texts_per_language: int = 500, windows_per_
 def _predicted(texts: pa.Array, network: ByteNetwork) -> Iterator[tuple[int, list[str], np.ndarray]]:
     """Blocks of consecutive texts: the first one's place, and the language and score of each."""
     for block in text_blocks(texts):
-        windows, first = cut_windows(block)
-        each = np.concatenate([network.probabilities(windows[i:i + 128])
-                               for i in range(0, len(windows), 128)]).astype(np.float64)
-        counts = np.diff(np.append(first, len(windows)))
-        mean = np.add.reduceat(each, first) / counts[:, None]
+        text, starts = cut_windows(block)
+        mean = np.zeros((len(block), len(network.languages)))
+        for i in range(0, len(text), 128):
+            some = slice(i, i + 128)
+            np.add.at(mean, text[some], network.probabilities(window_bytes(block, text[some], starts[some])))
+        mean /= np.bincount(text, minlength=len(block))[:, None]
         best = mean.argmax(axis=1)
         known = np.diff(block.offsets) > 0
         score = np.where(known, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0)

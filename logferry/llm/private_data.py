@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers that are written
 out in full.  Other mentions of digits or addresses are uncertain: the second mention of a phone
-number may lack its country code.  All mentions of a document form a chain; mentions that repeat
-or resemble each other are linked across any distance.  Message passing over chain and links
-gives each mention the probability of every kind, so that equal things get equal labels.
+number may lack its country code.  All mentions of a document form a chain; mentions of one value
+are linked across any distance through a node that stands for the value.  Message passing over
+chain and links gives each mention the probability of every kind, so that equal things get equal
+labels.
 """
 
 from __future__ import annotations
@@ -122,43 +123,57 @@ class SkipChain:
     chain: np.ndarray
     skip: float
 
-    def label_probabilities(self, line: list[Mention], rounds: int = 8) -> np.ndarray:
-        """Loopy sum-product message passing; mentions that a pattern decided keep their label.
+    def potentials(self, line: list[Mention]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The field of a document: scores of each node's labels, linked nodes, and scores of each link's labels.
 
-        Look-alikes are linked each to the one before it, so a document of n mentions has at most
-        2n links however often something repeats.
+        The first nodes are the mentions.  Every value that is repeated and undecided somewhere has
+        one more node, which all its mentions are linked to, so that distance doesn't matter.
+        Repeats of a value aren't independent evidence: its undecided mentions share one vote, and
+        the doubt counts once for all of them.
         """
         n, k = len(line), len(_LABELS)
-        own = np.stack([self.unary[:, list(m.features)].sum(axis=1) for m in line])
+        groups: dict[str, list[int]] = defaultdict(list)
+        for i, m in enumerate(line):
+            groups[m.same].append(i)
+        vote, own, shared = np.ones(n), np.zeros((n, k)), []
+        links, scores = [], []
+        for members in groups.values():
+            undecided = [i for i in members if line[i].label < 0]
+            vote[undecided] = 1 / max(1, len(undecided))
+            if undecided and len(members) > 1:
+                links += [(i, n + len(shared)) for i in members]
+                scores += [np.eye(k) * self.skip] * len(members)
+                shared.append(np.eye(k)[0] * _DOUBT)
+            else:
+                own[undecided, 0] = _DOUBT
         for i, m in enumerate(line):
             if m.label >= 0:
                 own[i] = np.where(np.arange(k) == m.label, 0.0, -50.0)
             else:
-                own[i] = np.log(_softmax(own[i]) + 1e-6)
-                own[i, 0] += _DOUBT
-        links = [(i - 1, i, self.chain) for i in range(1, n)]
-        last: dict[str, int] = {}
-        for i, m in enumerate(line):
-            if m.same in last:
-                links.append((last[m.same], i, np.eye(k) * self.skip))
-            last[m.same] = i
-        if not links:
-            return _softmax(own)
-        a, b = np.array([x[:2] for x in links]).T
-        pair = np.stack([x[2] for x in links])
-        to_b, to_a = np.zeros((len(links), k)), np.zeros((len(links), k))
-        for _ in range(rounds):
-            belief = own.copy()
-            np.add.at(belief, b, to_b)
-            np.add.at(belief, a, to_a)
+                own[i] += vote[i] * np.log(_softmax(self.unary[:, list(m.features)].sum(axis=1)) + 1e-6)
+            if i and m.same != line[i - 1].same:
+                links.append((i - 1, i))
+                scores.append(self.chain * min(vote[i - 1], vote[i]))
+        return np.vstack([own, *shared]), np.array(links, int).reshape(-1, 2), np.array(scores).reshape(-1, k, k)
+
+    def label_probabilities(self, line: list[Mention], rounds: int = 100) -> np.ndarray:
+        """Loopy sum-product message passing, until messages settle; mentions that a pattern decided keep their label."""
+        own, links, pair = self.potentials(line)
+        a, b = links.T
+        to_b, to_a = np.zeros((len(links), len(_LABELS))), np.zeros((len(links), len(_LABELS)))
+        belief = own
+        for _ in range(rounds if len(links) else 0):
             new_b = np.logaddexp.reduce(pair + (belief[a] - to_a)[:, :, None], axis=1)
             new_a = np.logaddexp.reduce(pair + (belief[b] - to_b)[:, None, :], axis=2)
-            to_b = 0.5 * to_b + 0.5 * (new_b - new_b.max(axis=1, keepdims=True))
-            to_a = 0.5 * to_a + 0.5 * (new_a - new_a.max(axis=1, keepdims=True))
-        belief = own.copy()
-        np.add.at(belief, b, to_b)
-        np.add.at(belief, a, to_a)
-        return _softmax(belief)
+            new_b = 0.5 * to_b + 0.5 * (new_b - new_b.max(axis=1, keepdims=True))
+            new_a = 0.5 * to_a + 0.5 * (new_a - new_a.max(axis=1, keepdims=True))
+            change = max(np.abs(new_b - to_b).max(), np.abs(new_a - to_a).max())
+            to_b, to_a, belief = new_b, new_a, own.copy()
+            np.add.at(belief, b, to_b)
+            np.add.at(belief, a, to_a)
+            if change < 1e-5:
+                break
+        return _softmax(belief[:len(line)])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -116,6 +117,8 @@ def test_languages_are_told_apart_on_unseen_texts(spark, odd_documents):
     right = language.predict_languages(docs, network).join(unseen, "doc_id").select(F.avg((
         F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.9
+    many = documents(spark, [(i, f"text {i}", f"l{i // 2}") for i in range(600)])
+    assert len(language.fit_network(many, texts_per_language=1, windows_per_text=2).languages) == 300
     odd = language.predict_languages(odd_documents, network).collect()
     assert len(odd) == 8 and {r["doc_id"] for r in odd if r["lang_pred"] == "und"} == {1, 2, 3}
     assert all(0 <= r["score"] <= 1 for r in odd)
@@ -153,6 +156,41 @@ def test_private_data(spark, odd_documents):
     assert len(odd) == 8 and {r["spans"] for r in odd} == {""}
 
 
+@pytest.fixture(scope="module")
+def phone_model():
+    """Learnt from made-up numbers and addresses."""
+    texts = [f"ring +1 (456) 555-{2000 + i} or mail me{i}@a.example, card 4337166598464399, host 10.0.0.{i}"
+             for i in range(40)]
+    return private_data.fit_chain([private_data.mentions(t, private_data.base_spans(t)) for t in texts])
+
+
+@pytest.mark.parametrize("between", [" or ", " then 10.0.0.7 and ", " order 7654321, ", " id 8812345678 and 99123456 "])
+def test_repeated_numbers_are_found_however_often(phone_model, between):
+    """A made-up number, written once with its country code and then many times without it."""
+    for times in [*range(1, 12), 50, 400]:
+        text = "ring +1 (456) 555-2001" + f"{between}456 555-2001" * times
+        _, spans = private_data.find_spans(text, phone_model)
+        assert sum(text[a:b].endswith("555-2001") and kind == "phone" for a, b, kind in spans) == times + 1
+        assert all(text[a:b].endswith("555-2001") or kind == "ip" for a, b, kind in spans)
+        alone = f"{between}456 555-2001" * times
+        base, spans = private_data.find_spans(alone, phone_model)
+        assert spans == base
+
+
+def test_message_passing_equals_enumeration(phone_model):
+    """Probabilities of short chains with made-up numbers, against the sum over all labellings."""
+    for text in ["ring +1 (456) 555-2001 or 456 555-2001 or 456 555-2001", "456 555-2001, 10.0.0.1, 7654321 and 12345678"]:
+        line = private_data.mentions(text, private_data.base_spans(text))
+        own, links, pair = phone_model.potentials(line)
+        want = np.zeros_like(own)
+        for labels in itertools.product(range(own.shape[1]), repeat=len(own)):
+            score = sum(own[i, x] for i, x in enumerate(labels)) + sum(
+                scores[labels[a], labels[b]] for (a, b), scores in zip(links, pair, strict=True))
+            want[range(len(own)), labels] += np.exp(score)
+        want = (want / want.sum(axis=1, keepdims=True))[:len(line)]
+        assert np.abs(phone_model.label_probabilities(line) - want).max() < 1e-3
+
+
 @pytest.mark.parametrize("share", [1.5, 0.4])
 def test_mix_reaches_its_targets(spark, odd_documents, share):
     rng = random.Random(7)
