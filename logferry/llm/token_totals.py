@@ -94,10 +94,15 @@ class TokenTotals:
             .where("documents != 0 or tokens != 0")
 
 
+def new_totals(spark: SparkSession) -> TokenTotals:
+    """Empty totals in a new folder that every machine of the cluster can read."""
+    root = checkpoint_root(spark) or scratch_root(spark)
+    return TokenTotals(spark, f"{root.rstrip('/')}/token-totals-{uuid.uuid4().hex}")
+
+
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals after loading all ``documents`` as one batch into a new set of totals."""
-    root = checkpoint_root(spark) or scratch_root(spark)
-    totals = TokenTotals(spark, f"{root.rstrip('/')}/token-totals-{uuid.uuid4().hex}")
+    totals = new_totals(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     totals.commit("initial-load", count_tokens(docs, rank_file(), RANK_FILE.partition(".")[0]))
     return totals.totals()

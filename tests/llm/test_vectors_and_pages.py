@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from logferry.llm.components import connected_components
-from logferry.llm.page_text import extract_text
+from logferry.llm.page_text import extract_text, main_text
 from logferry.llm.similar_vectors import similar_vectors
 from logferry.llm.top_k import top_k
 
@@ -86,3 +88,26 @@ def test_names_of_the_layout_do_not_hide_the_article(spark, wrapper):
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {
         i: f"Long text of the story, number {i}, with many words in it." for i in range(5)}
+
+
+@pytest.mark.parametrize("notice", [
+    "<p>We value your privacy, see our terms.</p>", "<div class='c3'>Now <b>half</b> price &amp; free</div>",
+    "<section><span>Read more in our app</span></section>"])
+def test_lines_that_all_pages_repeat_are_left_out(spark, notice):
+    """Eight pages of a host with the same line inside the article, and eight copies of one page."""
+    page = "<html><body><article><h1>Story {0}</h1><p>Text of story {0}, quite long.</p>{1}<p>It ends {0}.</p></article></body></html>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, notice)) for i in range(8)]
+    rows += [(10 + i, f"https://b.example/{i}", page.format("x", "<p>Same</p>")) for i in range(8)]
+    rows += [(20 + i, f"https://c.example/{i}", page.format(i, notice if i < 3 else "")) for i in range(8)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i} Text of story {i}, quite long. It ends {i}." for i in [*range(8)])
+    assert all(got[10 + i] == "Story x Text of story x, quite long. Same It ends x." for i in range(8))
+    assert all(len(got[20 + i]) > len(got[i]) for i in range(3))
+
+
+@pytest.mark.parametrize("part", ["<b ", "<script ", "<p>x", "<b>x", "<b>x</i>", "<b \">\" ", "<!-- ", "<a title='", "<div>x<li></li>",
+                                  "</script ", "<", "<p class='ad'>x", "<title>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.perf_counter()
+    main_text(part * (1_000_000 // len(part)) + "<p>end", None)
+    assert time.perf_counter() - started < 15
