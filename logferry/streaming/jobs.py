@@ -1,8 +1,8 @@
 """Streaming jobs over the log: late-data routing, volumes, all-time dedup and the window load.
 
 Each job runs its streaming query until the available input is consumed
-(``availableNow``) and returns the table it maintains.  Run again with the same
-folders, a job resumes from its checkpoint.
+(``availableNow``), takes in all that is new at once and returns the table it
+maintains.  Run again with the same folders, a job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinat
 from logferry.sources.log_table import COORDINATES, arrivals_in_span, window_start_of
 from logferry.specs import versions_of
 from logferry.streaming.arrival_log import ArrivalLog, Reports
-from logferry.streaming.log_stream import read_log_stream, run_to_end, window_volumes
+from logferry.streaming.log_stream import Inbox, read_if_written, read_log_stream, run_to_end, window_volumes
 from logferry.tables import Tables
 
 SPAN_START, SPAN_END = "2025-02-03 00:00:00", "2025-02-17 00:00:00"
@@ -185,9 +185,9 @@ def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "io
 class WindowLoader:
     """Loads arrival windows of one topic from a stream, and corrects them when more records turn up.
 
-    Every micro-batch's records are staged.  A window is complete when every
-    partition seen has moved past its end, or when the caller says that the
-    log has ended.  A complete window is decoded with its own spec version,
+    Every micro-batch's records are staged, and ``flush`` loads what they complete.
+    A window is complete when every partition seen has moved past its end, or
+    when the caller says that the log has ended.  A complete window is decoded with its own spec version,
     cleaned and appended to the table; dropped records go to a quarantine table.
 
     For each loaded window a count and a checksum of its records are kept.
@@ -209,20 +209,13 @@ class WindowLoader:
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.f.staged}/batch={batch_id}")
-        self.flush(final=False)
-
-    def _read(self, path: str) -> DataFrame | None:
-        """A table of the job, or None if it has not been written yet."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return self.spark.read.parquet(path) if files.exists(folder) else None
 
     def flush(self, final: bool) -> None:
         """Load every complete window whose records differ from those last loaded.
 
         To decide, only coordinates and timestamps of the staged records are read.
         """
-        staged = self._read(self.f.staged)
+        staged = read_if_written(self.spark, self.f.staged)
         if staged is None:
             return
         narrow = staged.select(*COORDINATES, "timestamp")
@@ -233,7 +226,7 @@ class WindowLoader:
                 .agg(F.min("high").alias("frontier"))
             windows = windows.join(F.broadcast(frontier), F.expr(
                 "window_start + INTERVAL 10 MINUTES <= frontier")).drop("frontier")
-        done = self._read(f"{self.f.progress}/done")
+        done = read_if_written(self.spark, f"{self.f.progress}/done")
         if done is not None:
             last = done.groupBy("window_start").agg(F.max_by(F.struct("records", "checksum"), "loaded_at").alias("last"))
             windows = windows.join(last, "window_start", "left").where(
@@ -242,7 +235,7 @@ class WindowLoader:
         windows = self.spark.createDataFrame(windows.collect(), "window_start timestamp, records long, checksum long")
         if windows.isEmpty():
             return
-        started = self._read(f"{self.f.progress}/started")
+        started = read_if_written(self.spark, f"{self.f.progress}/started")
         again = started is not None and not windows.join(started, "window_start", "left_semi").isEmpty()
         windows.select("window_start").write.mode("append").parquet(f"{self.f.progress}/started")
         span = windows.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")).first()
@@ -297,21 +290,20 @@ class WindowLoader:
 
 
 def _stream_load(spark: SparkSession, tables_dir: str, topic: str, folders: StreamFolders | None,
-                 source: str | None, max_files_per_trigger: int, span_start: str,
+                 source: str | None, max_files_per_trigger: int | None, span_start: str,
                  span_end: str, end_of_log: bool) -> WindowLoader:
     t = Tables(spark, tables_dir)
     f = _folders(spark, folders)
     loader = WindowLoader(spark, t, topic, f, span_start, span_end)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
     run_to_end(stream.where(F.col("topic") == topic).writeStream.foreachBatch(loader.stage), f.checkpoint)
-    if end_of_log:
-        loader.flush(final=True)
+    loader.flush(final=end_of_log)
     return loader
 
 
 def stream_ingest_log(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                       folders: StreamFolders | None = None, source: str | None = None,
-                      max_files_per_trigger: int = 1, span_start: str = SPAN_START,
+                      max_files_per_trigger: int | None = None, span_start: str = SPAN_START,
                       span_end: str = SPAN_END, end_of_log: bool = True) -> DataFrame:
     """Load a topic from the streamed log in 10-minute arrival windows; return the table.
 

@@ -25,13 +25,21 @@ LOG_SCHEMA = T.StructType([
         T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
 ])
 
+#: A micro-batch takes files up to this size, so that many small files don't become as many jobs.
+MICRO_BATCH_BYTES = 1 << 30
+
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                     schema: T.StructType = LOG_SCHEMA) -> DataFrame:
-    """The log as a stream of Parquet record files under ``path`` (a folder or glob)."""
+    """The log as a stream of Parquet record files under ``path`` (a folder or glob).
+
+    Micro-batches are cut by size, or by number of files if that is given.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     return reader.parquet(path)
 
 
@@ -42,6 +50,39 @@ def run_to_end(query_writer, checkpoint: str):
     return query
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder of a job, or None if it has not been written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if files.exists(folder) else None
+
+
+class Inbox:
+    """Records that a stream has delivered, kept by micro-batch until the job has taken them in.
+
+    Micro-batches are only written.  The job then takes in all new ones at once, so that its work follows
+    the records and not the number of files they came in.  What was not marked as taken, because the job
+    stopped before, is new again in the next run.
+    """
+
+    def __init__(self, spark: SparkSession, staged: str, progress: str):
+        self.spark, self.staged, self.marks = spark, staged, f"{progress}/taken"
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.staged}/batch={batch_id}")
+
+    def records(self) -> DataFrame:
+        return self.spark.read.parquet(self.staged)
+
+    def new(self) -> DataFrame:
+        marks = read_if_written(self.spark, self.marks)
+        taken = None if marks is None else marks.agg(F.max("batch")).first()[0]
+        return self.records() if taken is None else self.records().where(F.col("batch") > taken)
+
+    def mark_taken(self) -> None:
+        self.records().agg(F.max("batch").alias("batch")).coalesce(1).write.mode("append").parquet(self.marks)
+
+
 def window_volumes(records: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Records and value bytes per topic and record-time window, repeats counted once."""
     return (distinct_records(records).groupBy("topic", F.window("timestamp", width).alias("w"))

@@ -180,3 +180,14 @@ def test_window_load_recovers_from_a_crash_between_append_and_mark(spark, sf0001
     want = interval_batches(t.log, t.specs, "shop.orders", ingest.SPAN_START, ingest.SPAN_END)
     cols = [c for c in got.columns if c != "processed_at"]
     _same(got, want, cols)
+
+
+@pytest.mark.parametrize("job, owner, step", [
+    (jobs.stream_ingest_log, jobs.WindowLoader, "_load"),
+])
+def test_a_run_takes_its_records_in_once_however_many_files_hold_them(spark, sf0001, scratch, monkeypatch, job, owner, step):
+    Tables(spark, sf0001).log.repartition(3).write.parquet(f"{scratch}/source")
+    calls, real = [], getattr(owner, step)
+    monkeypatch.setattr(owner, step, lambda *a, **k: calls.append(step) or real(*a, **k))
+    got = job(spark, sf0001, folders=jobs.StreamFolders(f"{scratch}/job"), source=f"{scratch}/source/*.parquet", max_files_per_trigger=1)
+    assert len(calls) == 1 and not got.isEmpty()
