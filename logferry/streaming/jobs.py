@@ -18,7 +18,7 @@ from logferry.functions.decode import is_json_object, value_text
 from logferry.operators.log_profiles import lagging
 from logferry.plans.load import (OUTPUT_TAIL, decode_records, derive_columns, transform_versions,
                                  version_column)
-from logferry.session import scratch_root
+from logferry.session import cut_lineage, scratch_root
 from logferry.sinks.tables import Lake, append, ensure_table, merge_by_coordinates, merge_first_by_keys
 from logferry.sources.log_table import COORDINATES, arrivals_in_span, window_start_of
 from logferry.specs import versions_of
@@ -252,7 +252,8 @@ class WindowLoader:
         ver = version_column(self.versions, F.col("window_start"))
         rows = rows.withColumn("_version", ver).where(
             F.col("_version").isin([s.version for s in self.valid]))
-        loaded = transform_versions(rows, self.valid, F.col("_version"), scope=("window_start",))
+        # Both tables need it: one takes these rows, the other all that are not among them.
+        loaded = cut_lineage(transform_versions(rows, self.valid, F.col("_version"), scope=("window_start",)))
         first_cols = [f.name for f in self.valid[0].fields]
         ensure_table(self.lake, self.table,
                      loaded.select(*[c for c in loaded.columns if c in first_cols],
@@ -268,19 +269,14 @@ class WindowLoader:
 
         write(self.lake, self.table, loaded.drop("window_start"))
         spec = self.valid[-1]
-        keyed = decode_records(rows, self.valid, F.col("_version"), keep=("window_start",))
         nokey = F.col(spec.primary_key).isNull() if spec.primary_key else F.lit(False)
         text = value_text(F.col("value"))
-        raw = rows.select(F.col("partition").alias("kafka_partition"),
-                          F.col("offset").alias("kafka_offset"),
-                          F.col("timestamp").alias("kafka_timestamp"),
-                          F.col("value").isNull().alias("_tomb"), text.alias("value_text"),
-                          is_json_object(text).alias("_object"))
-        flags = keyed.select("kafka_partition", "kafka_offset", nokey.alias("_nokey"))
+        raw = rows.select("*", text.alias("_text")).withColumn("_object", is_json_object(F.col("_text")))
+        keyed = decode_records(raw, self.valid, F.col("_version"), keep=("_text", "_object"))
         kept = loaded.select("kafka_partition", "kafka_offset", F.lit(True).alias("_kept"))
-        joined = raw.join(flags, ["kafka_partition", "kafka_offset"]) \
-            .join(kept, ["kafka_partition", "kafka_offset"], "left")
-        reason = (F.when(F.col("_kept"), None).when(F.col("_tomb"), "tombstone").when(~F.col("_object"), "unparseable")
+        joined = keyed.select("kafka_partition", "kafka_offset", "kafka_timestamp", F.col("_text").alias("value_text"), "_object",
+                              nokey.alias("_nokey")).join(kept, ["kafka_partition", "kafka_offset"], "left")
+        reason = (F.when(F.col("_kept"), None).when(F.col("value_text").isNull(), "tombstone").when(~F.col("_object"), "unparseable")
                   .when(F.col("_nokey"), "missing_key").when(F.col("_kept").isNull(), "duplicate"))
         bad = (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
                .select("kafka_partition", "kafka_offset", "kafka_timestamp", "reason", "value_text",
@@ -318,7 +314,7 @@ def stream_ingest_log(spark: SparkSession, tables_dir: str, topic: str = "shop.o
 
 def stream_quarantine_bad_records(spark: SparkSession, tables_dir: str, topic: str = "shop.orders",
                                   folders: StreamFolders | None = None, source: str | None = None,
-                                  max_files_per_trigger: int = 1, span_start: str = SPAN_START,
+                                  max_files_per_trigger: int | None = None, span_start: str = SPAN_START,
                                   span_end: str = SPAN_END, end_of_log: bool = True) -> DataFrame:
     """The streamed load's quarantine table: every dropped record with its reason."""
     loader = _stream_load(spark, tables_dir, topic, folders, source, max_files_per_trigger,
