@@ -1,12 +1,13 @@
 """What a stream of records shows about arrival times, right for whatever order and files the records come in.
 
 The arrival time of a record is the greatest timestamp of its partition up to its offset, so a record
-that turns up late changes those after it.  Offsets are cut into blocks.  A micro-batch works out anew
-the blocks from the first one that it adds to, starting from the greatest timestamp of the blocks
+that turns up late changes those after it.  Offsets are cut into blocks.  Micro-batches are only kept,
+and once the stream has been read, the log catches up with all new ones together.  It works out anew
+the blocks from the first one that they add to, starting from the greatest timestamp of the blocks
 before, of which only one row each is read.  When a partition's records come in order, that is the
-newest block.  What the batch finds is written beside earlier findings, and readers take each block
-from the last batch that worked it out.  Nothing is ever changed or deleted, and a batch that is
-repeated after a failure writes the same again.
+newest block.  What is found is written beside earlier findings, under the number of the last
+micro-batch, and readers take each block from the last time that it was worked out.  Nothing is ever
+changed or deleted, and what is repeated after a failure writes the same again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logferry.sources.log_table import COORDINATES, distinct_records, prior_high
+from logferry.streaming.log_stream import read_if_written
 
 BLOCK_OFFSETS = 1 << 16
 
@@ -42,9 +44,19 @@ class ArrivalLog:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a micro-batch of records: coordinates, timestamp, and whatever columns ``find`` needs."""
+        """Keep a micro-batch of records: coordinates, timestamp, and whatever columns ``find`` needs."""
         self._write(batch.select("*", self.block), "records", batch_id)
-        new = self._read("records").where(F.col("batch") == batch_id)
+
+    def catch_up(self) -> None:
+        """Take in the records that came since the last time."""
+        starts, new = read_if_written(self.spark, f"{self.folder}/starts"), self._read("records")
+        if starts is not None:
+            new = new.where(F.col("batch") > F.lit(starts.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]))
+        batch_id = new.agg(F.max("batch")).first()[0]
+        if batch_id is None:
+            if starts is not None:
+                return
+            batch_id = -1  # nothing has come yet, and readers find empty tables
         self._write(new.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("high")), "highs", batch_id)
         highs = self._read("highs")
         # One row for each partition of the topics: a number that the broker sets, not the data.
@@ -61,7 +73,7 @@ class ArrivalLog:
         self._write(started.select("topic", "partition", "first_block"), "starts", batch_id)
 
     def findings(self) -> DataFrame:
-        """All findings that no later batch has worked out anew."""
+        """All findings that have not been worked out anew since."""
         later = Window.partitionBy("topic", "partition").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
         replaced = self._read("starts").withColumn("replaced_from", F.min("first_block").over(later)).drop("first_block")
         return self._read("findings").join(F.broadcast(replaced), ["topic", "partition", "batch"]).where(

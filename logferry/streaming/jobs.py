@@ -74,6 +74,7 @@ def _arrival_log(spark: SparkSession, records: DataFrame, folders: StreamFolders
     """Stream records into an arrival log until the available input is consumed."""
     log = ArrivalLog(spark, folders.staged, find)
     run_to_end(records.writeStream.foreachBatch(log.add), folders.checkpoint)
+    log.catch_up()
     return log
 
 
@@ -107,7 +108,7 @@ def silent_meters(spark: SparkSession, tables_dir: str, topic: str = "iot.meter-
 
 
 def unpaid_orders(spark: SparkSession, tables_dir: str, orders: str = "shop.orders", payments: str = "shop.payments", hours: int = 1,
-                  folders: StreamFolders | None = None, source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                  folders: StreamFolders | None = None, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Report orders for which no payment arrived within ``hours`` of their first record, before or after it.
 
     An order is judged once the payments have moved past that time.
