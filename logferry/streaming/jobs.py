@@ -79,7 +79,7 @@ def _arrival_log(spark: SparkSession, records: DataFrame, folders: StreamFolders
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None,
-                        source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Divert records more than ten minutes behind their partition into a late-data table."""
     Tables(spark, tables_dir)
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
