@@ -129,11 +129,11 @@ def unpaid_orders(spark: SparkSession, tables_dir: str, orders: str = "shop.orde
 
 
 def stream_window_volume(spark: SparkSession, tables_dir: str, folders: StreamFolders | None = None,
-                         source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records and bytes per topic and 10-minute record-time window, kept current as the log streams.
 
-    Coordinates and sizes of all records are staged, and each micro-batch
-    recounts the days it adds to.  So records count once however often they
+    Coordinates and sizes of all records are staged, and each run recounts the
+    days that its records add to.  So records count once however often they
     are exported, and in whatever order and files they arrive.
     """
     Tables(spark, tables_dir)
@@ -143,16 +143,14 @@ def stream_window_volume(spark: SparkSession, tables_dir: str, folders: StreamFo
     narrow = stream.select(*COORDINATES, "timestamp", F.octet_length("value").alias("value_bytes"),
                            F.to_date("timestamp").alias("day"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{f.staged}/batch={batch_id}")
-        staged = spark.read.parquet(f.staged)
-        days = [r["day"] for r in staged.where(F.col("batch") == batch_id).select("day").distinct().collect()]
-        if days:
-            volumes = window_volumes(staged.where(F.col("day").isin(days)))
-            volumes.withColumn("day", F.to_date("window_start")).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f.output)
-
-    run_to_end(narrow.writeStream.foreachBatch(publish), f.checkpoint)
+    inbox = Inbox(spark, f.staged, f.progress)
+    run_to_end(narrow.writeStream.foreachBatch(inbox.add), f.checkpoint)
+    days = [r["day"] for r in inbox.new().select("day").distinct().collect()]
+    if days:
+        volumes = window_volumes(inbox.records().where(F.col("day").isin(days)))
+        volumes.withColumn("day", F.to_date("window_start")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f.output)
+        inbox.mark_taken()
     return spark.read.parquet(f.output).drop("day")
 
 
