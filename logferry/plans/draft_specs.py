@@ -6,6 +6,8 @@ kind that a load would decode it as, and kinds are counted by topic and field.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,26 @@ def field_kinds(text: Column) -> Column:
     Of a repeated name the last value counts.  A JSON null is of the kind ``null``.
     """
     entries = F.map_entries(F.from_json(text, "map<string, variant>"))
-    json_type, word = F.schema_of_variant, F.try_variant_get
-    kinds = F.transform(entries, lambda e: F.struct(e["key"].alias("name"), F.when(F.is_variant_null(e["value"]), "null")
-                        .when(json_type(e["value"]) == "BOOLEAN", "boolean").when(json_type(e["value"]) == "BIGINT", "long")
-                        .when(json_type(e["value"]).rlike("^(DOUBLE|FLOAT|DECIMAL)"), "double")
-                        .when((json_type(e["value"]) == "STRING") & word(e["value"], "$", "string").isin(NUMBER_WORDS), "double")
-                        .otherwise("string").alias("kind")))
-    return F.filter(kinds, lambda e, i: ~F.exists(F.slice(kinds, i + 2, F.size(kinds)), lambda later: later["name"] == e["name"]))
+    word = F.try_variant_get
+
+    def entry(e: Column, json_type: Column) -> Column:
+        return F.struct(e["key"].alias("name"), F.when(F.is_variant_null(e["value"]), "null")
+                        .when(json_type == "BOOLEAN", "boolean").when(json_type == "BIGINT", "long")
+                        .when(json_type.rlike("^(DOUBLE|FLOAT|DECIMAL)"), "double")
+                        .when((json_type == "STRING") & word(e["value"], "$", "string").isin(NUMBER_WORDS), "double")
+                        .otherwise("string").alias("kind"))
+
+    def last_of_each_name(kinds: Column) -> Column:
+        names = F.transform(kinds, lambda e: e["name"])
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), kinds).otherwise(
+            F.filter(kinds, lambda e, i: ~F.exists(F.slice(kinds, i + 2, F.size(kinds)), lambda later: later["name"] == e["name"])))
+
+    return _once(F.transform(entries, lambda e: _once(F.schema_of_variant(e["value"]), lambda t: entry(e, t))), last_of_each_name)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def draft_fields(log: DataFrame, least_share: float = 0.95) -> DataFrame:
@@ -43,16 +58,22 @@ def draft_fields(log: DataFrame, least_share: float = 0.95) -> DataFrame:
 
     The type is the simplest to which ``least_share`` of a field's non-null values decode.  Of names that
     differ by case only, the most frequent is kept, since a table can't hold both.  ``place`` is the
-    field's usual position in the payload.  Only names and kinds are shuffled, not payloads.
+    field's usual position in the payload.  Only names and kinds are shuffled, not payloads, and
+    payloads that agree in them are counted together.
     """
     with session_conf(log.sparkSession, spark__sql__variant__allowDuplicateKeys="true"):
-        kinds = log.select(*COORDINATES, field_kinds(value_text(F.col("value"))).alias("kinds")).where(F.col("kinds").isNotNull())
+        # Other values than objects go after the shuffle: a filter before it would parse every payload again.
+        kinds = distinct_records(log.select(*COORDINATES, field_kinds(value_text(F.col("value"))).alias("kinds"))).where(F.col("kinds").isNotNull())
         # An entry without a name counts the topic's objects in the same pass.
-        entries = distinct_records(kinds).select("topic", F.posexplode(F.concat(
+        entries = kinds.groupBy("topic", "kinds").agg(F.count(F.lit(1)).alias("n")).select("topic", "n", F.posexplode(F.concat(
             "kinds", F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit("object").alias("kind"))))).alias("place", "entry"))
+
+        def records(*kinds: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("entry.kind").isin(*kinds), F.col("n"))), F.lit(0))
+
         counts = cut_lineage(entries.groupBy("topic", F.col("entry.name").alias("field")).agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(F.col("entry.kind") != "null").alias("present"), F.avg("place").alias("place"),
-            *[F.count_if(F.col("entry.kind").isin(kinds)).alias(f"_{name}") for name, kinds in TYPE_KINDS.items()]))
+            F.sum("n").alias("records"), (F.sum("n") - records("null")).alias("present"), (F.sum(F.col("place") * F.col("n")) / F.sum("n")).alias("place"),
+            *[records(*kinds).alias(f"_{name}") for name, kinds in TYPE_KINDS.items()]))
     objects = counts.where(F.col("field").isNull()).select("topic", F.col("records").alias("objects"))
     best = F.min(F.struct((-F.col("records")).alias("order"), *[c for c in counts.columns if c not in ("topic", "records")]))
     named = counts.where(F.col("field").isNotNull()).groupBy("topic", F.lower("field")).agg(best.alias("best")).select("topic", "best.*")

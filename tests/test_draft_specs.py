@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -46,3 +47,11 @@ def test_written_configs_are_valid_specs(spark, sf0001, scratch):
         assert sorted(spec.field_names) == sorted(r["field"] for r in drafted if r["topic"] == topic)
         declared = [s for s in t.specs if s.topic == topic and s.valid]
         assert not declared or len(set(spec.field_names) & set(declared[-1].field_names)) >= len(declared[0].field_names)
+
+
+def test_wide_payloads_are_parsed_once(spark):
+    payload = "{" + ", ".join(f'"f{i}": {i}' for i in range(2000)) + "}"
+    began = time.monotonic()
+    fields = _fields(spark, [payload] * 20)
+    assert len(fields) == 2000 and fields["f7"]["type"] == "long" and fields["f7"]["present"] == 20
+    assert time.monotonic() - began < 60  # parsing it again for each field takes minutes
