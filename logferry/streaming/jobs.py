@@ -156,11 +156,11 @@ def stream_window_volume(spark: SparkSession, tables_dir: str, folders: StreamFo
 
 def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "iot.meter-readings",
                           folders: StreamFolders | None = None, source: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a topic into a table holding each dedup key tuple once across all time.
 
-    Every micro-batch is merged into the table: for a key tuple, the first
-    record by (log time, partition, offset) wins whenever it arrives.  The
+    The new records of each run are merged into the table: for a key tuple, the
+    first record by (log time, partition, offset) wins whenever it arrives.  The
     table itself is the dedup state, so it survives restarts.
     """
     t = Tables(spark, tables_dir)
@@ -169,14 +169,12 @@ def stream_dedup_all_time(spark: SparkSession, tables_dir: str, topic: str = "io
     lake = f.lake(spark)
     name = spec.table
     stream = read_log_stream(spark, source or log_source(tables_dir), max_files_per_trigger)
-    records = stream.where(F.col("topic") == topic)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = derive_columns(decode_records(batch.dropDuplicates(["partition", "offset"]), [spec]),
-                                 spec)
-        merge_first_by_keys(lake, name, decoded, list(spec.dedup_keys))
-
-    run_to_end(records.writeStream.foreachBatch(merge), f.checkpoint)
+    records = stream.where(F.col("topic") == topic).select("partition", "offset", "timestamp", "value")
+    inbox = Inbox(spark, f.staged, f.progress)
+    run_to_end(records.writeStream.foreachBatch(inbox.add), f.checkpoint)
+    new = inbox.new().dropDuplicates(["partition", "offset"])
+    merge_first_by_keys(lake, name, derive_columns(decode_records(new, [spec]), spec), list(spec.dedup_keys))
+    inbox.mark_taken()
     return lake.read(name).select(*spec.field_names, "kafka_timestamp", "kafka_partition",
                                   "kafka_offset")
 

@@ -189,6 +189,7 @@ def test_window_load_recovers_from_a_crash_between_append_and_mark(spark, sf0001
     (jobs.stream_late_records, arrival_log, "prior_high"),
     (jobs.silent_meters, arrival_log, "prior_high"),
     (jobs.stream_window_volume, jobs, "window_volumes"),
+    (jobs.stream_dedup_all_time, jobs, "merge_first_by_keys"),
 ])
 def test_a_run_takes_its_records_in_once_however_many_files_hold_them(spark, sf0001, scratch, monkeypatch, job, owner, step):
     Tables(spark, sf0001).log.repartition(3).write.parquet(f"{scratch}/source")
