@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logferry.session import cut_lineage
 from logferry.sinks.tables import STATE_BUCKET, Lake, ensure_table, replace_partitions
 
 PAUSE = "6 hours"
@@ -41,7 +42,8 @@ def merge_sessions(lake: Lake, name: str, readings: DataFrame, load: int, pause:
     remembers the last load it took, so a load that is repeated, or that failed halfway, counts once.
     """
     bucket = F.pmod(F.xxhash64("meter_id"), F.lit(BUCKETS)).cast("int")
-    new = sessions_of(readings, pause).withColumn("last_load", F.lit(load).cast("bigint")).withColumn(STATE_BUCKET, bucket)
+    # Read several times below, but the readings only once.
+    new = cut_lineage(sessions_of(readings, pause)).withColumn("last_load", F.lit(load).cast("bigint")).withColumn(STATE_BUCKET, bucket)
     ensure_table(lake, name, new, partition_column=STATE_BUCKET)
     table = lake.read(name)
     taken = [r[0] for r in table.groupBy(STATE_BUCKET).agg(F.max("last_load").alias("last")).where(F.col("last") >= load).collect()]

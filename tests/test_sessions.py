@@ -46,3 +46,15 @@ def test_sessions_do_not_depend_on_loads(spark, scratch):
         for _ in range(1 + load % 2):  # every other load is repeated
             merge_sessions(lake, "lake.raw.s", spark.createDataFrame(rows[first:first + 130], SCHEMA), load)
     assert spark_rows(lake.read("lake.raw.s"), COLUMNS) == expected
+
+
+def test_a_load_reads_its_readings_once(spark, scratch):
+    rows, read = _readings(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    merge_sessions(fresh_lake(spark, scratch), "lake.raw.s", spark.createDataFrame(rows, SCHEMA).mapInArrow(count, SCHEMA), 0)
+    assert read.value == len(rows)
