@@ -30,6 +30,8 @@ _NONE = np.int32(2**31 - 1)
 _LETTER, _NUMBER, _OTHER, _SPACE = 1, 2, 3, 0
 #: Pieces longer than this are merged with a heap; a matrix would need as many rounds as bytes.
 _MATRIX_WIDTH = 512
+#: Bytes of text encoded at a time; the tables made on the way take many times as much memory.
+_BLOCK_BYTES = 1 << 20
 
 
 def _character_classes() -> np.ndarray:
@@ -264,7 +266,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, with_ids: bool = False)
     integers) and ``decoded_sha256`` (over the decoded bytes), and with ``with_ids`` the
     ``token_ids`` themselves.  A null text counts as an empty one, which has no tokens.  Repeated
     rows stay repeated, a null ``doc_id`` stays null, and other columns are ignored.  Nothing is
-    shuffled; a task holds about three million bytes of text at a time, or one longer text.
+    shuffled; a task encodes about a million bytes of text at a time, or one longer text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairVocabulary.from_file(vocabulary_path))
     fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
@@ -275,7 +277,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, with_ids: bool = False)
         vocabulary = shared.value
         for batch in batches:
             keys = batch.column(0)
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), _BLOCK_BYTES):
                 ids, ends = encode_block(vocabulary, block)
                 plain = decode(vocabulary, ids)
                 sizes = np.concatenate([[0], np.cumsum(np.diff(vocabulary.token_starts)[ids])])
